@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Unicode whitespace as Python's str.strip() sees it: the separator categories
 # (Z*) plus the ASCII controls \t \n \v \f \r, the information separators
@@ -57,7 +58,7 @@ def abbreviate_name(col: Column | str) -> Column:
     return F.when(s == F.lit(""), F.lit("")).otherwise(joined)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def casefold(names: pd.Series) -> pd.Series:
     """Full Unicode case folding (``ß`` and ``SS`` fold alike), Arrow-batched."""
     return names.str.casefold()

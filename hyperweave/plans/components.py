@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hyperweave.operators import components as cc
 from hyperweave.operators import projection as pr
 from hyperweave.operators.model import VERTEX_SIDE, Hypergraph
+from hyperweave.plans.graph import H_CTES
 from hyperweave.sources.property_graph import load_hypergraph
 
 
@@ -113,3 +114,54 @@ def side_induced_components(spark: SparkSession, root: str) -> DataFrame:
     quoted it as a component count of the projection.
     """
     return load_hypergraph(spark, root).vertices().agg(F.count("*").alias("components"))
+
+
+# Reference SQL (DuckDB dialect): labels by keyed recursion, each round
+# offering every node the smallest label of a neighbour updated last round.
+C_CTES = H_CTES + """,
+edges AS (SELECT v AS a, h AS b FROM inc UNION ALL SELECT h, v FROM inc),
+nodes AS (SELECT id, 0 AS side FROM verts UNION ALL SELECT id, 1 FROM hyps),
+cc(id, comp) USING KEY (id) AS (
+  SELECT DISTINCT id, id FROM nodes
+  UNION
+  SELECT e.b, min(c.comp) FROM cc c JOIN edges e ON e.a = c.id JOIN recurring.cc r ON r.id = e.b
+  GROUP BY e.b, r.comp HAVING min(c.comp) < r.comp
+),
+labels AS (SELECT nodes.id, nodes.side, cc.comp AS component FROM nodes JOIN cc USING (id)),
+sizes AS (SELECT component, count(*) AS size, count(*) FILTER (WHERE side = 0) AS vertices FROM labels GROUP BY component),
+big AS (SELECT component FROM sizes ORDER BY size DESC, component LIMIT 1),
+bignodes AS (SELECT id, side FROM labels WHERE component IN (SELECT component FROM big))"""
+
+CONNECTED_COMPONENTS_SQL = f"WITH RECURSIVE {C_CTES} SELECT id, side, component FROM labels"
+
+COMPONENT_SUMMARY_SQL = f"""
+WITH RECURSIVE {C_CTES}
+SELECT count(*) AS components, max(size) AS largest, max(size) / sum(size) AS largest_share FROM sizes
+"""
+
+COMPONENT_SIZE_DISTRIBUTION_SQL = f"""
+WITH RECURSIVE {C_CTES}
+SELECT size, count(*) AS freq, sum(vertices) AS vertices FROM sizes GROUP BY size
+"""
+
+LARGEST_COMPONENT_SQL = f"WITH RECURSIVE {C_CTES} SELECT id, side FROM bignodes"
+
+LARGEST_COMPONENT_PROFILE_SQL = f"""
+WITH RECURSIVE {C_CTES},
+bv AS (SELECT id FROM bignodes WHERE side = 0),
+binc AS (SELECT * FROM inc WHERE v IN (SELECT id FROM bv)),
+bpairs AS (SELECT DISTINCT a.v, b.v FROM binc a JOIN binc b ON a.h = b.h AND a.v < b.v),
+c AS (SELECT (SELECT count(*) FROM bv) AS vertices,
+             (SELECT count(*) FROM bignodes WHERE side = 1) AS hyperedges,
+             (SELECT count(*) FROM binc) AS incidences, (SELECT count(*) FROM bpairs) AS pairs)
+SELECT vertices, hyperedges, incidences, pairs,
+       CASE WHEN vertices > 0 THEN incidences / vertices END AS mean_vertex_degree,
+       CASE WHEN vertices > 0 THEN 2.0 * pairs / vertices END AS mean_projection_degree
+FROM c
+"""
+
+PROJECTION_COMPONENTS_SQL = f"""
+WITH RECURSIVE {C_CTES} SELECT count(DISTINCT component) AS components FROM labels WHERE side = 0
+"""
+
+SIDE_INDUCED_COMPONENTS_SQL = f"WITH {H_CTES} SELECT count(*) AS components FROM verts"

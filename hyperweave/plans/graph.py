@@ -210,3 +210,103 @@ def incidence_ids(spark: SparkSession, root: str) -> DataFrame:
     return edges.select(
         "edge_id", "from_id", "to_id", incidence_id("from_id", "to_id").alias("expected_id")
     ).withColumn("matches", F.col("edge_id") == F.col("expected_id"))
+
+
+# Reference SQL (DuckDB dialect) over author_nodes, paper_nodes and
+# authored_edges, used by the tests as an independent formulation of H.
+H_CTES = """
+inc AS (SELECT DISTINCT from_id AS v, to_id AS h FROM authored_edges),
+verts AS (SELECT node_id AS id FROM author_nodes UNION SELECT from_id FROM authored_edges),
+hyps AS (SELECT node_id AS id FROM paper_nodes UNION SELECT to_id FROM authored_edges),
+vdeg AS (SELECT verts.id, count(inc.h) AS degree FROM verts LEFT JOIN inc ON inc.v = verts.id GROUP BY verts.id),
+hdeg AS (SELECT hyps.id, count(inc.v) AS degree FROM hyps LEFT JOIN inc ON inc.h = hyps.id GROUP BY hyps.id),
+vname AS (SELECT node_id AS id, min(name) AS name FROM author_nodes GROUP BY node_id),
+top AS (SELECT vdeg.id, vname.name, vdeg.degree FROM vdeg LEFT JOIN vname USING (id)
+        ORDER BY degree DESC, id LIMIT 30),
+near AS (SELECT inc.v AS id, inc.h AS neighbor FROM inc JOIN top ON top.id = inc.v),
+chosen AS (SELECT id, neighbor FROM (
+             SELECT *, row_number() OVER (PARTITION BY id ORDER BY neighbor) AS rn FROM near) t WHERE rn <= 4),
+hubnodes AS (SELECT id FROM top UNION SELECT neighbor FROM chosen),
+hublinks AS (SELECT inc.v AS vertex_id, inc.h AS hyperedge_id FROM inc
+             WHERE inc.v IN (SELECT id FROM hubnodes) AND inc.h IN (SELECT id FROM hubnodes))"""
+
+LOAD_PROPERTY_GRAPH_SQL = f"""
+WITH {H_CTES}
+SELECT id AS node_id, 0 AS side, id IN (SELECT node_id FROM author_nodes) AS listed, degree FROM vdeg
+UNION ALL
+SELECT id, 1, id IN (SELECT node_id FROM paper_nodes), degree FROM hdeg
+"""
+
+GRAPH_CONSISTENCY_CHECK_SQL = f"""
+WITH {H_CTES}
+SELECT (SELECT count(*) - count(DISTINCT node_id) FROM author_nodes) AS repeated_author_rows,
+       (SELECT count(*) - count(DISTINCT node_id) FROM paper_nodes) AS repeated_paper_rows,
+       (SELECT count(*) FROM authored_edges) - (SELECT count(*) FROM inc) AS repeated_links,
+       (SELECT count(DISTINCT from_id) FROM authored_edges WHERE from_id NOT IN (SELECT node_id FROM author_nodes)) AS unlisted_authors,
+       (SELECT count(DISTINCT to_id) FROM authored_edges WHERE to_id NOT IN (SELECT node_id FROM paper_nodes)) AS unlisted_papers,
+       (SELECT count(DISTINCT node_id) FROM author_nodes WHERE node_id NOT IN (SELECT from_id FROM authored_edges)) AS unlinked_authors,
+       (SELECT count(DISTINCT node_id) FROM paper_nodes WHERE node_id NOT IN (SELECT to_id FROM authored_edges)) AS unlinked_papers
+"""
+
+SNAPSHOT_GRAPH_SQL = f"WITH {H_CTES} SELECT v AS vertex_id, h AS hyperedge_id FROM inc"
+
+NODES_OF_SIDE_SQL = f"WITH {H_CTES} SELECT id FROM verts"
+
+GRAPH_COUNTS_SQL = f"""
+WITH {H_CTES}
+SELECT (SELECT count(*) FROM verts) AS vertices, (SELECT count(*) FROM hyps) AS hyperedges,
+       (SELECT count(*) FROM verts) + (SELECT count(*) FROM hyps) AS nodes, (SELECT count(*) FROM inc) AS incidences
+"""
+
+HYPEREDGE_SIZES_SQL = f"WITH {H_CTES} SELECT id, degree FROM hdeg"
+
+VERTEX_DEGREES_SQL = f"WITH {H_CTES} SELECT id, degree FROM vdeg"
+
+HYPEREDGE_SIZE_DISTRIBUTION_SQL = f"WITH {H_CTES} SELECT degree, count(*) AS freq FROM hdeg GROUP BY degree"
+
+VERTEX_DEGREE_DISTRIBUTION_SQL = f"WITH {H_CTES} SELECT degree, count(*) AS freq FROM vdeg GROUP BY degree"
+
+DEGREE_HISTOGRAM_SQL = f"""
+WITH {H_CTES},
+s AS (SELECT min(degree) AS lo, max(degree) AS hi FROM vdeg),
+b AS (SELECT CASE WHEN s.lo = s.hi THEN 15 ELSE least((v.degree - s.lo) * 30 // (s.hi - s.lo), 29) END AS bin
+      FROM vdeg v, s),
+grid AS (SELECT CAST(g.bin AS INTEGER) AS bin,
+           CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS l, CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS u
+         FROM range(30) g(bin), s WHERE s.lo IS NOT NULL)
+SELECT grid.bin, l + grid.bin * (u - l) / 30 AS lower, l + (grid.bin + 1) * (u - l) / 30 AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = grid.bin) AS freq
+FROM grid
+"""
+
+TOP_VERTICES_SQL = f"WITH {H_CTES} SELECT id, name, degree FROM top"
+
+NEIGHBORS_OF_SQL = f"WITH {H_CTES} SELECT id, neighbor FROM near"
+
+FIRST_K_NEIGHBORS_SQL = f"WITH {H_CTES} SELECT id, neighbor FROM chosen"
+
+UNION_NODES_SQL = f"WITH {H_CTES} SELECT id FROM hubnodes"
+
+INDUCED_SUBGRAPH_SQL = f"WITH {H_CTES} SELECT vertex_id, hyperedge_id FROM hublinks"
+
+SIDE_RANK_SQL = f"""
+WITH {H_CTES},
+sided AS (SELECT id, 0 AS side FROM top UNION SELECT neighbor, 1 FROM chosen),
+d AS (SELECT s.id, s.side,
+        (SELECT count(*) FROM hublinks l WHERE (s.side = 0 AND l.vertex_id = s.id) OR (s.side = 1 AND l.hyperedge_id = s.id)) AS degree
+      FROM sided s),
+r AS (SELECT *, row_number() OVER (PARTITION BY side ORDER BY degree DESC, id) AS rank,
+             count(*) OVER (PARTITION BY side) AS n FROM d)
+SELECT id, side, degree, CAST(rank AS INTEGER) AS rank, (rank - 1) / greatest(n - 1, 1) AS position FROM r
+"""
+
+HYPEREDGE_IDS_SQL = """
+SELECT node_id, dblp_key, 'p_' || md5(dblp_key) AS expected_id, node_id = 'p_' || md5(dblp_key) AS matches
+FROM paper_nodes
+"""
+
+INCIDENCE_IDS_SQL = """
+SELECT edge_id, from_id, to_id, 'e_' || md5(from_id || '|' || to_id) AS expected_id,
+       edge_id = 'e_' || md5(from_id || '|' || to_id) AS matches
+FROM authored_edges
+"""

@@ -15,6 +15,7 @@ from hyperweave.operators import clustering as cl
 from hyperweave.operators import degrees as deg
 from hyperweave.operators import projection as pr
 from hyperweave.operators.model import Hypergraph
+from hyperweave.plans.graph import H_CTES
 from hyperweave.sources.property_graph import load_hypergraph
 
 TOP_PROJECTION_K = 500
@@ -229,3 +230,90 @@ def average_bipartite_clustering_of(p: Projection) -> DataFrame:
 def average_bipartite_clustering(spark: SparkSession, root: str) -> DataFrame:
     """One row: mean bipartite clustering over the vertex side, zeros included."""
     return average_bipartite_clustering_of(_p(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for the projection jobs, brute force over
+# the same tables; H's common definitions come from the graph jobs.
+P_CTES = H_CTES + """,
+pairs AS (SELECT DISTINCT a.v AS src, b.v AS dst FROM inc a JOIN inc b ON a.h = b.h AND a.v < b.v),
+ends AS (SELECT src AS id, dst AS other FROM pairs UNION ALL SELECT dst, src FROM pairs),
+pdeg AS (SELECT verts.id, count(ends.other) AS degree FROM verts LEFT JOIN ends ON ends.id = verts.id GROUP BY verts.id),
+shared AS (SELECT a.v AS src, b.v AS dst, count(*) AS shared FROM inc a JOIN inc b ON a.h = b.h AND a.v < b.v
+           GROUP BY a.v, b.v),
+overlap AS (SELECT s.src, s.dst, s.shared, s.shared / (d1.degree + d2.degree - s.shared) AS jaccard
+            FROM shared s JOIN vdeg d1 ON d1.id = s.src JOIN vdeg d2 ON d2.id = s.dst),
+tri AS (SELECT p1.src AS a, p1.dst AS b, p2.dst AS c FROM pairs p1
+        JOIN pairs p2 ON p2.src = p1.dst JOIN pairs p3 ON p3.src = p1.src AND p3.dst = p2.dst),
+tcount AS (SELECT id, count(*) AS t FROM (SELECT a AS id FROM tri UNION ALL SELECT b FROM tri UNION ALL SELECT c FROM tri) x
+           GROUP BY id),
+local AS (SELECT pdeg.id, pdeg.degree, coalesce(tcount.t, 0) AS triangles,
+            CASE WHEN pdeg.degree < 2 THEN 0.0 ELSE 2.0 * coalesce(tcount.t, 0) / (pdeg.degree * (pdeg.degree - 1)) END
+              AS coefficient
+          FROM pdeg LEFT JOIN tcount USING (id)),
+bip AS (SELECT verts.id, coalesce(avg(x.jaccard), 0.0) AS coefficient FROM verts LEFT JOIN
+          (SELECT src AS id, jaccard FROM overlap UNION ALL SELECT dst, jaccard FROM overlap) x USING (id)
+        GROUP BY verts.id)"""
+
+PROJECT_PAIRS_SQL = f"WITH {P_CTES} SELECT src, dst FROM pairs"
+
+PAIR_OVERLAP_SQL = f"WITH {P_CTES} SELECT src, dst, shared, jaccard FROM overlap"
+
+PROJECTION_DEGREES_SQL = f"WITH {P_CTES} SELECT id, degree FROM pdeg"
+
+PROJECTION_DEGREE_DISTRIBUTION_SQL = f"WITH {P_CTES} SELECT degree, count(*) AS freq FROM pdeg GROUP BY degree"
+
+DEGREE_SUMMARY_SQL = f"""
+WITH {P_CTES}
+SELECT 'hyperedge_size' AS measure, avg(degree) AS mean, median(degree) AS median, max(degree) AS max FROM hdeg
+UNION ALL SELECT 'vertex_degree', avg(degree), median(degree), max(degree) FROM vdeg
+UNION ALL SELECT 'projection_degree', avg(degree), median(degree), max(degree) FROM pdeg
+"""
+
+EDGE_INFLATION_SQL = f"""
+WITH {P_CTES}
+SELECT (SELECT count(*) FROM inc) AS incidences, (SELECT count(*) FROM pairs) AS pairs,
+       (SELECT count(*) FROM pairs) / nullif((SELECT count(*) FROM inc), 0) AS inflation
+"""
+
+PROJECTION_DENSITY_SQL = f"""
+WITH {P_CTES}, c AS (SELECT (SELECT count(*) FROM verts) AS n, (SELECT count(*) FROM pairs) AS m)
+SELECT n, m, CASE WHEN n <= 1 THEN 0.0 ELSE 2.0 * m / (n * (n - 1.0)) END AS density FROM c
+"""
+
+TOP_PROJECTION_VERTICES_SQL = f"""
+WITH {P_CTES}
+SELECT pdeg.id, vname.name, pdeg.degree FROM pdeg LEFT JOIN vname USING (id) ORDER BY degree DESC, id LIMIT 500
+"""
+
+TOP_PROJECTION_SUBGRAPH_SQL = f"""
+WITH {P_CTES}, s AS (SELECT id FROM pdeg ORDER BY degree DESC, id LIMIT 500),
+inside AS (SELECT src, dst FROM pairs WHERE src IN (SELECT id FROM s) AND dst IN (SELECT id FROM s))
+SELECT src, dst FROM inside
+UNION ALL
+SELECT id, NULL FROM s WHERE id NOT IN (SELECT src FROM inside UNION SELECT dst FROM inside)
+"""
+
+ISOLATED_PROJECTION_VERTICES_SQL = f"""
+WITH {P_CTES} SELECT vdeg.id, vdeg.degree FROM vdeg JOIN pdeg USING (id) WHERE pdeg.degree = 0
+"""
+
+TOP_COAUTHOR_PAIRS_SQL = f"""
+WITH {P_CTES} SELECT src, dst, shared, jaccard FROM overlap ORDER BY shared DESC, jaccard DESC, src, dst LIMIT 100
+"""
+
+DUAL_PROJECTION_SIZE_SQL = f"""
+WITH {H_CTES},
+dual AS (SELECT DISTINCT a.h AS x, b.h AS y FROM inc a JOIN inc b ON a.v = b.v AND a.h < b.h)
+SELECT (SELECT count(*) FROM dual) AS pairs, (SELECT count(*) FROM inc) AS incidences,
+       (SELECT count(*) FROM dual) / nullif((SELECT count(*) FROM inc), 0) AS inflation
+"""
+
+LOCAL_CLUSTERING_SQL = f"WITH {P_CTES} SELECT id, degree, triangles, coefficient FROM local"
+
+AVERAGE_CLUSTERING_SQL = f"WITH {P_CTES} SELECT avg(coefficient) AS average_clustering FROM local"
+
+PROJECTION_TRIANGLES_SQL = f"WITH {P_CTES} SELECT count(*) AS triangles FROM tri"
+
+BIPARTITE_CLUSTERING_SQL = f"WITH {P_CTES} SELECT id, coefficient FROM bip"
+
+AVERAGE_BIPARTITE_CLUSTERING_SQL = f"WITH {P_CTES} SELECT avg(coefficient) AS average_bipartite_clustering FROM bip"

@@ -185,3 +185,131 @@ def approx_distinct_authors(spark: SparkSession, root: str, rsd: float = 0.01) -
     return out.select(F.when(F.col("_total") == 0, F.col("source")).alias("source"), F.col("names").cast("long"))
 
 
+
+
+# Reference SQL (DuckDB dialect) over the raw ``publications`` table, used by
+# the tests to check the jobs above against an independent formulation.
+_WS = r"[\pZ\t\n\x0B\f\r\x1c-\x1f\x85]"
+_STRIP = "regexp_replace({x}, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+_MEMBERS = (
+    "list_filter(list_transform(authors, lambda x: " + _STRIP.format(x="x") + "), lambda x: x IS NOT NULL AND x <> '')"
+)
+_YEAR = (
+    "CASE WHEN regexp_full_match(" + _STRIP.format(x="year") + ", '[+-]?[0-9]+') "
+    "THEN TRY_CAST(" + _STRIP.format(x="year") + " AS INTEGER) END"
+)
+_RECORDS_CTE = f"""
+prep AS (
+  SELECT pub_key AS key, title, {_YEAR} AS y, venue, {_MEMBERS} AS members, loaded_at, authors
+  FROM publications
+),
+kept AS (
+  SELECT * FROM prep
+  WHERE key IS NOT NULL AND key <> '' AND y BETWEEN {{lo}} AND {{hi}} AND len(members) >= 2
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY key ORDER BY loaded_at DESC, title NULLS FIRST, CAST(y AS VARCHAR) NULLS FIRST,
+    venue NULLS FIRST, members NULLS FIRST) AS rn
+  FROM kept
+),
+records AS (
+  SELECT key, title, CAST(y AS VARCHAR) AS year, venue, members FROM ranked WHERE rn = 1
+)"""
+RECORDS_CTE = _RECORDS_CTE.format(lo=2022, hi=2025)
+
+CLEAN_PUBLICATIONS_SQL = f"WITH {RECORDS_CTE} SELECT * FROM records"
+
+REJECTED_PUBLICATION_COUNTS_SQL = f"""
+WITH {RECORDS_CTE},
+tagged AS (
+  SELECT CASE WHEN key IS NULL OR key = '' THEN 'no_key'
+              WHEN y IS NULL OR y NOT BETWEEN 2022 AND 2025 THEN 'bad_year'
+              WHEN members IS NULL OR len(members) < 2 THEN 'few_members' END AS rule
+  FROM prep
+),
+counts AS (
+  SELECT rule, count(*) AS n FROM tagged WHERE rule IS NOT NULL GROUP BY rule
+  UNION ALL
+  SELECT 'duplicate_key', (SELECT count(*) FROM kept) - (SELECT count(*) FROM records)
+),
+rules(rule) AS (VALUES ('no_key'), ('bad_year'), ('few_members'), ('duplicate_key'))
+SELECT rules.rule, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows
+FROM rules LEFT JOIN counts USING (rule) GROUP BY rules.rule
+"""
+
+FILTER_YEAR_RANGE_SQL = f"SELECT * FROM publications WHERE ({_YEAR}) BETWEEN 2022 AND 2025"
+
+REQUIRE_FIELDS_SQL = "SELECT * FROM publications WHERE pub_key IS NOT NULL AND pub_key <> '' AND authors IS NOT NULL"
+
+TRIM_MEMBERS_SQL = f"SELECT pub_key, title, year, venue, {_MEMBERS} AS members, source, loaded_at FROM publications"
+
+FILTER_MIN_MEMBERS_SQL = f"SELECT * FROM ({TRIM_MEMBERS_SQL}) t WHERE len(members) >= 2"
+
+DEDUP_BY_KEY_SQL = """
+SELECT pub_key, title, year, venue, authors, source, loaded_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY pub_key ORDER BY loaded_at DESC, title NULLS FIRST, year NULLS FIRST,
+    venue NULLS FIRST, authors NULLS FIRST, source NULLS FIRST) AS rn
+  FROM publications WHERE pub_key IS NOT NULL
+) t WHERE rn = 1
+"""
+
+CAP_RECORDS_SQL = f"WITH {RECORDS_CTE} SELECT * FROM records ORDER BY key LIMIT 50000"
+
+RECORD_COUNTS_SQL = """
+SELECT source, count(*) AS rows, count(DISTINCT pub_key) AS unique_keys FROM publications GROUP BY source
+UNION ALL
+SELECT NULL, count(*), count(DISTINCT pub_key) FROM publications
+"""
+
+EXPLODE_MEMBERS_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT 'p_' || md5(key) AS hyperedge_id, key, 'a_' || md5(name) AS vertex_id, name
+FROM (SELECT key, unnest(members) AS name FROM records) t
+"""
+
+BUILD_VERTICES_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT DISTINCT 'a_' || md5(name) AS id, name FROM (SELECT unnest(members) AS name FROM records) t
+"""
+
+BUILD_HYPEREDGES_SQL = f"WITH {RECORDS_CTE} SELECT 'p_' || md5(key) AS id, key, title, year, venue FROM records"
+
+BUILD_INCIDENCE_SQL = f"""
+WITH {RECORDS_CTE},
+links AS (SELECT DISTINCT 'a_' || md5(name) AS vertex_id, 'p_' || md5(key) AS hyperedge_id
+          FROM (SELECT key, unnest(members) AS name FROM records) t)
+SELECT 'e_' || md5(vertex_id || '|' || hyperedge_id) AS id, vertex_id, hyperedge_id FROM links
+"""
+
+PUBLICATIONS_TO_GRAPH_TABLES_SQL = f"""
+WITH {RECORDS_CTE},
+names AS (SELECT key, unnest(members) AS name FROM records)
+SELECT (SELECT count(DISTINCT name) FROM names) AS vertices,
+       (SELECT count(*) FROM records) AS hyperedges,
+       (SELECT count(*) FROM (SELECT DISTINCT key, name FROM names) t) AS incidences
+"""
+
+WRITE_RECORDS_XML_SQL = CLEAN_PUBLICATIONS_SQL
+
+YEARLY_PROFILE_SQL = f"""
+WITH {_RECORDS_CTE.format(lo=-2147483648, hi=2147483647)},
+links AS (SELECT DISTINCT CAST(year AS INTEGER) AS year, key, name
+          FROM (SELECT year, key, unnest(members) AS name FROM records) t),
+pairs AS (SELECT a.year, count(*) AS pairs FROM (
+            SELECT DISTINCT a.year, a.name AS src, b.name AS dst
+            FROM links a JOIN links b ON a.key = b.key AND a.name < b.name) a GROUP BY a.year)
+SELECT l.year, count(DISTINCT key) AS records, count(DISTINCT name) AS members, count(*) AS incidences,
+       count(*) / count(DISTINCT key) AS mean_size, CAST(coalesce(any_value(p.pairs), 0) AS BIGINT) AS pairs
+FROM links l LEFT JOIN pairs p ON p.year = l.year GROUP BY l.year
+"""
+
+VENUE_PROFILE_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT venue, count(*) AS records,
+       (SELECT count(DISTINCT n) FROM (SELECT unnest(r2.members) AS n FROM records r2
+         WHERE r2.venue IS NOT DISTINCT FROM r.venue) t) AS members,
+       avg(len(list_distinct(members))) AS mean_size
+FROM records r GROUP BY venue
+"""

@@ -80,3 +80,41 @@ def vertex_report(spark: SparkSession, root: str) -> DataFrame:
         .join(labels, "id")
         .select("id", "degree", "projection_degree", "triangles", "local_clustering", "bipartite_clustering", "component")
     )
+
+
+# Reference SQL (DuckDB dialect) combining the projection and component
+# formulations of the other jobs.
+R_CTES = proj.P_CTES + comp.C_CTES[len(comp.H_CTES):]
+
+GRAPH_PROFILE_SQL = f"""
+WITH RECURSIVE {R_CTES}
+SELECT (SELECT count(*) FROM verts) AS vertices, (SELECT count(*) FROM hyps) AS hyperedges,
+       (SELECT count(*) FROM inc) AS incidences, (SELECT avg(degree) FROM hdeg) AS mean_size,
+       (SELECT avg(degree) FROM vdeg) AS mean_degree, (SELECT count(*) FROM sizes) AS components,
+       (SELECT max(size) / sum(size) FROM sizes) AS largest_share, (SELECT count(*) FROM pairs) AS pairs,
+       (SELECT avg(coefficient) FROM local) AS average_clustering
+"""
+
+COMPARE_REPRESENTATIONS_SQL = f"""
+WITH RECURSIVE {R_CTES}
+SELECT 'hypergraph' AS representation, (SELECT count(*) FROM inc) AS edges,
+       (SELECT avg(degree) FROM vdeg) AS mean_degree, (SELECT median(degree) FROM vdeg) AS median_degree,
+       (SELECT max(degree) FROM vdeg) AS max_degree, (SELECT avg(coefficient) FROM bip) AS clustering,
+       (SELECT count(*) FROM sizes) AS components, (SELECT count(*) FROM verts) AS side_induced_components,
+       CAST(NULL AS DOUBLE) AS inflation, CAST(NULL AS DOUBLE) AS density
+UNION ALL
+SELECT 'projection', (SELECT count(*) FROM pairs),
+       (SELECT avg(degree) FROM pdeg), (SELECT median(degree) FROM pdeg), (SELECT max(degree) FROM pdeg),
+       (SELECT avg(coefficient) FROM local),
+       (SELECT count(DISTINCT component) FROM labels WHERE side = 0), NULL,
+       (SELECT count(*) FROM pairs) / nullif((SELECT count(*) FROM inc), 0),
+       (SELECT CASE WHEN n <= 1 THEN 0.0 ELSE 2.0 * m / (n * (n - 1.0)) END
+          FROM (SELECT (SELECT count(*) FROM verts) AS n, (SELECT count(*) FROM pairs) AS m) c)
+"""
+
+VERTEX_REPORT_SQL = f"""
+WITH RECURSIVE {R_CTES}
+SELECT vdeg.id, vdeg.degree, local.degree AS projection_degree, local.triangles,
+       local.coefficient AS local_clustering, bip.coefficient AS bipartite_clustering, labels.component
+FROM vdeg JOIN local USING (id) JOIN bip USING (id) JOIN labels ON labels.id = vdeg.id AND labels.side = 0
+"""
