@@ -55,6 +55,7 @@ def degree_histogram(degrees: DataFrame, bins: int = 30, col: str = "degree") ->
     return (
         grid.join(counts, "bin", "left")
         .select("bin", "lower", "upper", F.coalesce("freq", F.lit(0)).cast("long").alias("freq"))
+        .orderBy("bin")
     )
 
 

@@ -38,7 +38,7 @@ def read_records_xml(spark: SparkSession, path: str, row_tag: str = "publication
     )
     return raw.select(
         "key",
-        F.coalesce("title", F.lit("")).alias("title"),
+        "title",
         "year",
         F.when(F.col("venue") != "", F.col("venue")).alias("venue"),
         F.coalesce("author", F.array().cast("array<string>")).alias("members"),

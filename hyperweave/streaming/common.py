@@ -17,13 +17,29 @@ from pyspark.sql.utils import AnalysisException
 from hyperweave.session import output_dir
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the rows of table ``name`` of a data folder as its files arrive."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the rows of table ``name`` of a data folder as its files arrive.
+
+    A table stored as a folder ``<name>.parquet/`` is streamed file by file.
+    Otherwise the data folder itself is watched for ``<name>.parquet`` and
+    later ``<name>-<anything>.parquet`` files, so new rows can be delivered as
+    new files next to the first one.
+    """
+    root = root.rstrip("/")
+    table = f"{root}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    if _is_dir(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}{{,-*}}.parquet").parquet(root)
 
 
 def state_dir(spark: SparkSession, job: str, root: str) -> str:
