@@ -31,7 +31,11 @@ def oriented_edges(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
 
 def triangles(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
     """``(a, b, c)``: every triangle of the projection, once."""
-    e = oriented_edges(pairs, degrees)
+    return triangles_of_oriented(oriented_edges(pairs, degrees))
+
+
+def triangles_of_oriented(e: DataFrame) -> DataFrame:
+    """Triangles from degree-oriented edges ``(u, v, du, dv)``: wedges closed by an edge."""
     e1 = e.select("u", F.col("v").alias("b"), F.col("dv").alias("db"))
     e2 = e.select("u", F.col("v").alias("c"), F.col("dv").alias("dc"))
     wedges = e1.join(e2, "u").where(F.struct("db", "b") < F.struct("dc", "c"))

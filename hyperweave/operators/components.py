@@ -5,11 +5,14 @@ Large-star / small-star (Kiveris et al., "Connected components in MapReduce
 and beyond", SoCC 2014) rewires the edge set towards a star around each
 component's smallest node and converges in a number of rounds logarithmic in
 the size, whatever the depth. Each round is two ``groupBy().min()`` plus joins
-over the current edge set, which only shrinks; each round's result is
-checkpointed to the shared folder, so lineage stays short and a lost executor
-costs one round, not the whole loop. The loop stops when a round leaves the
-edge set unchanged (compared as sets, not counts) and raises at the round
-limit instead of returning partial labels.
+over the current edge set. Each round's result is written once as a Parquet
+table in the shared folder and read back, so lineage stays one round long and
+a lost executor costs at most one round, not the whole loop. Both steps leave
+an edge set unchanged exactly when it is a star forest (every node links to
+at most one smaller node, and no such centre has a smaller neighbour itself),
+so the loop stops when one aggregation over the new edges finds no node
+breaking that shape. It raises at the round limit instead of returning
+partial labels.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyperweave.session import shared_dir
+from hyperweave.session import scratch_dir
 
 DEFAULT_MAX_ROUNDS = 64
 
@@ -55,10 +58,21 @@ def small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(hub).distinct()
 
 
-def _unchanged(x: DataFrame, y: DataFrame) -> bool:
-    only_x = x.join(y, ["a", "b"], "left_anti")
-    only_y = y.join(x, ["a", "b"], "left_anti")
-    return only_x.union(only_y).isEmpty()
+def is_star_forest(e: DataFrame) -> bool:
+    """True when every node has at most one smaller neighbour and centres have none."""
+    roles = e.select(F.col("a").alias("id"), F.lit(1).alias("centre"), F.lit(0).alias("leaf")).unionByName(
+        e.select(F.col("b").alias("id"), F.lit(0).alias("centre"), F.lit(1).alias("leaf"))
+    )
+    per_node = roles.groupBy("id").agg(F.max("centre").alias("centre"), F.sum("leaf").alias("leaf"))
+    broken = per_node.where((F.col("leaf") > 1) | ((F.col("centre") == 1) & (F.col("leaf") > 0)))
+    return broken.isEmpty()
+
+
+def _remove(spark, path: str) -> None:
+    """Delete a round table this loop wrote and no longer reads."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def component_labels(
@@ -70,16 +84,21 @@ def component_labels(
     Nodes without edges are their own component.
     """
     spark = nodes.sparkSession
-    shared_dir(spark)
-    e = _canonical(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = small_star(large_star(e)).checkpoint()
-        if _unchanged(e, nxt):
-            e = nxt
-            break
+    base = scratch_dir(spark, "components")
+
+    def materialize(df: DataFrame, i: int) -> DataFrame:
+        df.write.parquet(f"{base}/round={i}")
+        return spark.read.parquet(f"{base}/round={i}")
+
+    e = materialize(_canonical(edges), 0)
+    rounds = 0
+    while not is_star_forest(e):
+        if rounds == max_rounds:
+            raise ComponentsDidNotConverge(f"edge set still changing after {max_rounds} rounds")
+        rounds += 1
+        nxt = materialize(small_star(large_star(e)), rounds)
+        _remove(spark, f"{base}/round={rounds - 1}")
         e = nxt
-    else:
-        raise ComponentsDidNotConverge(f"edge set still changing after {max_rounds} rounds")
     labels = _smaller_min(e).select(F.col("b").alias("id"), F.col("m").alias("_label"))
     return (
         nodes.select("id")

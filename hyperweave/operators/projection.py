@@ -63,11 +63,16 @@ def shared_counts(incidence: DataFrame, hot_size: int = DEFAULT_HOT_SIZE) -> Dat
 
 def pair_overlap(incidence: DataFrame, vertex_degrees: DataFrame, hot_size: int = DEFAULT_HOT_SIZE) -> DataFrame:
     """``(src, dst, shared, jaccard)`` with jaccard = shared / (deg src + deg dst - shared)."""
+    return with_jaccard(shared_counts(incidence, hot_size), vertex_degrees)
+
+
+def with_jaccard(shared: DataFrame, vertex_degrees: DataFrame) -> DataFrame:
+    """Add the Jaccard overlap of the two vertices' hyperedge sets to ``(src, dst, shared)``."""
     deg = vertex_degrees.select("id", "degree")
     s = deg.select(F.col("id").alias("src"), F.col("degree").alias("_ds"))
     d = deg.select(F.col("id").alias("dst"), F.col("degree").alias("_dd"))
     return (
-        shared_counts(incidence, hot_size)
+        shared
         .join(s, "src")
         .join(d, "dst")
         .select(

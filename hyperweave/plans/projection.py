@@ -8,6 +8,7 @@ with partial aggregation, so no hyperedge is ever collected into one value.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +25,31 @@ QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
 class Projection:
-    """Lazily built pieces of P for one hypergraph; each piece is a DataFrame."""
+    """Pieces of P for one hypergraph, each built once and cached for reuse.
+
+    The per-pair counts, the projection degrees and the degree-oriented edges
+    feed several branches of one query (degrees, triangles, overlaps). Their
+    branches prune different columns, so Spark could not share their shuffles
+    by itself; caching them (memory, spilling to disk) computes each once. A
+    lost cached block is recomputed from lineage.
+    """
 
     def __init__(self, h: Hypergraph, hot_size: int = pr.DEFAULT_HOT_SIZE):
         self.h = h
         self.hot_size = hot_size
-        self.vertices = h.vertices()
-        self.pairs = pr.project_pairs(h.incidence, hot_size)
-        self.degrees = pr.projection_degrees(self.pairs, self.vertices)
+        self.vertices = h.vertices().persist(StorageLevel.MEMORY_AND_DISK)
+        self.shared = pr.shared_counts(h.incidence, hot_size).persist(StorageLevel.MEMORY_AND_DISK)
+        self.pairs = self.shared.select("src", "dst")
+        self.degrees = pr.projection_degrees(self.pairs, self.vertices).persist(StorageLevel.MEMORY_AND_DISK)
+        self._oriented = None
 
     def overlap(self) -> DataFrame:
-        return pr.pair_overlap(self.h.incidence, self.vertices, self.hot_size)
+        return pr.with_jaccard(self.shared, self.vertices)
 
     def triangles(self) -> DataFrame:
-        return cl.triangles(self.pairs, self.degrees)
+        if self._oriented is None:
+            self._oriented = cl.oriented_edges(self.pairs, self.degrees).persist(StorageLevel.MEMORY_AND_DISK)
+        return cl.triangles_of_oriented(self._oriented)
 
     def local_clustering(self) -> DataFrame:
         return cl.local_clustering(self.vertices, self.degrees, self.triangles())
