@@ -188,6 +188,11 @@ def hub_subgraph(spark: SparkSession, root: str, k: int = TOP_K, per_vertex: int
     return hub_view(load_hypergraph(spark, root), k, per_vertex)[0]
 
 
+def hub_subgraph_links(spark: SparkSession, root: str, k: int = TOP_K, per_vertex: int = PER_VERTEX) -> DataFrame:
+    """Links of the hub view, to draw or export next to its ranked nodes."""
+    return hub_view(load_hypergraph(spark, root), k, per_vertex)[1]
+
+
 def abbreviate_names(spark: SparkSession, root: str) -> DataFrame:
     """``(id, name, short_name)`` per distinct author node."""
     authors = read_table(spark, root, "author_nodes")
@@ -310,3 +315,5 @@ SELECT edge_id, from_id, to_id, 'e_' || md5(from_id || '|' || to_id) AS expected
        edge_id = 'e_' || md5(from_id || '|' || to_id) AS matches
 FROM authored_edges
 """
+
+HUB_SUBGRAPH_LINKS_SQL = INDUCED_SUBGRAPH_SQL
