@@ -164,3 +164,18 @@ def record_counts(rows: DataFrame, by: str = "source") -> DataFrame:
         F.grouping(by).alias("_total"),
     )
     return out.select(F.when(F.col("_total") == 0, F.col(by)).alias(by), "rows", "unique_keys")
+
+
+def merge_batches(batches: list[DataFrame], key: str = "key", order_col: str = "pos") -> DataFrame:
+    """Ordered union of batches: per key, the row of the earliest batch, then smallest ``order_col``.
+
+    Adds ``batch`` (0-based position in ``batches``). The choice is a
+    partially-aggregated ``min`` over ``(batch, order_col)``.
+    """
+    tagged = None
+    for i, b in enumerate(batches):
+        one = b.withColumn("batch", F.lit(i))
+        tagged = one if tagged is None else tagged.unionByName(one)
+    others = [c for c in tagged.columns if c not in (key, "batch", order_col)]
+    best = tagged.groupBy(key).agg(F.min(F.struct("batch", order_col, *others)).alias("_b"))
+    return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in ("batch", order_col, *others)])

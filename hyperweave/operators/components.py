@@ -105,3 +105,13 @@ def component_labels(
         .join(labels, "id", "left")
         .select("id", F.coalesce("_label", "id").alias("component"))
     )
+
+
+def induced_components(nodes: DataFrame, edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row ``components``: components of the subgraph induced by the node set ``ids``."""
+    keep = ids.select("id").distinct()
+    sub_nodes = nodes.select("id").join(keep, "id", "left_semi")
+    sub_edges = edges.join(keep.select(F.col("id").alias("src")), "src", "left_semi").join(
+        keep.select(F.col("id").alias("dst")), "dst", "left_semi"
+    )
+    return component_labels(sub_nodes, sub_edges).agg(F.count_distinct("component").alias("components"))

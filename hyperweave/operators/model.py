@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyperweave.functions.ids import HYPEREDGE_PREFIX, VERTEX_PREFIX, content_id, incidence_id
+from hyperweave.operators.cleaning import cap_records, clean_publications
 
 VERTEX_SIDE = 0
 HYPEREDGE_SIDE = 1
@@ -128,3 +129,18 @@ def from_records(records: DataFrame) -> Hypergraph:
         hyperedge_rows=hyperedges.select("id", "title"),
         incidence=build_incidence(records).select("vertex_id", "hyperedge_id"),
     )
+
+
+def build_hypergraph(
+    rows: DataFrame,
+    years: tuple[int, int] | None = (2022, 2025),
+    min_members: int = 2,
+    max_records: int | None = None,
+) -> tuple[DataFrame, Hypergraph]:
+    """Raw publication rows to ``(records, hypergraph)`` in one call.
+
+    Cleans, optionally keeps the ``max_records`` smallest keys, and persists
+    the records so the vertex, hyperedge and incidence tables share one scan.
+    """
+    records = cap_records(clean_publications(rows, years, min_members), max_records).persist()
+    return records, from_records(records)

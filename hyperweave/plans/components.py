@@ -110,10 +110,13 @@ def projection_components(spark: SparkSession, root: str) -> DataFrame:
 def side_induced_components(spark: SparkSession, root: str) -> DataFrame:
     """One row: components of the vertex-only induced subgraph, which has no edges.
 
-    This is the vertex count; it is reported because the original analysis
-    quoted it as a component count of the projection.
+    The result always equals the vertex count; it is kept because that figure
+    was once quoted as the projection's component count, and computing it the
+    honest way shows why it is not.
     """
-    return load_hypergraph(spark, root).vertices().agg(F.count("*").alias("components"))
+    h = load_hypergraph(spark, root)
+    edges = h.incidence.select(F.col("vertex_id").alias("src"), F.col("hyperedge_id").alias("dst"))
+    return cc.induced_components(h.nodes().select("id"), edges, h.vertices().select("id"))
 
 
 # Reference SQL (DuckDB dialect): labels by keyed recursion, each round
