@@ -34,22 +34,19 @@ def degree_histogram(degrees: DataFrame, bins: int = 30, col: str = "degree") ->
     """
     spark = degrees.sparkSession
     stats = degrees.agg(F.min(col).cast("long").alias("lo"), F.max(col).cast("long").alias("hi"))
-    flat = F.col("lo") == F.col("hi")
-    bin_of = F.when(flat, F.lit(bins // 2)).otherwise(
-        F.least(F.expr(f"(cast(`{col}` as bigint) - lo) * {bins} div (hi - lo)"), F.lit(bins - 1))
-    )
-    counts = (
-        degrees.crossJoin(F.broadcast(stats))
-        .groupBy(bin_of.cast("int").alias("bin"))
-        .agg(F.count("*").alias("freq"))
-    )
-    lo = F.when(flat, F.col("lo") - 0.5).otherwise(F.col("lo").cast("double"))
-    hi = F.when(flat, F.col("hi") + 0.5).otherwise(F.col("hi").cast("double"))
+    lo_v, hi_v = stats.select("lo").scalar(), stats.select("hi").scalar()
+    flat = lo_v == hi_v
+    scaled, span = (F.col(col).cast("long") - lo_v) * bins, hi_v - lo_v
+    whole = F.try_divide(scaled - F.pmod(scaled, span), span).cast("long")
+    bin_of = F.when(flat, F.lit(bins // 2)).otherwise(F.least(whole, F.lit(bins - 1)))
+    counts = degrees.groupBy(bin_of.cast("int").alias("bin")).agg(F.count("*").alias("freq"))
+    lo = F.when(flat, lo_v - 0.5).otherwise(lo_v.cast("double"))
+    hi = F.when(flat, hi_v + 0.5).otherwise(hi_v.cast("double"))
     width = (hi - lo) / bins
     grid = (
         spark.range(bins)
+        .where(lo_v.isNotNull())
         .select(F.col("id").cast("int").alias("bin"))
-        .crossJoin(F.broadcast(stats.filter(F.col("lo").isNotNull())))
         .select("bin", (lo + F.col("bin") * width).alias("lower"), (lo + (F.col("bin") + 1) * width).alias("upper"))
     )
     return (

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hyperweave.operators.scalars import side_by_side
+
 DEFAULT_HOT_SIZE = 1024
 
 
@@ -101,7 +103,7 @@ def projection_degrees(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def density(n: DataFrame, m: DataFrame) -> DataFrame:
     """``(n, m, density)`` from one-row counts: 2m / (n(n - 1)), 0 when n <= 1."""
-    both = n.crossJoin(m)
+    both = side_by_side(n, m)
     nn = F.col("n").cast("double")
     return both.select(
         "n", "m", F.when(F.col("n") <= 1, F.lit(0.0)).otherwise(2.0 * F.col("m") / (nn * (nn - 1.0))).alias("density")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hyperweave.operators import components as cc
 from hyperweave.operators import projection as pr
 from hyperweave.operators.model import VERTEX_SIDE, Hypergraph
+from hyperweave.operators.scalars import side_by_side
 from hyperweave.plans.graph import H_CTES
 from hyperweave.sources.property_graph import load_hypergraph
 
@@ -87,7 +88,7 @@ def largest_component_profile(spark: SparkSession, root: str) -> DataFrame:
     inc = links.agg(F.count("*").alias("incidences"))
     pairs = pr.project_pairs(links).agg(F.count("*").alias("pairs"))
     v = F.col("vertices").cast("double")
-    return counts.crossJoin(inc).crossJoin(pairs).select(
+    return side_by_side(counts, inc, pairs).select(
         F.col("vertices").cast("long"),
         F.col("hyperedges").cast("long"),
         "incidences",

@@ -14,6 +14,7 @@ from hyperweave.functions.text import abbreviate_name
 from hyperweave.operators import degrees as deg
 from hyperweave.operators import subgraph as sub
 from hyperweave.operators.model import HYPEREDGE_SIDE, VERTEX_SIDE, Hypergraph
+from hyperweave.operators.scalars import side_by_side
 from hyperweave.session import output_dir
 from hyperweave.sources.property_graph import load_hypergraph, property_tables
 from hyperweave.sources.tables import read_table
@@ -53,7 +54,7 @@ def graph_consistency_check(spark: SparkSession, root: str) -> DataFrame:
         "repeated_author_rows", "repeated_paper_rows", "repeated_links", "unlisted_authors",
         "unlisted_papers", "unlinked_authors", "unlinked_papers",
     ]
-    return a.crossJoin(p).crossJoin(e).crossJoin(v).crossJoin(hy).select(*[F.col(c).cast("long") for c in cols])
+    return side_by_side(a, p, e, v, hy).select(*[F.col(c).cast("long") for c in cols])
 
 
 def save_graph(h: Hypergraph, path: str) -> None:
@@ -97,7 +98,7 @@ def graph_counts(spark: SparkSession, root: str) -> DataFrame:
     v = h.vertices().agg(F.count("*").alias("vertices"))
     e = h.hyperedges().agg(F.count("*").alias("hyperedges"))
     i = h.incidence.agg(F.count("*").alias("incidences"))
-    return v.crossJoin(e).crossJoin(i).select(
+    return side_by_side(v, e, i).select(
         "vertices", "hyperedges", (F.col("vertices") + F.col("hyperedges")).alias("nodes"), "incidences"
     )
 

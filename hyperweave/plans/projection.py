@@ -16,6 +16,7 @@ from hyperweave.operators import clustering as cl
 from hyperweave.operators import degrees as deg
 from hyperweave.operators import projection as pr
 from hyperweave.operators.model import Hypergraph
+from hyperweave.operators.scalars import side_by_side
 from hyperweave.plans.graph import H_CTES
 from hyperweave.sources.property_graph import load_hypergraph
 
@@ -100,7 +101,7 @@ def degree_summary(spark: SparkSession, root: str) -> DataFrame:
 def edge_inflation_of(p: Projection) -> DataFrame:
     i = p.h.incidence.agg(F.count("*").alias("incidences"))
     m = p.pairs.agg(F.count("*").alias("pairs"))
-    return i.crossJoin(m).select(
+    return side_by_side(i, m).select(
         "incidences", "pairs", F.try_divide(F.col("pairs").cast("double"), F.col("incidences")).alias("inflation")
     )
 
@@ -173,7 +174,7 @@ def dual_projection_size(spark: SparkSession, root: str) -> DataFrame:
     pairs = pr.member_pairs(h.incidence, group="vertex_id", member="hyperedge_id").select("src", "dst").distinct()
     m = pairs.agg(F.count("*").alias("pairs"))
     i = h.incidence.agg(F.count("*").alias("incidences"))
-    return m.crossJoin(i).select(
+    return side_by_side(m, i).select(
         "pairs", "incidences", F.try_divide(F.col("pairs").cast("double"), F.col("incidences")).alias("inflation")
     )
 
@@ -191,7 +192,7 @@ def approx_pair_count(spark: SparkSession, root: str, rsd: float = 0.005) -> Dat
     )
     sizes = h.incidence.groupBy("hyperedge_id").agg(F.count("*").alias("k"))
     bound = sizes.agg(F.coalesce(F.sum(F.col("k") * (F.col("k") - 1) / 2), F.lit(0)).cast("long").alias("upper_bound"))
-    return est.crossJoin(bound).select(
+    return side_by_side(est, bound).select(
         F.least(F.col("_est"), F.col("upper_bound")).cast("long").alias("pairs_estimate"), "upper_bound"
     )
 

@@ -12,6 +12,7 @@ from hyperweave.functions.text import casefold, clean_members
 from hyperweave.operators import cleaning as cln
 from hyperweave.operators import model
 from hyperweave.operators.projection import member_pairs
+from hyperweave.operators.scalars import side_by_side
 from hyperweave.session import output_dir
 from hyperweave.sources.records_xml import read_records_xml, write_records_xml as write_xml
 from hyperweave.sources.tables import publications
@@ -101,7 +102,7 @@ def build_graph_tables(rows: DataFrame, path: str) -> DataFrame:
     counts = [
         spark.read.parquet(f"{path}/{t}").agg(F.count("*").alias(t)) for t in ("vertices", "hyperedges", "incidence")
     ]
-    return counts[0].crossJoin(counts[1]).crossJoin(counts[2]).select(
+    return side_by_side(*counts).select(
         "vertices", "hyperedges", F.col("incidence").alias("incidences")
     )
 

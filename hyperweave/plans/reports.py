@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyperweave.operators import degrees as deg
+from hyperweave.operators.scalars import side_by_side
 from hyperweave.plans import components as comp
 from hyperweave.plans import projection as proj
 from hyperweave.sources.property_graph import load_hypergraph
@@ -15,13 +16,14 @@ def graph_profile(spark: SparkSession, root: str) -> DataFrame:
     """One row: sizes, mean size and degree, components, largest share, pairs, clustering."""
     h = load_hypergraph(spark, root).persist()
     p = proj.Projection(h)
-    counts = h.vertices().agg(F.count("*").alias("vertices"), F.avg("degree").alias("mean_degree")).crossJoin(
-        h.hyperedges().agg(F.count("*").alias("hyperedges"), F.avg("degree").alias("mean_size"))
-    ).crossJoin(h.incidence.agg(F.count("*").alias("incidences")))
-    summary = comp.summary_of(comp.labels_of(h))
-    pairs = p.pairs.agg(F.count("*").alias("pairs"))
-    clus = proj.average_clustering_of(p)
-    return counts.crossJoin(summary).crossJoin(pairs).crossJoin(clus).select(
+    return side_by_side(
+        h.vertices().agg(F.count("*").alias("vertices"), F.avg("degree").alias("mean_degree")),
+        h.hyperedges().agg(F.count("*").alias("hyperedges"), F.avg("degree").alias("mean_size")),
+        h.incidence.agg(F.count("*").alias("incidences")),
+        comp.summary_of(comp.labels_of(h)),
+        p.pairs.agg(F.count("*").alias("pairs")),
+        proj.average_clustering_of(p),
+    ).select(
         "vertices", "hyperedges", "incidences",
         F.col("mean_size").cast("double"), F.col("mean_degree").cast("double"),
         "components", "largest_share", "pairs", "average_clustering",
@@ -36,11 +38,13 @@ def compare_representations(spark: SparkSession, root: str) -> DataFrame:
     vdeg = deg.degree_summary(p.vertices)
     pdeg = deg.degree_summary(p.degrees)
     hyper = (
-        h.incidence.agg(F.count("*").alias("edges"))
-        .crossJoin(vdeg)
-        .crossJoin(proj.average_bipartite_clustering_of(p).select(F.col("average_bipartite_clustering").alias("clustering")))
-        .crossJoin(comp.summary_of(labels).select("components"))
-        .crossJoin(p.vertices.agg(F.count("*").alias("side_induced_components")))
+        side_by_side(
+            h.incidence.agg(F.count("*").alias("edges")),
+            vdeg,
+            proj.average_bipartite_clustering_of(p).select(F.col("average_bipartite_clustering").alias("clustering")),
+            comp.summary_of(labels).select("components"),
+            p.vertices.agg(F.count("*").alias("side_induced_components")),
+        )
         .select(
             F.lit("hypergraph").alias("representation"), "edges",
             F.col("mean").alias("mean_degree"), F.col("median").alias("median_degree"), F.col("max").alias("max_degree"),
@@ -49,11 +53,13 @@ def compare_representations(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     flat = (
-        proj.edge_inflation_of(p)
-        .crossJoin(pdeg)
-        .crossJoin(proj.average_clustering_of(p))
-        .crossJoin(comp.projection_components_of(labels))
-        .crossJoin(proj.density_of(p).select("density"))
+        side_by_side(
+            proj.edge_inflation_of(p),
+            pdeg,
+            proj.average_clustering_of(p),
+            comp.projection_components_of(labels),
+            proj.density_of(p).select("density"),
+        )
         .select(
             F.lit("projection").alias("representation"), F.col("pairs").alias("edges"),
             F.col("mean").alias("mean_degree"), F.col("median").alias("median_degree"), F.col("max").alias("max_degree"),
