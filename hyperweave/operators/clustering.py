@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hyperweave.operators.projection import DEFAULT_HOT_SIZE, member_pairs
+
 
 def oriented_edges(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
     """``(u, v, du, dv)``: each pair once, from lower to higher ``(degree, id)``."""
@@ -34,11 +36,17 @@ def triangles(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
     return triangles_of_oriented(oriented_edges(pairs, degrees))
 
 
-def triangles_of_oriented(e: DataFrame) -> DataFrame:
-    """Triangles from degree-oriented edges ``(u, v, du, dv)``: wedges closed by an edge."""
-    e1 = e.select("u", F.col("v").alias("b"), F.col("dv").alias("db"))
-    e2 = e.select("u", F.col("v").alias("c"), F.col("dv").alias("dc"))
-    wedges = e1.join(e2, "u").where(F.struct("db", "b") < F.struct("dc", "c"))
+def triangles_of_oriented(e: DataFrame, hot_size: int = DEFAULT_HOT_SIZE) -> DataFrame:
+    """Triangles from degree-oriented edges ``(u, v, du, dv)``: wedges closed by an edge.
+
+    The wedges of ``u`` are the pairs of its out-neighbours ordered by
+    ``(degree, id)``. They come from the salted pair generator, so a vertex
+    with many out-edges spreads its wedges over several tasks.
+    """
+    out = e.select("u", F.struct(F.col("dv"), F.col("v")).alias("far"))
+    wedges = member_pairs(out, group="u", member="far", hot_size=hot_size).select(
+        "u", F.col("src.v").alias("b"), F.col("dst.v").alias("c")
+    )
     closing = e.select(F.col("u").alias("b"), F.col("v").alias("c"))
     return wedges.join(closing, ["b", "c"], "left_semi").select(F.col("u").alias("a"), "b", "c")
 

@@ -50,7 +50,7 @@ class Projection:
     def triangles(self) -> DataFrame:
         if self._oriented is None:
             self._oriented = cl.oriented_edges(self.pairs, self.degrees).persist(StorageLevel.MEMORY_AND_DISK)
-        return cl.triangles_of_oriented(self._oriented)
+        return cl.triangles_of_oriented(self._oriented, self.hot_size)
 
     def local_clustering(self) -> DataFrame:
         return cl.local_clustering(self.vertices, self.degrees, self.triangles())
