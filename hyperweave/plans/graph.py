@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hyperweave.functions.ids import HYPEREDGE_PREFIX, content_id, incidence_id
 from hyperweave.functions.text import abbreviate_name
+from hyperweave.operators import charts
 from hyperweave.operators import degrees as deg
 from hyperweave.operators import subgraph as sub
 from hyperweave.operators.model import HYPEREDGE_SIDE, VERTEX_SIDE, Hypergraph
@@ -194,6 +195,30 @@ def hub_subgraph_links(spark: SparkSession, root: str, k: int = TOP_K, per_verte
     return hub_view(load_hypergraph(spark, root), k, per_vertex)[1]
 
 
+def chart_marks(h: Hypergraph, bins: int = 30, k: int = TOP_K, per_vertex: int = PER_VERTEX) -> DataFrame:
+    """The marks of the three report charts: two degree histograms and the hub view."""
+    nodes, links = hub_view(h, k, per_vertex)
+    return (
+        charts.histogram_marks(
+            deg.degree_histogram(h.vertices(), bins), "vertex_degrees", "Vertex degrees (papers per author)"
+        )
+        .unionByName(
+            charts.histogram_marks(
+                deg.degree_histogram(h.hyperedges(), bins), "hyperedge_sizes", "Hyperedge sizes (authors per paper)"
+            )
+        )
+        .unionByName(charts.hub_marks(nodes, links, "hub_view", f"Top {k} authors and their first {per_vertex} papers"))
+    )
+
+
+def degree_charts(
+    spark: SparkSession, root: str, bins: int = 30, k: int = TOP_K, per_vertex: int = PER_VERTEX
+) -> DataFrame:
+    """``(chart, format, width, height, image)``: SVG images of the degree and size
+    histograms and of the hub view, for a report; ``charts.write_charts`` saves them."""
+    return charts.draw_charts(chart_marks(load_hypergraph(spark, root), bins, k, per_vertex))
+
+
 def abbreviate_names(spark: SparkSession, root: str) -> DataFrame:
     """``(id, name, short_name)`` per distinct author node."""
     authors = read_table(spark, root, "author_nodes")
