@@ -30,24 +30,26 @@ def degree_histogram(degrees: DataFrame, bins: int = 30, col: str = "degree") ->
     A value goes to ``min((x - lo) * bins div (hi - lo), bins - 1)``, exact in
     integers, so the maximum lands in the last bin. When all values are equal
     the range widens by 0.5 each way and everything is in the middle bin.
-    Empty bins are kept; no input rows gives no bins.
+    Empty bins are kept; no input rows gives no bins. Min and max are one
+    small aggregate read once, so the bin plan carries them as literals.
     """
     spark = degrees.sparkSession
-    stats = degrees.agg(F.min(col).cast("long").alias("lo"), F.max(col).cast("long").alias("hi"))
-    lo_v, hi_v = stats.select("lo").scalar(), stats.select("hi").scalar()
+    lo_v, hi_v = degrees.agg(F.min(col).cast("long"), F.max(col).cast("long")).first()
+    if lo_v is None:
+        return spark.createDataFrame([], "bin int, lower double, upper double, freq long")
     flat = lo_v == hi_v
-    scaled, span = (F.col(col).cast("long") - lo_v) * bins, hi_v - lo_v
-    whole = F.try_divide(scaled - F.pmod(scaled, span), span).cast("long")
-    bin_of = F.when(flat, F.lit(bins // 2)).otherwise(F.least(whole, F.lit(bins - 1)))
+    if flat:
+        bin_of = F.lit(bins // 2)
+        lo, hi = lo_v - 0.5, hi_v + 0.5
+    else:
+        scaled, span = (F.col(col).cast("long") - F.lit(lo_v)) * bins, F.lit(hi_v - lo_v)
+        whole = F.try_divide(scaled - F.pmod(scaled, span), span).cast("long")
+        bin_of = F.least(whole, F.lit(bins - 1))
+        lo, hi = float(lo_v), float(hi_v)
     counts = degrees.groupBy(bin_of.cast("int").alias("bin")).agg(F.count("*").alias("freq"))
-    lo = F.when(flat, lo_v - 0.5).otherwise(lo_v.cast("double"))
-    hi = F.when(flat, hi_v + 0.5).otherwise(hi_v.cast("double"))
-    width = (hi - lo) / bins
-    grid = (
-        spark.range(bins)
-        .where(lo_v.isNotNull())
-        .select(F.col("id").cast("int").alias("bin"))
-        .select("bin", (lo + F.col("bin") * width).alias("lower"), (lo + (F.col("bin") + 1) * width).alias("upper"))
+    width = (F.lit(hi) - F.lit(lo)) / bins
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).select(
+        "bin", (F.lit(lo) + F.col("bin") * width).alias("lower"), (F.lit(lo) + (F.col("bin") + 1) * width).alias("upper")
     )
     return (
         grid.join(counts, "bin", "left")

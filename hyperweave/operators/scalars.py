@@ -1,4 +1,4 @@
-"""Putting global aggregates side by side without joining them."""
+"""Small results: global aggregates side by side, and parameter-bounded sets held as rows."""
 
 from __future__ import annotations
 
@@ -15,3 +15,17 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     """
     spark = frames[0].sparkSession
     return spark.range(1).select(*[f.select(c).scalar().alias(c) for f in frames for c in f.columns])
+
+
+def bounded_frame(df: DataFrame, bound: int) -> DataFrame:
+    """``df`` computed once and carried as local rows; more than ``bound`` rows is an error.
+
+    For results whose size a parameter fixes (a top-k set and what is chosen
+    from it) that several branches of a plan reuse: the plan then holds the
+    rows instead of re-deriving them from the full tables at every use, and
+    joins against them can be broadcast because their size is checked here.
+    """
+    rows = df.limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise ValueError(f"expected at most {bound} rows, got more")
+    return df.sparkSession.createDataFrame(rows, df.schema)

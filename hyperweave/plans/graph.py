@@ -15,7 +15,7 @@ from hyperweave.operators import charts
 from hyperweave.operators import degrees as deg
 from hyperweave.operators import subgraph as sub
 from hyperweave.operators.model import HYPEREDGE_SIDE, VERTEX_SIDE, Hypergraph
-from hyperweave.operators.scalars import side_by_side
+from hyperweave.operators.scalars import bounded_frame, side_by_side
 from hyperweave.session import output_dir
 from hyperweave.sources.property_graph import load_hypergraph, property_tables
 from hyperweave.sources.tables import read_table
@@ -139,11 +139,14 @@ def top_vertices(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
 
 
 def _hub_parts(h: Hypergraph, k: int, per_vertex: int):
-    top = top_vertices_of(h, k)
+    """The pieces of the hub view. Top vertices, chosen hyperedges and their
+    links are bounded by ``k`` and ``per_vertex``, so each is computed once and
+    carried as rows; every later step joins them against the full tables."""
+    top = bounded_frame(top_vertices_of(h, k), k)
     near = sub.neighbors_of(h.incidence, top)
-    chosen = sub.first_k_neighbors(near, per_vertex)
+    chosen = bounded_frame(sub.first_k_neighbors(near, per_vertex), k * per_vertex)
     node_ids = sub.union_nodes(top, chosen.select(F.col("neighbor").alias("id")))
-    links = sub.induced_links(h.incidence, node_ids)
+    links = bounded_frame(sub.induced_links(h.incidence, node_ids), (k + k * per_vertex) ** 2)
     return top, near, chosen, node_ids, links
 
 
@@ -178,13 +181,25 @@ def hub_view(h: Hypergraph, k: int = TOP_K, per_vertex: int = PER_VERTEX) -> tup
     """``(nodes, links)`` of the hub subgraph, nodes ranked and labelled."""
     top, _, chosen, _, links = _hub_parts(h, k, per_vertex)
     ranked = sub.side_rank(top, chosen, links)
-    names = h.vertices().select("id", F.lit(VERTEX_SIDE).alias("side"), abbreviate_name("name").alias("label"))
-    titles = h.hyperedges().select("id", F.lit(HYPEREDGE_SIDE).alias("side"), F.col("title").alias("label"))
-    labels = names.unionByName(titles)
+    names = _labels_of(h.vertex_rows, "name", ranked, VERTEX_SIDE).select(
+        "id", "side", abbreviate_name("label").alias("label")
+    )
+    labels = names.unionByName(_labels_of(h.hyperedge_rows, "title", ranked, HYPEREDGE_SIDE))
     nodes = ranked.join(labels, ["id", "side"], "left").select("id", "side", "degree", "rank", "position", "label")
     return nodes, links
 
 
+def _labels_of(rows: DataFrame, attr: str, ranked: DataFrame, side: int) -> DataFrame:
+    """``(id, side, label)``: the smallest ``attr`` of each ranked node of ``side``."""
+    ids = F.broadcast(ranked.where(F.col("side") == side).select("id"))
+    return (
+        rows.join(ids, "id", "left_semi")
+        .groupBy("id")
+        .agg(F.min(attr).alias("label"))
+        .select("id", F.lit(side).alias("side"), "label")
+    )
+
+
 def hub_subgraph(spark: SparkSession, root: str, k: int = TOP_K, per_vertex: int = PER_VERTEX) -> DataFrame:
     """Hub view nodes: ``id, side, degree, rank, position, label``."""
     return hub_view(load_hypergraph(spark, root), k, per_vertex)[0]
