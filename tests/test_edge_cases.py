@@ -9,6 +9,7 @@ from hyperweave.functions.ids import content_id
 from hyperweave.functions.text import abbreviate_name, casefold, decode_named_entities, parse_year, strip_ws
 from hyperweave.operators import cleaning, degrees, model
 from hyperweave.operators import components as cc
+from hyperweave.operators.scalars import bounded_frame
 from hyperweave.plans import projection
 from tests.fixtures import T0, publications
 
@@ -110,3 +111,14 @@ def test_star_and_clique(spark):
     assert local["a_hub"].degree == 10 and local["a_hub"].coefficient == 0.0
     assert abs(bip["a_03"] - 0.1) < 1e-12 and abs(bip["a_hub"] - 0.1) < 1e-12
     assert all(local[f"b_{i}"].triangles == 6 and local[f"b_{i}"].coefficient == 1.0 for i in range(5))
+
+
+def test_bounded_frame_keeps_rows_and_checks_its_bound(spark):
+    df = spark.range(5).select(F.col("id"), (F.col("id") * 2).alias("twice"))
+    held = bounded_frame(df, 5)
+    assert held.schema == df.schema
+    assert sorted(tuple(r) for r in held.collect()) == [(i, 2 * i) for i in range(5)]
+    assert bounded_frame(df.where("id > 9"), 0).count() == 0
+    with pytest.raises(ValueError):
+        bounded_frame(df, 4)
+
