@@ -16,7 +16,7 @@ from hyperweave.operators import clustering as cl
 from hyperweave.operators import degrees as deg
 from hyperweave.operators import projection as pr
 from hyperweave.operators.model import Hypergraph
-from hyperweave.operators.scalars import side_by_side
+from hyperweave.operators.scalars import bounded_frame, side_by_side
 from hyperweave.plans.graph import H_CTES
 from hyperweave.sources.property_graph import load_hypergraph
 
@@ -135,10 +135,11 @@ def top_projection_vertices(spark: SparkSession, root: str, k: int = TOP_PROJECT
 def top_projection_subgraph(spark: SparkSession, root: str, k: int = TOP_PROJECTION_K) -> DataFrame:
     """Pairs among the top ``k`` projection vertices, plus ``(id, null)`` for members without one.
 
-    The top set is bounded by ``k``, so it is broadcast against the pairs.
+    The top set is bounded by ``k``: it is computed once, checked against that
+    bound and broadcast against the pairs.
     """
     p = _p(spark, root)
-    top = F.broadcast(top_projection_vertices_of(p, k).select("id"))
+    top = F.broadcast(bounded_frame(top_projection_vertices_of(p, k).select("id"), k))
     inside = p.pairs.join(top.select(F.col("id").alias("src")), "src", "left_semi").join(
         top.select(F.col("id").alias("dst")), "dst", "left_semi"
     ).select("src", "dst")
