@@ -4,15 +4,20 @@ Plain label propagation needs one round per hop of the deepest component.
 Large-star / small-star (Kiveris et al., "Connected components in MapReduce
 and beyond", SoCC 2014) rewires the edge set towards a star around each
 component's smallest node and converges in a number of rounds logarithmic in
-the size, whatever the depth. Each round is two ``groupBy().min()`` plus joins
-over the current edge set. Each round's result is written once as a Parquet
-table in the shared folder and read back, so lineage stays one round long and
-a lost executor costs at most one round, not the whole loop. Both steps leave
-an edge set unchanged exactly when it is a star forest (every node links to
-at most one smaller node, and no such centre has a smaller neighbour itself),
-so the loop stops when one aggregation over the new edges finds no node
-breaking that shape. It raises at the round limit instead of returning
-partial labels.
+the size, whatever the depth.
+
+Every step is one ``groupBy().min()`` whose result is written as a table,
+followed by one join of two written tables. Both join sides are then plain
+shuffles of scans, so adaptive execution can split the label that the giant
+component's edges share. Written tables also keep the lineage one step long:
+a lost executor costs part of one step, not the loop. Tables are deleted once
+the next round no longer reads them.
+
+Both steps leave an edge set unchanged exactly when it is a star forest
+(every node links to at most one smaller node, and no such centre has a
+smaller neighbour itself), so the loop stops when one aggregation over the
+edges finds no node breaking that shape. It raises at the round limit instead
+of returning partial labels.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyperweave.session import scratch_dir
+from hyperweave.session import remove_scratch, scratch_dir
 
 DEFAULT_MAX_ROUNDS = 64
 
@@ -35,27 +40,31 @@ def _canonical(edges: DataFrame) -> DataFrame:
     ).where(F.col("a") != F.col("b")).distinct()
 
 
-def _smaller_min(e: DataFrame) -> DataFrame:
+def smaller_min(e: DataFrame) -> DataFrame:
     """``(b, m)``: for every node with a smaller neighbour, the smallest one."""
     return e.groupBy("b").agg(F.min("a").alias("m"))
 
 
-def large_star(e: DataFrame) -> DataFrame:
+def large_star(e: DataFrame, m: DataFrame) -> DataFrame:
     """Link every neighbour larger than u to m(u) = min(u, its neighbours)."""
-    m = _smaller_min(e).select(F.col("b").alias("a"), "m")
     return (
-        e.join(m, "a", "left")
+        e.join(m.select(F.col("b").alias("a"), "m"), "a", "left")
         .select(F.coalesce("m", "a").alias("a"), "b")
         .distinct()
     )
 
 
-def small_star(e: DataFrame) -> DataFrame:
+def small_star(e: DataFrame, m: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
-    m = _smaller_min(e)
-    spokes = e.join(m, "b").select(F.col("m").alias("a"), F.col("a").alias("b")).where(F.col("a") != F.col("b"))
-    hub = m.select(F.col("m").alias("a"), "b")
-    return spokes.unionByName(hub).distinct()
+    linked = e.join(m, "b").select(
+        F.explode(
+            F.array(
+                F.struct(F.col("m").alias("a"), F.col("a").alias("b")),
+                F.struct(F.col("m").alias("a"), F.col("b").alias("b")),
+            )
+        ).alias("e")
+    )
+    return linked.select("e.a", "e.b").where(F.col("a") != F.col("b")).distinct()
 
 
 def is_star_forest(e: DataFrame) -> bool:
@@ -68,13 +77,6 @@ def is_star_forest(e: DataFrame) -> bool:
     return broken.isEmpty()
 
 
-def _remove(spark, path: str) -> None:
-    """Delete a round table this loop wrote and no longer reads."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def component_labels(
     nodes: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS
 ) -> DataFrame:
@@ -86,20 +88,24 @@ def component_labels(
     spark = nodes.sparkSession
     base = scratch_dir(spark, "components")
 
-    def materialize(df: DataFrame, i: int) -> DataFrame:
-        df.write.parquet(f"{base}/round={i}")
-        return spark.read.parquet(f"{base}/round={i}")
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
 
-    e = materialize(_canonical(edges), 0)
+    e, edge_table = written(_canonical(edges), "edges"), "edges"
     rounds = 0
     while not is_star_forest(e):
         if rounds == max_rounds:
             raise ComponentsDidNotConverge(f"edge set still changing after {max_rounds} rounds")
         rounds += 1
-        nxt = materialize(small_star(large_star(e)), rounds)
-        _remove(spark, f"{base}/round={rounds - 1}")
-        e = nxt
-    labels = _smaller_min(e).select(F.col("b").alias("id"), F.col("m").alias("_label"))
+        used = [edge_table]
+        for step, rewire in (("large", large_star), ("small", small_star)):
+            least, edge_table = f"{step}-min-{rounds}", f"{step}-{rounds}"
+            e = written(rewire(e, written(smaller_min(e), least)), edge_table)
+            used += [least, edge_table]
+        for table in used[:-1]:
+            remove_scratch(spark, f"{base}/{table}")
+    labels = smaller_min(e).select(F.col("b").alias("id"), F.col("m").alias("_label"))
     return (
         nodes.select("id")
         .join(labels, "id", "left")

@@ -41,3 +41,11 @@ def output_dir(spark: SparkSession, name: str) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job's intermediate tables."""
     return f"{shared_dir(spark)}/hyperweave/_scratch/{name}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run wrote under ``scratch_dir`` and no longer reads."""
+    if "/hyperweave/_scratch/" not in path:
+        raise ValueError(f"not a scratch table: {path}")
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
