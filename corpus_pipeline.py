@@ -41,8 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     dropped = classes.where("doc_id != class_id").select("doc_id").distinct()
     left = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
     repeated = classes.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
-    once = left.join(repeated, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(once.select(*docs.columns))
+    once = left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +64,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     mixed = mixing.mix_documents(docs)
     key = [F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.coalesce(F.xxhash64("source"), F.lit(0)).alias("_source")]
     copies = mixed.groupBy(*key, F.col("size").alias("_size")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    sized = docs.select("*", *key, mixing.word_count(F.col("text")).alias("_size"))
-    return sized.join(copies, ["_id", "_source", "_size"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    sized = docs.select(F.struct(*docs.columns).alias("row"), *key, mixing.word_count(F.col("text")).alias("_size"))
+    repeated = sized.join(copies, ["_id", "_source", "_size"]).select("row", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return repeated.select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,8 +40,12 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         marks = self.controls
-        if any(not m or ESCAPE in m for m in marks) or len(set(marks)) < len(marks):
-            raise ValueError("control strings must differ, hold text and no backslash")
+        if any(not m or ESCAPE in m or m.startswith(CODES) for m in marks):
+            raise ValueError("control strings must hold text, no backslash, and not begin with the letter of a code")
+        if any(a in b for i, a in enumerate(marks) for j, b in enumerate(marks) if i != j) or any(
+            b.startswith(a[k:]) for a in marks for b in marks for k in range(1, len(a))
+        ):
+            raise ValueError("control strings must not overlap, or a text's edge could complete one")
 
     @property
     def controls(self) -> tuple[str, str, str]:

@@ -10,7 +10,7 @@ such as those of many equal vectors, are searched in blocks by several tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,8 +61,14 @@ class CentroidGraph:
         )
         return CentroidGraph(centroids, np.hstack([close, np.random.default_rng(seed).integers(0, k, (k, far))]))
 
-    def search(self, x: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """``(row, list)`` of the lists within ``ratio`` of each row's nearest, at most ``most`` of them."""
+    def search(
+        self, x: np.ndarray, ratio: float, most: int | None = None, held: np.ndarray | None = None, least: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``(row, list)`` of the lists within ``ratio`` of each row's nearest, at most ``most`` of them.
+
+        If ``held`` tells how many rows each list holds, further lists follow
+        until a row has at least ``least`` of them.
+        """
         k = len(self.centroids)
         found = np.full((len(x), k), np.inf)
         done = np.zeros((len(x), k), bool)
@@ -77,17 +83,24 @@ class CentroidGraph:
         near = found <= found.min(axis=1, keepdims=True) * ratio
         if most:
             near &= np.argsort(np.argsort(found, axis=1, kind="stable"), axis=1) < most
+        if held is not None:
+            short = np.flatnonzero(near @ held < least)
+            order = np.argsort(_distances(x[short], self.centroids), axis=1, kind="stable")
+            before = np.cumsum(held[order], axis=1) - held[order]
+            more = np.zeros(order.shape, bool)
+            np.put_along_axis(more, order, before < least, axis=1)
+            near[short] |= more
         return np.nonzero(near)
 
 
-def _into_lists(vectors: DataFrame, graph: CentroidGraph, ratio: float, most: int | None) -> DataFrame:
+def _into_lists(vectors: DataFrame, search: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """``list, vec_id, v``: a row for every list that takes or is searched for a vector."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
                 part = batch.slice(i, 1000)
-                rows, lists = graph.search(matrix(part.column("v")), ratio, most)
+                rows, lists = search(matrix(part.column("v")))
                 out = part.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(lists.astype(np.int32)), out.column("vec_id"), out.column("v")], names=["list", "vec_id", "v"]
@@ -132,13 +145,16 @@ def nearest_neighbours(
     graph = CentroidGraph.build(balanced_centroids(points, min(lists, len(points))))
     asked = asked.where(F.size("v") == points.shape[1])
 
-    indexed = written(_into_lists(base, graph, copy_ratio, copies), "ann-lists")
-    searched = written(_into_lists(asked, graph, search_ratio, None), "ann-searches")
-
-    def blocks(table: DataFrame) -> list[int]:
-        """Into how many blocks each list is cut."""
+    def rows_of_lists(table: DataFrame) -> np.ndarray:
         counts = {r.list: r["count"] for r in table.groupBy("list").count().collect()}
-        return [max(1, -(-counts.get(i, 0) // block_rows)) for i in range(len(graph.centroids))]
+        return np.array([counts.get(i, 0) for i in range(len(graph.centroids))])
+
+    indexed = written(_into_lists(base, lambda x: graph.search(x, copy_ratio, copies)), "ann-lists")
+    held = rows_of_lists(indexed)
+    # A row is in `copies` lists at most, so these hold k rows besides the query's own.
+    enough = copies * (k + 1)
+    searched = written(_into_lists(asked, lambda x: graph.search(x, search_ratio, held=held, least=enough)), "ann-searches")
+    row_blocks, query_blocks = ([max(1, -(-int(n) // block_rows)) for n in counts] for counts in (held, rows_of_lists(searched)))
 
     def dealt(table: DataFrame, own: list[int], other: list[int], names: tuple[str, str]) -> DataFrame:
         """Each row in its own block, once for every block of the other side."""
@@ -147,7 +163,6 @@ def nearest_neighbours(
             "list", "vec_id", "v", F.pmod(F.hash("vec_id"), of[0]).alias(names[0]), F.explode(F.sequence(F.lit(0), of[1] - 1)).alias(names[1])
         )
 
-    row_blocks, query_blocks = blocks(indexed), blocks(searched)
     both = (
         dealt(indexed, row_blocks, query_blocks, ("rb", "qb"))
         .withColumn("asks", F.lit(False))

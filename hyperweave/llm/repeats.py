@@ -228,10 +228,14 @@ def remove_repeats(
     the same one are texts of their own. An anchor with more than ``many``
     contexts is counted by Spark instead of sorted by one task.
     """
-    named = docs.drop("spans", "kept").withColumns(
-        {"_doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)), "_sum": F.hash(F.col(text)), "_text": F.coalesce(F.col(text), F.lit(""))}
+    others = docs.drop("spans", "kept")
+    named = others.select(
+        F.struct(*others.columns).alias("row"),
+        F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)).alias("doc"),
+        F.hash(F.col(text)).alias("sum"),
+        F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
-    texts = named.select(F.col("_doc").alias("doc"), F.col("_sum").alias("sum"), F.col("_text").alias("text"))
+    texts = named.select("doc", "sum", "text")
     long = texts.where(F.octet_length("text") >= LENGTH)
     found = written(contexts(long), "repeat-contexts")
     distinct = written(
@@ -273,28 +277,33 @@ def remove_repeats(
     ranges = (
         found.select("doc", "sum", "at", "context")
         .join(repeated, "context")
-        .groupBy(F.col("doc").alias("_doc"), F.col("sum").alias("_sum"))
-        .agg(F.collect_set(F.struct((F.col("at") - F.col("high")).alias("first"), (F.col("at") - F.col("low")).alias("last"))).alias("_starts"))
+        .groupBy("doc", "sum")
+        .agg(F.collect_set(F.struct((F.col("at") - F.col("high")).alias("first"), (F.col("at") - F.col("low")).alias("last"))).alias("starts"))
     )
-    joined = named.join(ranges, ["_doc", "_sum"], "left").drop("_doc", "_sum")
-    kept_columns = [c for c in docs.columns if c not in ("spans", "kept")]
+
+    added = [F.expr("cast(null as array<struct<start: bigint, end: bigint>>)").alias("spans"), F.expr("cast(null as binary)").alias("kept")]
+    schema = others.select("*", *added).schema
+    names = schema.names
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, kept = [], []
-            for whole, starts in zip(batch.column("_text").cast(pa.binary()).to_pylist(), batch.column("_starts").to_pylist(), strict=True):
-                starts = starts or []
-                s, k = _without(whole, [x["first"] for x in starts], [x["last"] for x in starts])
+            for whole, starts in zip(batch.column("text").cast(pa.binary()), batch.column("starts"), strict=True):
+                ranges = starts.as_py() or []
+                s, k = _without(whole.as_py(), [x["first"] for x in ranges], [x["last"] for x in ranges])
                 spans.append(s)
                 kept.append(k)
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(batch.column(c) for c in kept_columns),
+                    *batch.column("row").flatten(),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                     pa.array(kept, pa.binary()),
                 ],
-                names=[*kept_columns, "spans", "kept"],
+                names=names,
             )
 
-    schema = docs.select(*kept_columns, F.expr("cast(null as array<struct<start: bigint, end: bigint>>)").alias("spans"), F.expr("cast(null as binary)").alias("kept")).schema
-    return joined.select(*kept_columns, "_text", "_starts").mapInArrow(remove, schema)
+    return (
+        named.join(ranges, ["doc", "sum"], "left")
+        .select("row", "text", "starts")
+        .mapInArrow(remove, schema)
+    )
