@@ -82,8 +82,8 @@ def contexts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for row, data, ends in text_slices(batch.column("text"), PIECE):
                 for c in _anchors(data, ends):
-                    rows = batch.slice(row).take(pa.array(c["text"]))
-                    columns = [rows.column("doc"), rows.column("sum"), pa.array(c["at"] - ends[c["text"]])]
+                    of = pa.array(c["text"] + row)
+                    columns = [batch.column("doc").take(of), batch.column("sum").take(of), pa.array(c["at"] - ends[c["text"]])]
                     columns += [pa.array(c[k].view(np.int64)) for k in ("anchor", "context")]
                     columns += [pa.array(c[k].astype(np.int32)) for k in ("low", "high")]
                     yield pa.RecordBatch.from_arrays(columns, names=["doc", "sum", "at", "anchor", "context", "low", "high"])
