@@ -185,7 +185,9 @@ def ngram_join(
     )
     members = written(keyed.join(shared, ["band", "value"]), "ngram-members")
     groups = max(1, members.count() // 2000)
-    sets = gram_sets(texts.join(members.select("id").distinct(), "id", "left_semi"), n).dropDuplicates(["id"])
+    # These ids grow with the corpus, so they are never broadcast, however few they are.
+    compared = members.select("id").distinct().hint("shuffle_hash")
+    sets = gram_sets(texts.join(compared, "id", "left_semi"), n).dropDuplicates(["id"])
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     dealt = (
         members.withColumn("block", F.pmod(F.hash("id"), blocks))
