@@ -88,7 +88,7 @@ def decode_named_entities(col: Column | str) -> Column:
     def fix(part: Column, i: Column) -> Column:
         name = F.regexp_extract(part, r"^([A-Za-z][A-Za-z0-9]*);", 1)
         code = F.try_element_at(table, name)
-        rest = F.substring(part, F.length(name) + 2, 1 << 30)
+        rest = F.substring(part, F.length(name) + 2, F.length(part))
         replaced = F.concat(F.lit("&#"), code, F.lit(";"), rest)
         return (
             F.when(i == 0, part)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyperweave.functions.text import clean_members, parse_year
+from hyperweave.session import written
 
 DEFAULT_YEARS = (2022, 2025)
 DEFAULT_MIN_MEMBERS = 2
@@ -148,12 +149,23 @@ def rejection_counts(
 def cap_records(records: DataFrame, n: int | None = DEFAULT_CAP) -> DataFrame:
     """The ``n`` records with the smallest keys (binary order); ``None`` keeps all.
 
-    Spark plans this as a per-task bounded top-n and one merge, so the cost is
-    a scan plus ``n`` rows per task, never a global sort.
+    Keys alone are dealt into sorted ranges and counted per range. The n-th
+    smallest lies in one of them; records up to it are then filtered, so no
+    task gathers more than a range of keys. Keys must be unique.
     """
     if n is None:
         return records
-    return records.orderBy("key").limit(n)
+    records = written(records, "records")
+    ranges = written(
+        records.select("key").repartitionByRange("key").select("key", F.spark_partition_id().alias("part")), "key-ranges"
+    )
+    before = 0
+    for part, size in sorted((r.part, r["count"]) for r in ranges.groupBy("part").count().collect()):
+        if before + size >= n > 0:
+            last = ranges.where(F.col("part") == part).orderBy("key").offset(n - before - 1).limit(1).first().key
+            return records.where(F.col("key") <= last)
+        before += size
+    return records if n > 0 else records.limit(0)
 
 
 def record_counts(rows: DataFrame, by: str = "source") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hyperweave.functions.ids import HYPEREDGE_PREFIX, VERTEX_PREFIX, content_id, incidence_id
 from hyperweave.operators.cleaning import cap_records, clean_publications
+from hyperweave.session import written
 
 VERTEX_SIDE = 0
 HYPEREDGE_SIDE = 1
@@ -32,9 +33,9 @@ class Hypergraph:
     hyperedge_rows: DataFrame
     incidence: DataFrame
 
-    def persist(self) -> "Hypergraph":
-        """Keep the distinct links in executor memory/disk for several queries."""
-        return Hypergraph(self.vertex_rows, self.hyperedge_rows, self.incidence.persist())
+    def stored(self) -> Hypergraph:
+        """The same graph with its distinct links computed once, for several uses."""
+        return Hypergraph(self.vertex_rows, self.hyperedge_rows, written(self.incidence, "incidence"))
 
     def vertices(self) -> DataFrame:
         """``(id, name, listed, degree)`` for every vertex, unlinked ones with degree 0."""
@@ -139,8 +140,8 @@ def build_hypergraph(
 ) -> tuple[DataFrame, Hypergraph]:
     """Raw publication rows to ``(records, hypergraph)`` in one call.
 
-    Cleans, optionally keeps the ``max_records`` smallest keys, and persists
-    the records so the vertex, hyperedge and incidence tables share one scan.
+    Cleans, optionally keeps the ``max_records`` smallest keys, and writes the
+    records once so the vertex, hyperedge and incidence tables share one scan.
     """
-    records = cap_records(clean_publications(rows, years, min_members), max_records).persist()
+    records = written(cap_records(clean_publications(rows, years, min_members), max_records), "records")
     return records, from_records(records)

@@ -17,7 +17,7 @@ from hyperweave.operators import subgraph as sub
 from hyperweave.operators.model import HYPEREDGE_SIDE, VERTEX_SIDE, Hypergraph
 from hyperweave.operators.scalars import bounded_frame, side_by_side
 from hyperweave.session import output_dir
-from hyperweave.sources.property_graph import load_hypergraph, property_tables
+from hyperweave.sources.property_graph import load_graph, load_hypergraph, property_tables, save_graph
 from hyperweave.sources.tables import read_table
 
 TOP_K = 30
@@ -58,22 +58,6 @@ def graph_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     return side_by_side(a, p, e, v, hy).select(*[F.col(c).cast("long") for c in cols])
 
 
-def save_graph(h: Hypergraph, path: str) -> None:
-    """Write H as ``nodes`` and ``incidence`` Parquet tables under ``path``, replacing them."""
-    h.nodes().write.mode("overwrite").parquet(f"{path}/nodes")
-    h.incidence.write.mode("overwrite").parquet(f"{path}/incidence")
-
-
-def load_graph(spark: SparkSession, path: str) -> Hypergraph:
-    """Read a graph written by :func:`save_graph`."""
-    nodes = spark.read.parquet(f"{path}/nodes")
-    return Hypergraph(
-        vertex_rows=nodes.where((F.col("side") == VERTEX_SIDE) & F.col("listed")).select("id", "name"),
-        hyperedge_rows=nodes.where((F.col("side") == HYPEREDGE_SIDE) & F.col("listed")).select("id", "title"),
-        incidence=spark.read.parquet(f"{path}/incidence"),
-    )
-
-
 def snapshot_graph(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Save H as tables, reload it, and return the reloaded links ``vertex_id, hyperedge_id``."""
     path = path or output_dir(spark, "graph_snapshot")

@@ -8,7 +8,6 @@ with partial aggregation, so no hyperedge is ever collected into one value.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from hyperweave.operators import projection as pr
 from hyperweave.operators.model import Hypergraph
 from hyperweave.operators.scalars import bounded_frame, side_by_side
 from hyperweave.plans.graph import H_CTES
+from hyperweave.session import written
 from hyperweave.sources.property_graph import load_hypergraph
 
 TOP_PROJECTION_K = 500
@@ -26,31 +26,29 @@ QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
 class Projection:
-    """Pieces of P for one hypergraph, each built once and cached for reuse.
+    """Pieces of P for one hypergraph.
 
     The per-pair counts, the projection degrees and the degree-oriented edges
-    feed several branches of one query (degrees, triangles, overlaps). Their
-    branches prune different columns, so Spark could not share their shuffles
-    by itself; caching them (memory, spilling to disk) computes each once. A
-    lost cached block is recomputed from lineage.
+    feed several branches of some queries (degrees, triangles, overlaps), which
+    prune different columns, so Spark could not share their shuffles by itself.
+    With ``reuse`` each piece is therefore written once to a table of this run.
     """
 
-    def __init__(self, h: Hypergraph, hot_size: int = pr.DEFAULT_HOT_SIZE):
+    def __init__(self, h: Hypergraph, hot_size: int = pr.DEFAULT_HOT_SIZE, reuse: bool = True):
         self.h = h
         self.hot_size = hot_size
-        self.vertices = h.vertices().persist(StorageLevel.MEMORY_AND_DISK)
-        self.shared = pr.shared_counts(h.incidence, hot_size).persist(StorageLevel.MEMORY_AND_DISK)
+        self.keep = written if reuse else (lambda piece, name: piece)
+        self.vertices = self.keep(h.vertices(), "vertices")
+        self.shared = self.keep(pr.shared_counts(h.incidence, hot_size), "pairs")
         self.pairs = self.shared.select("src", "dst")
-        self.degrees = pr.projection_degrees(self.pairs, self.vertices).persist(StorageLevel.MEMORY_AND_DISK)
-        self._oriented = None
+        self.degrees = self.keep(pr.projection_degrees(self.pairs, self.vertices), "projection-degrees")
 
     def overlap(self) -> DataFrame:
         return pr.with_jaccard(self.shared, self.vertices)
 
     def triangles(self) -> DataFrame:
-        if self._oriented is None:
-            self._oriented = cl.oriented_edges(self.pairs, self.degrees).persist(StorageLevel.MEMORY_AND_DISK)
-        return cl.triangles_of_oriented(self._oriented, self.hot_size)
+        oriented = self.keep(cl.oriented_edges(self.pairs, self.degrees), "oriented-pairs")
+        return cl.triangles_of_oriented(oriented, self.hot_size)
 
     def local_clustering(self) -> DataFrame:
         return cl.local_clustering(self.vertices, self.degrees, self.triangles())
@@ -59,8 +57,8 @@ class Projection:
         return cl.bipartite_clustering(self.vertices, self.overlap())
 
 
-def _p(spark: SparkSession, root: str) -> Projection:
-    return Projection(load_hypergraph(spark, root))
+def _p(spark: SparkSession, root: str, reuse: bool = False) -> Projection:
+    return Projection(load_hypergraph(spark, root), reuse=reuse)
 
 
 def project_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +136,7 @@ def top_projection_subgraph(spark: SparkSession, root: str, k: int = TOP_PROJECT
     The top set is bounded by ``k``: it is computed once, checked against that
     bound and broadcast against the pairs.
     """
-    p = _p(spark, root)
+    p = _p(spark, root, reuse=True)
     top = F.broadcast(bounded_frame(top_projection_vertices_of(p, k).select("id"), k))
     inside = p.pairs.join(top.select(F.col("id").alias("src")), "src", "left_semi").join(
         top.select(F.col("id").alias("dst")), "dst", "left_semi"
@@ -180,21 +178,25 @@ def dual_projection_size(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_pair_count(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """One row: HyperLogLog estimate of the pair count and its exact upper bound.
+def approx_pair_count(spark: SparkSession, root: str, lg_config: int = 12) -> DataFrame:
+    """One row: estimate of the pair count and its exact upper bound.
 
-    Pairs are enumerated inside the join tasks and folded into per-task
-    sketches there; only sketches are shuffled, never the pairs themselves.
-    The estimate is clipped to the bound sum of size * (size - 1) / 2.
+    No pair is built: each hyperedge's members become a sketch, a vertex's
+    sketches are merged, and half the sum of what they estimate, less the
+    vertex itself, counts every pair once. The estimate is clipped to the bound
+    sum of size * (size - 1) / 2.
     """
-    h = load_hypergraph(spark, root)
-    est = pr.member_pairs(h.incidence).agg(
-        F.approx_count_distinct(F.xxhash64("src", "dst"), rsd).alias("_est")
+    links = load_hypergraph(spark, root).incidence
+    groups = links.groupBy("hyperedge_id").agg(F.hll_sketch_agg("vertex_id", lg_config).alias("_members"), F.count("*").alias("k"))
+    met = (
+        links.join(groups, "hyperedge_id")
+        .groupBy("vertex_id")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("_members")).alias("_met"))
+        .agg(F.coalesce(F.sum(F.greatest(F.col("_met") - 1, F.lit(0))), F.lit(0)).alias("_ends"))
     )
-    sizes = h.incidence.groupBy("hyperedge_id").agg(F.count("*").alias("k"))
-    bound = sizes.agg(F.coalesce(F.sum(F.col("k") * (F.col("k") - 1) / 2), F.lit(0)).cast("long").alias("upper_bound"))
-    return side_by_side(est, bound).select(
-        F.least(F.col("_est"), F.col("upper_bound")).cast("long").alias("pairs_estimate"), "upper_bound"
+    bound = groups.agg(F.coalesce(F.sum(F.col("k") * (F.col("k") - 1) / 2), F.lit(0)).cast("long").alias("upper_bound"))
+    return side_by_side(met, bound).select(
+        F.least(F.round(F.col("_ends") / 2), F.col("upper_bound")).cast("long").alias("pairs_estimate"), "upper_bound"
     )
 
 
@@ -215,7 +217,7 @@ def approx_degree_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
 
 def local_clustering(spark: SparkSession, root: str) -> DataFrame:
     """``(id, degree, triangles, coefficient)`` for every vertex of H."""
-    return _p(spark, root).local_clustering()
+    return _p(spark, root, reuse=True).local_clustering()
 
 
 def average_clustering_of(p: Projection) -> DataFrame:
@@ -224,12 +226,12 @@ def average_clustering_of(p: Projection) -> DataFrame:
 
 def average_clustering(spark: SparkSession, root: str) -> DataFrame:
     """One row: mean local clustering over all vertices, zeros included."""
-    return average_clustering_of(_p(spark, root))
+    return average_clustering_of(_p(spark, root, reuse=True))
 
 
 def projection_triangles(spark: SparkSession, root: str) -> DataFrame:
     """One row: the number of triangles of P."""
-    return _p(spark, root).triangles().agg(F.count("*").alias("triangles"))
+    return _p(spark, root, reuse=True).triangles().agg(F.count("*").alias("triangles"))
 
 
 def bipartite_clustering(spark: SparkSession, root: str) -> DataFrame:

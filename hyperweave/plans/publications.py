@@ -13,7 +13,7 @@ from hyperweave.operators import cleaning as cln
 from hyperweave.operators import model
 from hyperweave.operators.projection import member_pairs
 from hyperweave.operators.scalars import side_by_side
-from hyperweave.session import output_dir
+from hyperweave.session import output_dir, written
 from hyperweave.sources.records_xml import read_records_xml, write_records_xml as write_xml
 from hyperweave.sources.tables import publications
 
@@ -86,19 +86,16 @@ def build_incidence(spark: SparkSession, root: str) -> DataFrame:
 def build_graph_tables(rows: DataFrame, path: str) -> DataFrame:
     """Clean ``rows``, write vertices, hyperedges, incidence and rejection counts under ``path``.
 
-    The records are persisted once and feed all three tables; each table is
+    The records are computed once and feed all three tables; each table is
     written with overwrite, so a rerun replaces it. Returns the row counts of
     the written tables, read back from storage.
     """
     spark = rows.sparkSession
-    records = cln.clean_publications(rows).persist()
-    try:
-        model.build_vertices(records).write.mode("overwrite").parquet(f"{path}/vertices")
-        model.build_hyperedges(records).write.mode("overwrite").parquet(f"{path}/hyperedges")
-        model.build_incidence(records).write.mode("overwrite").parquet(f"{path}/incidence")
-        cln.rejection_counts(rows).write.mode("overwrite").parquet(f"{path}/rejected")
-    finally:
-        records.unpersist()
+    records = written(cln.clean_publications(rows), "records")
+    model.build_vertices(records).write.mode("overwrite").parquet(f"{path}/vertices")
+    model.build_hyperedges(records).write.mode("overwrite").parquet(f"{path}/hyperedges")
+    model.build_incidence(records).write.mode("overwrite").parquet(f"{path}/incidence")
+    cln.rejection_counts(rows).write.mode("overwrite").parquet(f"{path}/rejected")
     counts = [
         spark.read.parquet(f"{path}/{t}").agg(F.count("*").alias(t)) for t in ("vertices", "hyperedges", "incidence")
     ]

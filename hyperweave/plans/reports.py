@@ -14,7 +14,7 @@ from hyperweave.sources.property_graph import load_hypergraph
 
 def graph_profile(spark: SparkSession, root: str) -> DataFrame:
     """One row: sizes, mean size and degree, components, largest share, pairs, clustering."""
-    h = load_hypergraph(spark, root).persist()
+    h = load_hypergraph(spark, root).stored()
     p = proj.Projection(h)
     return side_by_side(
         h.vertices().agg(F.count("*").alias("vertices"), F.avg("degree").alias("mean_degree")),
@@ -32,7 +32,7 @@ def graph_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_representations(spark: SparkSession, root: str) -> DataFrame:
     """Two rows, hypergraph and projection: edges, degrees, clustering, components, inflation, density."""
-    h = load_hypergraph(spark, root).persist()
+    h = load_hypergraph(spark, root).stored()
     p = proj.Projection(h)
     labels = comp.labels_of(h)
     vdeg = deg.degree_summary(p.vertices)
@@ -72,7 +72,7 @@ def compare_representations(spark: SparkSession, root: str) -> DataFrame:
 
 def vertex_report(spark: SparkSession, root: str) -> DataFrame:
     """Per vertex: degree, co-members, triangles, both clustering coefficients, component."""
-    h = load_hypergraph(spark, root).persist()
+    h = load_hypergraph(spark, root).stored()
     p = proj.Projection(h)
     local = p.local_clustering().select(
         "id", F.col("degree").alias("projection_degree"), "triangles", F.col("coefficient").alias("local_clustering")

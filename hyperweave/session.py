@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,8 +34,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder for a job's published tables; reruns overwrite it."""
-    return f"{shared_dir(spark)}/hyperweave/{name}"
+    """A new folder for the tables that one run of a job publishes.
+
+    No run writes over another's, so results read from there stay readable.
+    Jobs take ``path`` for output that should have a lasting place.
+    """
+    return f"{shared_dir(spark)}/hyperweave/{name}/{uuid.uuid4().hex}"
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -43,6 +47,24 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/hyperweave/_scratch/{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once into a scratch table and read back.
+
+    For pieces that several branches of a job use. Unlike a cached frame the
+    table belongs to this run alone: later jobs over the same source see the
+    source as it is then, and executors keep nothing in memory.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a table that this run wrote under ``scratch_dir`` and no longer reads."""
     if "/hyperweave/_scratch/" not in path:

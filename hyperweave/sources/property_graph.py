@@ -1,15 +1,18 @@
 """The exported property graph: author nodes, paper nodes and authored edges.
 
-The same three tables arrive either as Parquet tables of a data folder or as
-bulk-load CSV folders (see :mod:`hyperweave.sources.graph_csv`); both become a
-:class:`~hyperweave.operators.model.Hypergraph`.
+Exports arrive as Parquet tables of a data folder or as bulk-load CSV folders
+(see :mod:`hyperweave.sources.graph_csv`). They and the graphs that this library
+builds become a :class:`~hyperweave.operators.model.Hypergraph`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hyperweave.operators.model import Hypergraph, from_property_tables
+from hyperweave.operators.model import HYPEREDGE_SIDE, VERTEX_SIDE, Hypergraph, from_property_tables
+from hyperweave.session import exists
+from hyperweave.sources.graph_csv import read_graph_csv
 from hyperweave.sources.tables import read_table
 
 
@@ -22,6 +25,38 @@ def property_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     )
 
 
+def save_graph(h: Hypergraph, path: str) -> None:
+    """Write H as ``nodes`` and ``incidence`` Parquet tables under ``path``, replacing them."""
+    h.nodes().write.mode("overwrite").parquet(f"{path}/nodes")
+    h.incidence.write.mode("overwrite").parquet(f"{path}/incidence")
+
+
+def load_graph(spark: SparkSession, path: str) -> Hypergraph:
+    """Read a graph written by :func:`save_graph`."""
+    nodes = spark.read.parquet(f"{path}/nodes")
+    return Hypergraph(
+        vertex_rows=nodes.where((F.col("side") == VERTEX_SIDE) & F.col("listed")).select("id", "name"),
+        hyperedge_rows=nodes.where((F.col("side") == HYPEREDGE_SIDE) & F.col("listed")).select("id", "title"),
+        incidence=spark.read.parquet(f"{path}/incidence"),
+    )
+
+
 def load_hypergraph(spark: SparkSession, root: str) -> Hypergraph:
-    """The graph H of the property-graph tables in ``root``."""
-    return from_property_tables(*property_tables(spark, root))
+    """The graph H stored in ``root``, in any form that this library reads or writes.
+
+    These are the exported Parquet tables, bulk-load CSV folders, the
+    ``vertices``, ``hyperedges`` and ``incidence`` tables of a graph build, and
+    a snapshot of H.
+    """
+    root = root.rstrip("/")
+    if exists(spark, f"{root}/authored_edges.parquet"):
+        return from_property_tables(*property_tables(spark, root))
+    if exists(spark, f"{root}/edges"):
+        return from_property_tables(*read_graph_csv(spark, root))
+    if exists(spark, f"{root}/vertices"):
+        return Hypergraph(
+            vertex_rows=spark.read.parquet(f"{root}/vertices").select("id", "name"),
+            hyperedge_rows=spark.read.parquet(f"{root}/hyperedges").select("id", "title"),
+            incidence=spark.read.parquet(f"{root}/incidence").select("vertex_id", "hyperedge_id"),
+        )
+    return load_graph(spark, root)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyperweave.functions.text import clean_members, decode_named_entities
+from hyperweave.session import written
 
 SEARCH_SCHEMA = (
     "hits struct<hit: array<struct<info: struct<authors: struct<author: array<string>>, "
@@ -33,11 +34,14 @@ class SearchHits:
     quarantine: DataFrame  # response_id, batch_no, reason
 
 
-def parse_responses(responses: DataFrame, min_members: int = 2) -> SearchHits:
+def parse_responses(responses: DataFrame, min_members: int = 2, stored: bool = False) -> SearchHits:
+    """Hits, skipped hits and failed responses; ``stored`` parses once into a table they share."""
     parsed = responses.select(
         "response_id", "batch_no", "first_hit", "fetched_at", "http_status",
         F.from_xml(decode_named_entities("body"), SEARCH_SCHEMA, _XML_OPTIONS).alias("x"),
     )
+    if stored:
+        parsed = written(parsed, "search-responses")
     well_formed = F.col("x").isNotNull() & F.col("x._corrupt_record").isNull()
     ok = (F.col("http_status") == 200) & well_formed
     resp = parsed.withColumn("ok", ok).withColumn(

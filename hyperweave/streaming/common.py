@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from hyperweave.session import output_dir
+from hyperweave.session import shared_dir
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -44,7 +44,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 def state_dir(spark: SparkSession, job: str, root: str) -> str:
     """Output and checkpoint folder of ``job`` for one source folder."""
-    return output_dir(spark, f"{job}/{hashlib.md5(root.encode('utf-8')).hexdigest()}")
+    return f"{shared_dir(spark)}/hyperweave/{job}/{hashlib.md5(root.encode('utf-8')).hexdigest()}"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
