@@ -39,14 +39,20 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.by_word = all(
-            self._ids([text])[0] == [i for ids in self._ids(text.split()) for i in ids]
-            for text in ("it's so.  Well\n\tdone, 42 times", " a\n b ", "one (two) 3.14 ...\r\nfive!")
-        )
+        upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        self.ignores_case = self._ids([upper]) == self._ids([upper.lower()])
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        samples = ["it's so.  Well\n\tdone, 42 times", " a\n b ", "One (two) 3.14 ...\r\nfive! Six's; dogs' é?! $$$ ß$$$ ", " ".join([*special, "x."])]
+        self.by_word = all(self._ids([x])[0] == [i for ids in self._ids(self._words(pa.array([x])).flatten().to_pylist()) for i in ids] for x in samples)
         self._forget()
 
+    def _words(self, texts: pa.Array) -> pa.Array:
+        """The words of each text. Marks behind a word come as words of their own, so that far fewer words differ."""
+        apart = pc.replace_substring_regex(texts, r"""(\pL)([!"#$%&'()*+,\-./:;=?]+)([ \n])""", r"\1 \2\3")
+        return pc.ascii_split_whitespace(pc.ascii_lower(apart) if self.ignores_case else apart)
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
@@ -66,9 +72,7 @@ class TextEncoder:
             each = self._ids(texts.to_pylist())
             counts = np.fromiter(map(len, each), np.int64, len(each))
             return np.fromiter((i for x in each for i in x), np.uint32, int(counts.sum())), counts
-        # A stop or comma behind a letter is a token of its own anyway; apart, far fewer words differ.
-        apart = pc.replace_substring_regex(texts, r"([A-Za-z])([.,]+)([ \n])", r"\1 \2\3")
-        lists = pc.ascii_split_whitespace(apart)
+        lists = self._words(texts)
         words = lists.flatten().dictionary_encode()
         names = words.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
