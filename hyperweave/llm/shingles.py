@@ -59,7 +59,7 @@ def word_grams(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.nd
     N-grams come in text order with repeats. A text of fewer than n words has
     one n-gram of all its words, a text without words none.
     """
-    for first, data, ends in text_slices(pc.utf8_lower(texts), 1_000_000):
+    for first, data, ends in text_slices(pc.utf8_lower(texts)):
         words, counts = _word_hashes(data, ends)
         padded = np.concatenate([words, np.zeros(n, np.uint64)])
         before = np.cumsum(counts) - counts

@@ -29,7 +29,7 @@ def word_count(text: Column) -> Column:
     return F.when(F.coalesce(inner, F.lit("")) == "", 0).otherwise(counted).cast("long")
 
 
-def text_slices(column: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, max_bytes: int = 1_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string or binary column into runs of rows of about ``max_bytes``.
 
     Yields (first row, bytes, offsets); a null counts as empty. A single longer

@@ -27,6 +27,8 @@ BLOCKS = (
     "part int, block int, n_ids long, doc_ids array<long>, lengths array<long>, "
     "words binary, run_starts binary, wide binary"
 )
+#: Text bytes per block, but for a single longer text.
+BLOCK_BYTES = 4_000_000
 #: Distinct words that a worker keeps the ids of before it starts anew.
 KNOWN_WORDS = 400_000
 
@@ -118,7 +120,7 @@ def write_token_files(
         encoder, part, block = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
             names = batch.column("doc_id").to_pylist()
-            for first, _, ends in text_slices(batch.column("text")):
+            for first, _, ends in text_slices(batch.column("text"), BLOCK_BYTES):
                 n = len(ends) - 1
                 ids, counts = encoder.encode(batch.column("text").slice(first, n))
                 places = np.cumsum(counts + 1) - 1
