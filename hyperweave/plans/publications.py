@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hyperweave.functions.text import casefold, clean_members
 from hyperweave.operators import cleaning as cln
 from hyperweave.operators import model
-from hyperweave.operators.projection import member_pairs
+from hyperweave.operators.projection import member_pairs, pair_overlap
 from hyperweave.operators.scalars import side_by_side
 from hyperweave.session import output_dir, written
 from hyperweave.sources.records_xml import read_records_xml, write_records_xml as write_xml
@@ -156,6 +156,24 @@ def venue_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def venue_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of venues with common authors: ``venue_a, venue_b, shared_authors, jaccard``.
+
+    The venue-level projection of the hypergraph: authors group the venues they
+    published in, and an author of very many venues is spread over several tasks.
+    """
+    links = (
+        clean_publications(spark, root)
+        .where(F.col("venue") != "")
+        .select(F.col("venue").alias("vertex_id"), F.explode("members").alias("hyperedge_id"))
+        .distinct()
+    )
+    authors = links.groupBy(F.col("vertex_id").alias("id")).agg(F.count("*").alias("degree"))
+    return pair_overlap(links, authors).select(
+        F.col("src").alias("venue_a"), F.col("dst").alias("venue_b"), F.col("shared").alias("shared_authors"), "jaccard"
+    )
+
+
 def _author_names(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.select(*keep, F.explode(clean_members("authors")).alias("name"))
 
@@ -311,3 +329,12 @@ SELECT venue, count(*) AS records,
        avg(len(list_distinct(members))) AS mean_size
 FROM records r GROUP BY venue
 """
+
+VENUE_OVERLAP_SQL = f"""
+WITH {RECORDS_CTE},
+va AS (SELECT DISTINCT venue, unnest(members) AS name FROM records WHERE venue <> ''),
+n AS (SELECT venue, count(*) AS k FROM va GROUP BY venue),
+s AS (SELECT a.venue AS x, b.venue AS y, count(*) AS k FROM va a JOIN va b ON a.name = b.name AND a.venue < b.venue GROUP BY 1, 2)
+SELECT x AS venue_a, y AS venue_b, s.k AS shared_authors, s.k / (a.k + b.k - s.k) AS jaccard
+FROM s JOIN n a ON a.venue = x JOIN n b ON b.venue = y
+"""
