@@ -12,9 +12,8 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
-from hyperweave.session import shared_dir
+from hyperweave.session import exists, shared_dir
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -54,10 +53,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All partitions written by :func:`write_batch`; empty with ``schema`` if none yet."""
-    try:
+    if exists(spark, path):
         return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema + ", batch_id int")
+    return spark.createDataFrame([], schema + ", batch_id int")
 
 
 def run_until_caught_up(*queries) -> None:
