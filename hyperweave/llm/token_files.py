@@ -8,10 +8,12 @@ documents: ``part`` and ``block`` number it in document order, ``doc_ids`` and
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ BLOCKS = (
 BLOCK_BYTES = 4_000_000
 #: Distinct words that a worker keeps the ids of before it starts anew.
 KNOWN_WORDS = 400_000
+#: New words that the tokenizer gets in one string.
+LINE = 256
 
 
 class TextEncoder:
@@ -43,6 +47,11 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         self.ignores_case = self._ids([upper]) == self._ids([upper.lower()])
+        model = json.loads(tokenizer_json)["model"]
+        suffix, size = model.get("end_of_word_suffix"), self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.closing = np.zeros(size, bool)  # ids that end a word
+        if suffix:
+            self.closing[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         samples = ["it's so.  Well\n\tdone, 42 times", " a\n b ", "One (two) 3.14 ...\r\nfive! Six's; dogs' é?! $$$ ß$$$ ", " ".join([*special, "x."])]
         self.by_word = all(self._ids([x])[0] == [i for ids in self._ids(self._words(pa.array([x])).flatten().to_pylist()) for i in ids] for x in samples)
@@ -60,13 +69,29 @@ class TextEncoder:
         self.known: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of several words one after the other, and how many each has.
+
+        Words of letters alone are encoded many at a time; the ids that end a
+        word tell them apart. If those aren't as many as the words, each goes alone.
+        """
+        if self.closing.any() and "".join(words).isalpha():
+            lines = ["\n".join(words[i : i + LINE]) for i in range(0, len(words), LINE)]
+            ids = np.fromiter(chain.from_iterable(self._ids(lines)), np.uint32)
+            closed = np.flatnonzero(self.closing[ids])
+            if len(closed) == len(words) and closed[-1] == len(ids) - 1:
+                return ids, np.diff(closed, prepend=-1)
+        each = self._ids(words)
+        return np.fromiter(chain.from_iterable(each), np.uint32), np.fromiter(map(len, each), np.int64, len(each))
+
     def _learn(self, words: list[str]) -> None:
         """Append the ids of new words to the store."""
-        new = self._ids(words)
-        counts = np.fromiter(map(len, new), np.int64, len(new))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in new for i in x), np.uint32, int(counts.sum()))])
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+        for alike in ([w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]):
+            if alike:
+                ids, counts = self._ids_of(alike)
+                self.known.update(zip(alike, range(len(self.known), len(self.known) + len(alike)), strict=True))
+                self.ids = np.concatenate([self.ids, ids])
+                self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after the other, and how many each text has."""
@@ -76,12 +101,17 @@ class TextEncoder:
             return np.fromiter((i for x in each for i in x), np.uint32, int(counts.sum())), counts
         lists = self._words(texts)
         words = lists.flatten().dictionary_encode()
-        names = words.dictionary.to_pylist()
+        # Words hold no line feed, so one string carries them all.
+        one = pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary.cast(pa.string()))
+        names = pc.binary_join(one, "\n")[0].as_py().split("\n") if len(words.dictionary) else []
         if len(self.known) > KNOWN_WORDS:
             self._forget()
-        if new := [w for w in names if w not in self.known]:
-            self._learn(new)
-        codes = np.fromiter((self.known[w] for w in names), np.int64, len(names))[words.indices.to_numpy()]
+        codes = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
+        if len(new := np.flatnonzero(codes < 0)):
+            unknown = [names[i] for i in new.tolist()]
+            self._learn(unknown)
+            codes[new] = np.fromiter(map(self.known.get, unknown), np.int64, len(unknown))
+        codes = codes[words.indices.to_numpy()]
         starts, counts = self.starts[codes], np.diff(self.starts)[codes]
         upto = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[np.repeat(starts - upto[:-1], counts) + np.arange(upto[-1])]
