@@ -11,6 +11,7 @@ per chart with the image as SVG text, which a report can embed directly or
 
 from __future__ import annotations
 
+import math
 import re
 from xml.sax.saxutils import escape
 
@@ -18,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hyperweave.operators.degrees import degree_distribution
 from hyperweave.operators.model import HYPEREDGE_SIDE, VERTEX_SIDE
 
 MARK_SCHEMA = (
@@ -25,6 +27,7 @@ MARK_SCHEMA = (
     "id string, side int, degree long, position double, label string, src string, dst string"
 )
 CHART_SCHEMA = "chart string, format string, width int, height int, image string"
+PROJECTION_CHART_SCHEMA = "chart string, marks long, links long, mean double, image string"
 
 WIDTH, HEIGHT, MARGIN = 720, 440, 56
 HUB_HEIGHT_PER_NODE = 14
@@ -77,20 +80,26 @@ def _number(x: float) -> str:
     return f"{x:.6g}"
 
 
-def _draw_group(marks: pd.DataFrame) -> pd.DataFrame:
-    chart = marks["chart"].iloc[0]
-    title = marks["title"].iloc[0]
-    if (marks["kind"] == "bar").any():
-        width, height, body = _bars(marks[marks["kind"] == "bar"])
-    else:
-        width, height, body = _hub(marks[marks["kind"] == "node"], marks[marks["kind"] == "link"])
-    image = (
+def _svg(title: str, width: int, height: int, body: str) -> str:
+    return (
         f'<svg xmlns="http://www.w3.org/2000/svg" width="{width}" height="{height}" '
         f'viewBox="0 0 {width} {height}" font-family="sans-serif" font-size="11">'
         f'<rect width="{width}" height="{height}" fill="white"/>'
         f'<text x="{width / 2}" y="20" text-anchor="middle" font-size="14">{_text(title)}</text>'
         f"{body}</svg>"
     )
+
+
+def _draw_group(marks: pd.DataFrame) -> pd.DataFrame:
+    chart = marks["chart"].iloc[0]
+    title = marks["title"].iloc[0]
+    if (marks["kind"] == "bar").any():
+        width, height, body = _bars(marks[marks["kind"] == "bar"])
+    else:
+        # Sorted, as Spark delivers marks in any order and equal data should give equal images.
+        nodes = marks[marks["kind"] == "node"].sort_values(["side", "position", "id"])
+        width, height, body = _hub(nodes, marks[marks["kind"] == "link"].sort_values(["src", "dst"]))
+    image = _svg(title, width, height, body)
     return pd.DataFrame([{"chart": chart, "format": "svg", "width": width, "height": height, "image": image}])
 
 
@@ -154,3 +163,71 @@ def _hub(nodes: pd.DataFrame, links: pd.DataFrame) -> tuple[int, int, str]:
             f'y2="{_number(b[1])}" stroke="#999" stroke-opacity="0.6"/>'
         )
     return WIDTH, int(height), "".join(lines) + "".join(circles)
+
+
+def degree_marks(degrees: DataFrame, chart: str, title: str) -> DataFrame:
+    """One bar per occurring degree, and one mark with the mean that is there even without rows."""
+    bars = degree_distribution(degrees).withColumn("lower", F.col("degree"))
+    mean = degrees.agg(F.avg("degree").alias("lower"))
+    return _mark_columns(bars, chart, title, "bar").unionByName(_mark_columns(mean, chart, title, "mean"))
+
+
+def network_marks(pairs: DataFrame, chart: str, title: str) -> DataFrame:
+    """Links from ``(src, dst)``, where a null ``dst`` stands for a vertex without any, and a frame."""
+    frame = pairs.sparkSession.range(1).select(F.lit(None).alias("lower"))
+    return _mark_columns(pairs, chart, title, "link").unionByName(_mark_columns(frame, chart, title, "frame"))
+
+
+def draw_projection_charts(marks: DataFrame) -> DataFrame:
+    """``(chart, marks, links, mean, image)``: one SVG image per chart, with what it shows."""
+    return marks.groupBy("chart").applyInPandas(_draw_projection_chart, PROJECTION_CHART_SCHEMA)
+
+
+def _draw_projection_chart(marks: pd.DataFrame) -> pd.DataFrame:
+    row = {"chart": marks["chart"].iloc[0], "links": None, "mean": None}
+    if (marks["kind"] == "frame").any():
+        row["marks"], row["links"], body = _ring(marks[marks["kind"] == "link"])
+    else:
+        bars, mean = marks[marks["kind"] == "bar"], marks.loc[marks["kind"] == "mean", "lower"].iloc[0]
+        row["marks"], row["mean"] = len(bars), None if pd.isna(mean) else float(mean)
+        body = _log_bars(bars.sort_values("lower"), row["mean"])
+    row["image"] = _svg(marks["title"].iloc[0], WIDTH, HEIGHT if row["links"] is None else WIDTH, body)
+    return pd.DataFrame([row], columns=["chart", "marks", "links", "mean", "image"])
+
+
+def _log_bars(bars: pd.DataFrame, mean: float | None) -> str:
+    """A bar per degree at its place on the axis, its height the logarithm of its frequency."""
+    if not len(bars):
+        return ""
+    most, top = max(float(bars["lower"].max()), 1.0), math.log10(float(bars["freq"].max()) * 2)
+    across, up = (WIDTH - 2 * MARGIN) / (most + 1), (HEIGHT - 2 * MARGIN) / top
+    base, parts = HEIGHT - MARGIN, []
+    for degree, freq in zip(bars["lower"], bars["freq"], strict=True):
+        height = math.log10(float(freq) * 2) * up  # twice the frequency, so that a single vertex shows
+        parts.append(
+            f'<rect class="bar" x="{_number(MARGIN + degree * across)}" y="{_number(base - height)}" '
+            f'width="{_number(max(across * 0.9, 0.5))}" height="{_number(height)}" fill="#4a78b0" '
+            f'data-degree="{int(degree)}" data-freq="{int(freq)}"/>'
+        )
+    x = _number(MARGIN + (mean + 0.5) * across)
+    parts.append(f'<line class="mean" x1="{x}" y1="{MARGIN}" x2="{x}" y2="{base}" stroke="#d9822b"/>')
+    parts.append(f'<text x="{x}" y="{MARGIN - 6}" text-anchor="middle">mean {_number(mean)}</text>')
+    parts.append(f'<text x="{MARGIN}" y="{base + 16}" text-anchor="middle">0</text>')
+    parts.append(f'<text x="{WIDTH - MARGIN}" y="{base + 16}" text-anchor="middle">{_number(most)}</text>')
+    parts.append(f'<text x="{WIDTH / 2}" y="{HEIGHT - 16}" text-anchor="middle">degree (frequency on a log scale)</text>')
+    return "".join(parts)
+
+
+def _ring(links: pd.DataFrame) -> tuple[int, int, str]:
+    """All vertices on a circle, a line per pair: ``(vertices, lines, drawing)``."""
+    pairs = links[links["dst"].notna()].sort_values(["src", "dst"])
+    ids = sorted(set(links["src"]) | set(pairs["dst"]))
+    middle, radius = WIDTH / 2, WIDTH / 2 - MARGIN
+    turn = 2 * math.pi / max(len(ids), 1)
+    at = {v: (_number(middle + radius * math.cos(i * turn)), _number(middle + radius * math.sin(i * turn))) for i, v in enumerate(ids)}
+    parts = [
+        f'<line class="link" x1="{at[a][0]}" y1="{at[a][1]}" x2="{at[b][0]}" y2="{at[b][1]}" stroke="#999" stroke-opacity="0.3"/>'
+        for a, b in zip(pairs["src"], pairs["dst"], strict=True)
+    ]
+    parts += [f'<circle class="node" cx="{x}" cy="{y}" r="2.5" fill="#d9822b" data-id="{_text(v)}"/>' for v, (x, y) in at.items()]
+    return len(ids), len(pairs), "".join(parts)

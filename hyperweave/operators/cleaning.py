@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from hyperweave.functions.text import clean_members, parse_year
 from hyperweave.session import written
@@ -38,6 +39,21 @@ def require_fields(rows: DataFrame, key: str = "pub_key", members: str = "author
     return rows.filter(has_key(key) & F.col(members).isNotNull())
 
 
+def normalize_members(rows: DataFrame, src: str = "authors", dst: str = "members", text: str = "_VALUE") -> DataFrame:
+    """Replace ``src`` by ``dst``, one list of names, whatever form the names came in.
+
+    ``src`` may be text, a struct that holds it in its field ``text`` (an XML
+    element with attributes), or a list of either. A single value gives a list
+    of one; null stays null, and lists keep their order, repeats and nulls.
+    """
+    kind, names = rows.schema[src].dataType, F.col(src)
+    if not isinstance(kind, ArrayType):
+        kind, names = ArrayType(kind), F.when(names.isNotNull(), F.array(names))
+    if isinstance(kind.elementType, StructType):
+        names = F.transform(names, lambda x: x[text])
+    return rows.select(*[names.alias(dst) if c == src else F.col(c) for c in rows.columns])
+
+
 def trim_members(rows: DataFrame, src: str = "authors", dst: str = "members") -> DataFrame:
     """Replace the raw name list with stripped, non-empty names, in place."""
     cols = [clean_members(src).alias(dst) if c == src else F.col(c) for c in rows.columns]

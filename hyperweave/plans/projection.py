@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyperweave.operators import charts
 from hyperweave.operators import clustering as cl
 from hyperweave.operators import degrees as deg
 from hyperweave.operators import projection as pr
@@ -136,7 +137,10 @@ def top_projection_subgraph(spark: SparkSession, root: str, k: int = TOP_PROJECT
     The top set is bounded by ``k``: it is computed once, checked against that
     bound and broadcast against the pairs.
     """
-    p = _p(spark, root, reuse=True)
+    return top_subgraph_of(_p(spark, root, reuse=True), k)
+
+
+def top_subgraph_of(p: Projection, k: int) -> DataFrame:
     top = F.broadcast(bounded_frame(top_projection_vertices_of(p, k).select("id"), k))
     inside = p.pairs.join(top.select(F.col("id").alias("src")), "src", "left_semi").join(
         top.select(F.col("id").alias("dst")), "dst", "left_semi"
@@ -146,6 +150,17 @@ def top_projection_subgraph(spark: SparkSession, root: str, k: int = TOP_PROJECT
     return inside.unionByName(alone)
 
 
+def projection_charts(spark: SparkSession, root: str, k: int = TOP_PROJECTION_K) -> DataFrame:
+    """``(chart, marks, links, mean, image)``: author degrees, projection degrees and the top ``k`` as SVG."""
+    p = _p(spark, root, reuse=True)
+    marks = (
+        charts.degree_marks(p.vertices, "vertex_degree", "Papers per author")
+        .unionByName(charts.degree_marks(p.degrees, "projection_degree", "Co-authors per author"))
+        .unionByName(charts.network_marks(top_subgraph_of(p, k), "top_projection", f"Co-authorship among the top {k} authors"))
+    )
+    return charts.draw_projection_charts(marks)
+
+
 def isolated_projection_vertices(spark: SparkSession, root: str) -> DataFrame:
     """``(id, degree)``: vertices with no co-member, with their hyperedge count."""
     p = _p(spark, root)

@@ -5,6 +5,8 @@ Every job reads the ``publications`` table of the data folder it is given.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from hyperweave.sources.records_xml import read_records_xml, write_records_xml a
 from hyperweave.sources.tables import publications
 
 
+#: Load time of the last full copy, from which changes are listed by default.
+CHANGES_SINCE = datetime(2025, 7, 1, tzinfo=timezone.utc)
+
+
 def clean_publications(spark: SparkSession, root: str) -> DataFrame:
     """Clean records ``key, title, year, venue, members``: one per key, years 2022-2025."""
     return cln.clean_publications(publications(spark, root))
@@ -109,6 +115,46 @@ def publications_to_graph_tables(spark: SparkSession, root: str, path: str | Non
     return build_graph_tables(publications(spark, root), path or output_dir(spark, "publication_graph"))
 
 
+def graph_changes_since(spark: SparkSession, root: str, since: datetime = CHANGES_SINCE) -> DataFrame:
+    """``(kind, id, change)``: what rows loaded from ``since`` on change in the graph tables.
+
+    A vertex, hyperedge or incidence is ``added`` or ``removed``; a hyperedge is
+    ``changed`` if its title, year or venue differs. Applied to a copy of the
+    graph as it was, the rows bring it up to date.
+    """
+    rows = publications(spark, root)
+    return graph_changes(rows.where(F.col("loaded_at") < F.lit(since)), rows)
+
+
+def graph_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Differences between the graphs built from two sets of raw publication rows."""
+
+    def items(rows: DataFrame, new: bool) -> DataFrame:
+        records = written(cln.clean_publications(rows), "records")
+        attributes = F.struct("title", "year", "venue")
+        none = F.lit(None).cast("struct<title:string,year:string,venue:string>")
+
+        def of(kind: str, table: DataFrame, state) -> DataFrame:
+            return table.select(F.lit(kind).alias("kind"), "id", state.alias("state"), F.lit(new).alias("new"))
+
+        return (
+            of("vertex", model.build_vertices(records), none)
+            .unionByName(of("hyperedge", model.build_hyperedges(records), attributes))
+            .unionByName(of("incidence", model.build_incidence(records), none))
+        )
+
+    both = items(before, False).unionByName(items(after, True)).groupBy("kind", "id").agg(
+        F.bool_and("new").alias("only_new"),
+        F.bool_or("new").alias("still"),
+        F.max(F.when(~F.col("new"), F.col("state"))).alias("was"),
+        F.max(F.when(F.col("new"), F.col("state"))).alias("now"),
+    )
+    change = (
+        F.when(F.col("only_new"), "added").when(~F.col("still"), "removed").when(~F.col("was").eqNullSafe(F.col("now")), "changed")
+    )
+    return both.select("kind", "id", change.alias("change")).where("change is not null")
+
+
 def write_records_xml(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write clean records as flat XML and return what reading it back yields."""
     path = path or output_dir(spark, "records_xml")
@@ -233,6 +279,7 @@ records AS (
   SELECT key, title, CAST(y AS VARCHAR) AS year, venue, members FROM ranked WHERE rn = 1
 )"""
 RECORDS_CTE = _RECORDS_CTE.format(lo=2022, hi=2025)
+ALL_YEARS_CTE = _RECORDS_CTE.format(lo=-2147483648, hi=2147483647)
 
 CLEAN_PUBLICATIONS_SQL = f"WITH {RECORDS_CTE} SELECT * FROM records"
 
@@ -310,7 +357,7 @@ SELECT (SELECT count(DISTINCT name) FROM names) AS vertices,
 WRITE_RECORDS_XML_SQL = CLEAN_PUBLICATIONS_SQL
 
 YEARLY_PROFILE_SQL = f"""
-WITH {_RECORDS_CTE.format(lo=-2147483648, hi=2147483647)},
+WITH {ALL_YEARS_CTE},
 links AS (SELECT DISTINCT CAST(year AS INTEGER) AS year, key, name
           FROM (SELECT year, key, unnest(members) AS name FROM records) t),
 pairs AS (SELECT a.year, count(*) AS pairs FROM (

@@ -9,6 +9,8 @@ from hyperweave.operators import degrees as deg
 from hyperweave.operators.scalars import side_by_side
 from hyperweave.plans import components as comp
 from hyperweave.plans import projection as proj
+from hyperweave.plans.ingest import write_dump_graph
+from hyperweave.session import output_dir
 from hyperweave.sources.property_graph import load_hypergraph
 
 
@@ -30,6 +32,29 @@ def graph_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dump_to_graph_figures(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """From raw dump elements to one row of figures on the hypergraph and its projection.
+
+    The graph is written as bulk-load CSV and analysed as read back from there.
+    """
+    path = path or output_dir(spark, "dump_graph_csv")
+    write_dump_graph(spark, root, path)
+    h = load_hypergraph(spark, path).stored()
+    p = proj.Projection(h)
+    return side_by_side(
+        p.vertices.agg(F.count("*").alias("vertices")),
+        h.hyperedges().agg(F.count("*").alias("hyperedges"), F.avg("degree").alias("mean_size")),
+        p.vertices.agg(F.avg("degree").alias("mean_degree"), F.max("degree").alias("max_degree")),
+        comp.summary_of(comp.labels_of(h)).select("components", "largest_share"),
+        proj.edge_inflation_of(p),
+        p.degrees.agg(F.avg("degree").alias("mean_projection_degree"), F.max("degree").alias("max_projection_degree")),
+        proj.average_clustering_of(p),
+    ).select(
+        "vertices", "hyperedges", "incidences", "mean_size", "mean_degree", "max_degree", "components", "largest_share",
+        "pairs", "inflation", "mean_projection_degree", "max_projection_degree", "average_clustering",
+    )
+
+
 def compare_representations(spark: SparkSession, root: str) -> DataFrame:
     """Two rows, hypergraph and projection: edges, degrees, clustering, components, inflation, density."""
     h = load_hypergraph(spark, root).stored()

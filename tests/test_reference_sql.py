@@ -5,14 +5,14 @@ import datetime
 import duckdb
 import pytest
 
-from hyperweave.plans import components, graph, projection, publications, reports
+from hyperweave.plans import authors, components, graph, projection, publications, reports
 from hyperweave.streaming import daily_counts, graph_upsert
 
 TABLES = ["publications", "author_nodes", "paper_nodes", "authored_edges"]
 
 CASES = {
     name: (getattr(mod, name), getattr(mod, name.upper() + "_SQL"))
-    for mod in (publications, graph, projection, components, reports, daily_counts, graph_upsert)
+    for mod in (authors, publications, graph, projection, components, reports, daily_counts, graph_upsert)
     for name in dir(mod)
     if name.upper() + "_SQL" in dir(mod)
     and callable(getattr(mod, name))
