@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hyperweave.session import exists, shared_dir
 
+#: Files that one micro-batch takes, so that a first run over a backlog is many bounded batches.
+FILES_PER_BATCH = 1_000
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -23,7 +26,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the rows of table ``name`` of a data folder as its files arrive.
 
     A table stored as a folder ``<name>.parquet/`` is streamed file by file.
@@ -33,9 +36,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     """
     root = root.rstrip("/")
     table = f"{root}/{name}.parquet"
-    reader = spark.readStream.schema(spark.read.parquet(table).schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(spark.read.parquet(table).schema).option("maxFilesPerTrigger", files_per_batch)
     if _is_dir(spark, table):
         return reader.parquet(table)
     return reader.option("pathGlobFilter", f"{name}{{,-*}}.parquet").parquet(root)
