@@ -16,6 +16,9 @@ from hyperweave.sources.tables import read_table
 #: A text this long is rejected if its language explains less than ``LEAST_SCORE`` of it.
 SCORED_CHARS = 40
 LEAST_SCORE = 0.25
+#: Repeated passages of over 50 words go. Those of 400 bytes go too if they may hold fewer
+#: words, as in scripts that put no spaces between them.
+PASSAGES = (repeats.Passage(51, words=True), repeats.Passage(400, most_begun=51))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,13 +49,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of all texts; texts left without a word go.
+    """Cut ``PASSAGES`` that occur more than once out of all texts; texts left without a word go.
 
     A character of which a cut leaves only some bytes is dropped.
     """
     text = F.col("kept").cast("string")
     whole = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit("")))
-    left = repeats.remove_repeats(docs).withColumn("text", whole).where(F.btrim("text", F.lit(" \t\n\x0b\f\r")) != "")
+    left = repeats.remove_repeats(docs, passages=PASSAGES).withColumn("text", whole).where(F.btrim("text", F.lit(" \t\n\x0b\f\r")) != "")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

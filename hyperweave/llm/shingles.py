@@ -39,18 +39,21 @@ class PrefixHash:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverses[starts])
 
 
-def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word and the number of words of each text."""
+def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of consecutive texts starts and stops."""
     n = len(data)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = ~SPACES[data]
     cut = np.zeros(n + 1, bool)  # a text begins or ends here
     cut[ends] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
-    stops = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    words = PrefixHash(data).of(starts, stops)
-    upto = np.searchsorted(starts, ends)
-    return words, np.diff(upto)
+    return starts, np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+
+
+def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word and the number of words of each text."""
+    starts, stops = word_bounds(data, ends)
+    return PrefixHash(data).of(starts, stops), np.diff(np.searchsorted(starts, ends))
 
 
 def word_grams(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -60,7 +63,7 @@ def word_grams(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.nd
     one n-gram of all its words, a text without words none.
     """
     for first, data, ends in text_slices(pc.utf8_lower(texts)):
-        words, counts = _word_hashes(data, ends)
+        words, counts = word_hashes(data, ends)
         padded = np.concatenate([words, np.zeros(n, np.uint64)])
         before = np.cumsum(counts) - counts
         grams = np.zeros(len(words), np.uint64)

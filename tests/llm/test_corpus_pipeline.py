@@ -39,6 +39,19 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert packed.count() == len(kept["mixing"]) and packed.columns == pack_documents(docs).columns
 
 
+def test_passages_of_over_50_words_go_however_short_they_are(spark):
+    rng = random.Random(9)
+    words = [" ".join(f"{rng.randrange(10**4)}" for _ in range(n)) for n in (51, 50)]
+    unspaced = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(140))
+    assert len(words[0]) < 400 < len(unspaced.encode())
+    texts = [f"{mark}{i} {passage} end{i}" for mark, passage in zip("abc", [*words, unspaced], strict=True) for i in range(2)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert [got[i].split() for i in (0, 1)] == [["a0", "end0"], ["a1", "end1"]]
+    assert [got[4], got[5]] == ["c00", "c11"]  # by bytes, the equal ends of the words around go too
+    assert [got[2], got[3]] == texts[2:4]
+
+
 def test_stages_take_a_table_without_rows(spark, tmp_path):
     docs = documents(spark).limit(0)
     for _, stage in corpus_pipeline.STAGES:

@@ -1,12 +1,13 @@
 """Suffix sorting against sorted suffixes, repeat removal against a table of all windows."""
 
 import random
+import re
 from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hyperweave.llm.repeats import LENGTH, remove_repeats
+from hyperweave.llm.repeats import LENGTH, Passage, remove_repeats
 from hyperweave.llm.suffix_array import suffix_array
 
 
@@ -72,6 +73,33 @@ def test_frequent_anchors_are_counted_to_the_same_result(spark):
     assert removed(spark, texts, many=2) == expected(texts)
 
 
+def expected_by_words(texts, n):
+    """What is left of every text if repeated runs of n words go."""
+    raw = [(t or "").encode() for t in texts]
+    words = [list(re.finditer(rb"[^ \t-\r]+", t)) for t in raw]
+    runs = [[tuple(w.group() for w in own[i : i + n]) for i in range(len(own) - n + 1)] for own in words]
+    seen = Counter(run for own in runs for run in own)
+    out = []
+    for t, own, of in zip(raw, words, runs, strict=True):
+        gone = bytearray(len(t))
+        for i, run in enumerate(of):
+            if seen[run] > 1:
+                a, b = own[i].start(), own[i + n - 1].end()
+                gone[a:b] = b"\1" * (b - a)
+        out.append(bytes(b for b, g in zip(t, gone, strict=True) if not g))
+    return out
+
+
+def test_passages_of_words_match_a_table_of_all_runs(spark):
+    rng = random.Random(7)
+    run = prose(rng, 51)
+    texts = [*cases(), prose(rng, 9) + f" {run} " + prose(rng, 9), run.replace(" ", "\n ") + " end", run.rsplit(" ", 1)[0]]
+    texts += ["a " * 51, "a " * 50, "b " * 52]
+    for many in (50_000, 2):
+        got = removed(spark, texts, many=many, passages=[Passage(51, words=True)])
+        assert [kept for kept, _ in got] == expected_by_words(texts, 51)
+
+
 def test_null_and_repeated_ids_and_no_rows(spark):
     text = prose(random.Random(6), 120)
     rows = [(None, text), (3, text), (3, "short"), (3, None)]
