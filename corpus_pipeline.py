@@ -13,7 +13,7 @@ from hyperweave.llm import language, mixing, ngram_join, packing, repeats
 from hyperweave.llm.tables import written
 from hyperweave.sources.tables import read_table
 
-#: A text this long is rejected if its language explains less than ``LEAST_SCORE`` of it.
+#: A text this long is rejected if its language explains less than ``LEAST_SCORE`` of its letters.
 SCORED_CHARS = 40
 LEAST_SCORE = 0.25
 #: Repeated passages of over 50 words go. Those of 400 bytes go too if they may hold fewer
@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     filters = language.fit_language_filters(docs)
     if not filters.languages:
         return docs
-    found = language.identify_language(docs, filters)
+    found = language.identify_language(docs, filters, letters_only=True)
     foreign = (F.length("text") >= SCORED_CHARS) & (F.col("score") < LEAST_SCORE)
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & ~foreign).select(*docs.columns)
 

@@ -137,11 +137,23 @@ def fit_language_filters(
     return LanguageFilters(languages, tables, rates, commonest, bits)
 
 
-def _scores(filters: LanguageFilters, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _of_letters(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams without digits, ASCII signs and white space, as ``_grams`` gives them."""
+    letters = np.ones(len(codes), bool)
+    for k in range(GRAM):
+        byte = codes >> np.uint64(8 * k) & np.uint64(255)
+        letters &= (byte >= 0x80) | (byte >= ord("a")) & (byte <= ord("z"))
+    counts = np.bincount(np.repeat(np.arange(len(counts)), counts)[letters], minlength=len(counts))
+    return codes[letters], np.cumsum(counts) - counts, counts
+
+
+def _scores(filters: LanguageFilters, texts: pa.Array, letters_only: bool) -> tuple[np.ndarray, np.ndarray]:
     """Per text: the best language's number and the share of n-grams it explains."""
-    best, score = np.full(len(texts), filters.commonest), np.zeros(len(texts))
+    best, score = np.full(len(texts), filters.commonest), np.full(len(texts), float(letters_only))
     for first, data, ends in text_slices(_lower(texts)):
         codes, starts, counts = _grams(data, ends)
+        if letters_only:
+            codes, starts, counts = _of_letters(codes, counts)
         rows = np.flatnonzero(counts)
         if not len(rows):
             continue
@@ -159,13 +171,16 @@ def _scores(filters: LanguageFilters, texts: pa.Array) -> tuple[np.ndarray, np.n
     return best, score
 
 
-def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
+def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "text", letters_only: bool = False) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs``.
 
     A text that is null, empty or without a letter gets ``und`` and score 0, as
     does every text when no language was learnt. A text too short for an n-gram
     gets the commonest language with score 0. Columns of ``docs`` that already
     bear one of the two names are replaced.
+
+    With ``letters_only``, only n-grams made of letters count, so numbers and
+    codes don't lower the score; a text with letters but no such n-gram has score 1.
     """
     kept = docs.drop("lang_pred", "score")
     at = kept.columns.index(text)
@@ -175,7 +190,7 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "te
             texts = batch.column(at)
             letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
             if filters.languages:
-                best, score = _scores(filters, texts)
+                best, score = _scores(filters, texts, letters_only)
                 names = pa.array(filters.languages, pa.string()).take(pa.array(best))
             else:
                 letters, score = pa.array(np.zeros(len(texts), bool)), np.zeros(len(texts))

@@ -52,6 +52,16 @@ def test_passages_of_over_50_words_go_however_short_they_are(spark):
     assert [got[2], got[3]] == texts[2:4]
 
 
+def test_numbers_do_not_make_a_text_foreign(spark):
+    rng = random.Random(10)
+    texts = [" ".join(rng.choices(["grano", "velta", "morisu", "kelad"], k=30)) for _ in range(40)]
+    # Made up for the test: a text of mostly numbers, and one in no known language.
+    texts += ["grano velta " + " ".join(str(rng.randrange(10**15, 10**16)) for _ in range(5)), "zhuqi xobuc wipyj " * 4]
+    docs = spark.createDataFrame([(i, t, "en" if i < 40 else None, "s", len(t), "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(41))
+
+
 def test_stages_take_a_table_without_rows(spark, tmp_path):
     docs = documents(spark).limit(0)
     for _, stage in corpus_pipeline.STAGES:
