@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyperweave.llm.tables import written
-from hyperweave.llm.vectors import local_roots, matrix, usable_vectors
+from hyperweave.llm.vectors import local_roots, matrix, rows_by_length, usable_vectors
 from hyperweave.operators.components import component_labels
 
 #: More than rounding of single-precision products can take from a bound.
@@ -78,26 +79,8 @@ def linked_pairs(
                 yield a[near], b[near]
 
 
-def near_vectors(
-    rows: DataFrame,
-    threshold: float = 0.95,
-    vec_id: str = "vec_id",
-    embedding: str = "embedding",
-    block_rows: int = 8192,
-) -> DataFrame:
-    """One row per row of ``rows``: ``vec_id, n_links, component_id, kept``.
-
-    ``n_links`` counts the other vectors with a cosine of at least ``threshold``
-    (above 0), ``component_id`` is the smallest id reachable over links and
-    ``kept`` says whether that is the vector's own. Equal vectors are compared
-    once for all. Rows without a usable vector link with nothing.
-    """
-    usable = usable_vectors(rows, vec_id, embedding)
-    classes = written(usable.groupBy("v").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n")), "vector-classes")
-    total = classes.count()
-    ids = rows.select(F.col(vec_id).cast("long").alias("vec_id"))
-    if not total:
-        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+def _links(classes: DataFrame, total: int, threshold: float, block_rows: int) -> DataFrame:
+    """``id, links, root``: links of each of ``total`` different vectors of one length, and an id they reach, by tile."""
     axes = principal_axes(classes)
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     first = F.array(*[F.lit(float(a)) for a in axes[:, 0]])
@@ -143,7 +126,32 @@ def near_vectors(
         ids = tile.column("id").to_numpy()
         return pa.table({"id": ids[linked], "links": links[linked], "root": ids[order[root[rank[linked]]]]})
 
-    found = written(dealt.groupBy("a", "b").applyInArrow(compare, "id long, links long, root long"), "vector-links")
+    return written(dealt.groupBy("a", "b").applyInArrow(compare, "id long, links long, root long"), "vector-links")
+
+
+def near_vectors(
+    rows: DataFrame,
+    threshold: float = 0.95,
+    vec_id: str = "vec_id",
+    embedding: str = "embedding",
+    block_rows: int = 8192,
+) -> DataFrame:
+    """One row per row of ``rows``: ``vec_id, n_links, component_id, kept``.
+
+    ``n_links`` counts the other vectors with a cosine of at least ``threshold``
+    (above 0), ``component_id`` is the smallest id reachable over links and
+    ``kept`` says whether that is the vector's own. Equal vectors are compared
+    once for all, and vectors of different length never link. Rows without a
+    usable vector link with nothing.
+    """
+    usable = usable_vectors(rows, vec_id, embedding)
+    classes = written(usable.groupBy("v").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n")), "vector-classes")
+    lengths = rows_by_length(classes)
+    ids = rows.select(F.col(vec_id).cast("long").alias("vec_id"))
+    if not lengths:
+        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    links = [_links(classes.where(F.size("v") == d), n, threshold, block_rows) for d, n in lengths.items() if n > 1]
+    found = reduce(DataFrame.unionByName, links, rows.sparkSession.createDataFrame([], "id long, links long, root long"))
     labels = component_labels(classes.select("id"), found.select(F.col("id").alias("src"), F.col("root").alias("dst")))
     per_class = (
         classes.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyperweave.llm.tables import written
-from hyperweave.llm.vectors import matrix, usable_vectors
+from hyperweave.llm.vectors import matrix, rows_by_length, usable_vectors
 
 
 def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -109,41 +110,26 @@ def _into_lists(vectors: DataFrame, search: Callable[[np.ndarray], tuple[np.ndar
     return vectors.select("vec_id", "v").mapInArrow(place, "list int, vec_id long, v array<double>")
 
 
-def nearest_neighbours(
-    rows: DataFrame,
-    queries: DataFrame,
-    k: int = 10,
-    vec_id: str = "vec_id",
-    embedding: str = "embedding",
-    list_rows: int = 1000,
-    max_lists: int = 4096,
-    sample_per_list: int = 32,
-    copy_ratio: float = 1.1,
-    copies: int = 4,
-    search_ratio: float = 1.12,
-    block_rows: int = 20_000,
+def _candidates(
+    base: DataFrame,
+    asked: DataFrame,
+    total: int,
+    k: int,
+    list_rows: int,
+    max_lists: int,
+    sample_per_list: int,
+    copy_ratio: float,
+    copies: int,
+    search_ratio: float,
+    block_rows: int,
 ) -> DataFrame:
-    """The k nearest rows found for each query: ``query_id, rank, vec_id, score``.
-
-    ``score`` is the Euclidean distance in double precision; ties go to the
-    smaller id, and a query never finds its own id. Rows and queries without a
-    usable vector take no part, nor do queries of another length than the rows.
-    Every row is indexed; the centroids come from at most
-    ``max_lists * sample_per_list`` of them, chosen by a hash of their ids.
-    """
-    base = written(usable_vectors(rows, vec_id, embedding), "ann-rows")
-    asked = usable_vectors(queries, vec_id, embedding).dropDuplicates(["vec_id"])
-    result = "query_id long, rank int, vec_id long, score double"
-    total = base.count()
-    if not total:
-        return rows.sparkSession.createDataFrame([], result)
+    """``query_id, vec_id, score``: the nearest of ``total`` rows in each block searched; all vectors have one length."""
     lists = int(min(max_lists, max(1, total // list_rows)))
     share = min(1.0, lists * sample_per_list * 4 / total)
     hashed = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     sample = base.where(hashed < share).orderBy(hashed, "vec_id").limit(max_lists * sample_per_list).select("v").toArrow()
     points = matrix(sample.column("v")) if sample.num_rows else matrix(base.limit(1).select("v").toArrow().column("v"))
     graph = CentroidGraph.build(balanced_centroids(points, min(lists, len(points))))
-    asked = asked.where(F.size("v") == points.shape[1])
 
     def rows_of_lists(table: DataFrame) -> np.ndarray:
         counts = {r.list: r["count"] for r in table.groupBy("list").count().collect()}
@@ -186,7 +172,43 @@ def nearest_neighbours(
         q, i, s = (np.concatenate(x) for x in zip(*out, strict=True)) if out else ([], [], [])
         return pa.table({"query_id": pa.array(q, pa.int64()), "vec_id": pa.array(i, pa.int64()), "score": pa.array(s, pa.float64())})
 
-    found = both.groupBy("list", "rb", "qb").applyInArrow(search, "query_id long, vec_id long, score double")
+    return both.groupBy("list", "rb", "qb").applyInArrow(search, "query_id long, vec_id long, score double")
+
+
+def nearest_neighbours(
+    rows: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    vec_id: str = "vec_id",
+    embedding: str = "embedding",
+    list_rows: int = 1000,
+    max_lists: int = 4096,
+    sample_per_list: int = 32,
+    copy_ratio: float = 1.1,
+    copies: int = 4,
+    search_ratio: float = 1.12,
+    block_rows: int = 20_000,
+) -> DataFrame:
+    """The k nearest rows found for each query: ``query_id, rank, vec_id, score``.
+
+    ``score`` is the Euclidean distance in double precision; ties go to the
+    smaller id, and a query never finds its own id. Rows and queries without a
+    usable vector take no part, and a query finds rows of its own length only.
+    Every row that a query can find is indexed; the centroids of a length come from at most
+    ``max_lists * sample_per_list`` of them, chosen by a hash of their ids.
+    """
+    base = written(usable_vectors(rows, vec_id, embedding), "ann-rows")
+    asked = written(usable_vectors(queries, vec_id, embedding).dropDuplicates(["vec_id"]), "ann-queries")
+    wanted = rows_by_length(asked)
+    options = (k, list_rows, max_lists, sample_per_list, copy_ratio, copies, search_ratio, block_rows)
+    parts = [
+        _candidates(base.where(F.size("v") == d), asked.where(F.size("v") == d), total, *options)
+        for d, total in rows_by_length(base).items()
+        if d in wanted
+    ]
+    if not parts:
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    found = reduce(DataFrame.unionByName, parts)
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         found.groupBy("query_id", "vec_id")

@@ -12,18 +12,20 @@ def usable_vectors(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     """``vec_id, v`` of rows with an id and a vector that has a direction, as doubles.
 
     Left out: vectors that are null, empty or zero or hold null or non-finite
-    components, and those whose length isn't the table's commonest (the smaller
-    of two equally common ones), as they can't be compared with the rest.
+    components. Those left can differ in length; only equally long ones compare.
     """
-    valid = rows.select(
+    return rows.select(
         F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("v")
     ).where(
         F.col("vec_id").isNotNull()
         & F.coalesce(F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))), F.lit(False))
         & F.coalesce(F.exists("v", lambda x: x != 0), F.lit(False))
     )
-    lengths = valid.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    return valid.where(F.size("v") == (lengths.d if lengths else 0))
+
+
+def rows_by_length(vectors: DataFrame) -> dict[int, int]:
+    """How many vectors of column ``v`` there are of each length."""
+    return {r.d: r.n for r in vectors.groupBy(F.size("v").alias("d")).agg(F.count(F.lit(1)).alias("n")).orderBy("d").collect()}
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

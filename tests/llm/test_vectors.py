@@ -76,3 +76,19 @@ def test_links_match_all_pairs(spark):
     assert [got[i].component_id for i in range(len(x))] == label.tolist()
     assert all(r.kept == (r.component_id == r.vec_id) for r in got.values())
     assert all(got[len(x) + k].n_links == 0 and got[len(x) + k].kept for k in range(len(ODD)))
+
+
+def test_vectors_of_each_length_are_compared_among_themselves(spark):
+    short, long = clustered(40, 6, d=5), clustered(90, 7)
+    docs = table(spark, [*short, *long], odd=[])
+    near = {r.vec_id: r.n_links for r in near_vectors(docs, threshold=0.95).collect()}
+    found = {}
+    for r in nearest_neighbours(docs, docs, k=3).collect():
+        found.setdefault(r.query_id, {})[r.rank] = r.vec_id
+    for first, x in ((0, short), (40, long)):
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        assert [near[first + i] for i in range(len(x))] == ((unit @ unit.T >= 0.95).sum(1) - 1).tolist()
+        for i in range(len(x)):
+            distance = ((x - x[i]) ** 2).sum(1)
+            distance[i] = np.inf
+            assert [found[first + i][k] - first for k in (1, 2, 3)] == np.argsort(distance)[:3].tolist()
