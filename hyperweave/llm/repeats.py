@@ -39,7 +39,7 @@ LENGTH = 400
 #: Window starts looked at together; each also reads the window behind them.
 PIECE = 1_000_000
 LOW_HALF = np.uint64(0xFFFFFFFF)
-CONTEXT = "doc long, sum int, at long, anchor long, context long, low int, high int"
+CONTEXT = "doc long, sum long, at long, anchor long, context long, low int, high int"
 
 
 @dataclass(frozen=True)
@@ -355,7 +355,7 @@ def remove_repeats(
     named = others.select(
         F.struct(*others.columns).alias("row"),
         F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)).alias("doc"),
-        F.hash(F.col(text)).alias("sum"),
+        F.xxhash64(F.col(text)).alias("sum"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
     texts = named.select("doc", "sum", "text")

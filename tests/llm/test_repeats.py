@@ -106,3 +106,11 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(bytes(r.kept) for r in got) == [b"", b"", b"", b"short"]
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_without_id_whose_short_checksums_collide_stay_apart(spark):
+    repeated, single = (" ".join(f"{mark}{i}" for i in range(120)) for mark in "wv")
+    texts = ["48897 " + repeated, "23474 " + single, repeated]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    assert docs.where("text like '%v0%' or text like '48897%'").selectExpr("hash(text) h").distinct().count() == 1
+    assert sorted(bytes(r.kept) for r in remove_repeats(docs).collect()) == [b"", texts[1].encode(), b"48897 "]
