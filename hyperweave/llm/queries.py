@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyperweave.llm import chat, language, mixing, nearest, ngram_join, packing, repeats, sharding, token_files
+from hyperweave.llm import chat, language, mixing, nearest, ngram_join, packing, ranked_search, repeats, sharding, token_files
 from hyperweave.llm import near_vectors as near
 from hyperweave.session import scratch_dir
 from hyperweave.sources.tables import read_table
@@ -106,3 +106,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their terms."""
+    index = ranked_search.build_index(read_table(spark, root, "documents"), scratch_dir(spark, "search-index"))
+    return ranked_search.search(index, read_table(spark, root, "benchmark"))

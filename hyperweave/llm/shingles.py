@@ -39,11 +39,11 @@ class PrefixHash:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverses[starts])
 
 
-def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of consecutive texts starts and stops."""
+def word_bounds(data: np.ndarray, ends: np.ndarray, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of consecutive texts starts and stops; ``gaps`` marks the bytes between words."""
     n = len(data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~SPACES[data]
+    inside[1:-1] = ~gaps[data]
     cut = np.zeros(n + 1, bool)  # a text begins or ends here
     cut[ends] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
