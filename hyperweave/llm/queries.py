@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyperweave.llm import chat, language, mixing, nearest, ngram_join, packing, ranked_search, repeats, sharding, token_files
+from hyperweave.llm import chat, language, merkle, mixing, nearest, ngram_join, packing, page_text, ranked_search, repeats, sharding, token_files
 from hyperweave.llm import near_vectors as near
 from hyperweave.session import scratch_dir
 from hyperweave.sources.tables import read_table
@@ -112,3 +112,26 @@ def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that match each benchmark item best by their terms."""
     index = ranked_search.build_index(read_table(spark, root, "documents"), scratch_dir(spark, "search-index"))
     return ranked_search.search(index, read_table(spark, root, "benchmark"))
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Proofs of all documents against one root, after half of them lost their line breaks.
+
+    The documents whose id has an even checksum are checked as if somebody had
+    deleted the newlines of their texts, which every text that has one betrays.
+    """
+    docs = read_table(spark, root, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    whole = merkle.record_digest(*fields, F.col("text"))
+    altered = merkle.record_digest(*fields, F.replace("text", F.lit("\n"), F.lit("")))
+    tampered = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    rows = docs.select(F.col("source").alias("group"), F.col("doc_id").alias("id"), whole.alias("digest"), F.when(tampered, altered).otherwise(whole).alias("claimed"))
+    return merkle.prove_rows(rows).select(
+        F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", "proof_sha256", "folded_root", "verified", F.col("group").alias("source")
+    )
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = page_text.extract_text(read_table(spark, root, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
