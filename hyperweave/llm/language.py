@@ -26,6 +26,9 @@ GRAM = 4
 #: Odd multipliers of the filter's hash functions.
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 LANGUAGES_PER_TABLE = 64
+#: Fewer n-grams of letters than this, or a smaller share of all n-grams, tell too little of a text's language.
+LEAST_GRAMS = 20
+LEAST_GRAM_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -152,8 +155,11 @@ def _scores(filters: LanguageFilters, texts: pa.Array, letters_only: bool) -> tu
     best, score = np.full(len(texts), filters.commonest), np.full(len(texts), float(letters_only))
     for first, data, ends in text_slices(_lower(texts)):
         codes, starts, counts = _grams(data, ends)
+        enough = np.ones(len(counts), bool)
         if letters_only:
+            least = np.maximum(LEAST_GRAMS, LEAST_GRAM_SHARE * counts)
             codes, starts, counts = _of_letters(codes, counts)
+            enough = counts >= least
         rows = np.flatnonzero(counts)
         if not len(rows):
             continue
@@ -167,7 +173,7 @@ def _scores(filters: LanguageFilters, texts: pa.Array, letters_only: bool) -> tu
         real = np.maximum(np.array(found) - n * rate, 0) / np.maximum(1 - rate, 1e-9)
         top = real.max(axis=0)
         best[first + rows] = np.where(top > 0, real.argmax(axis=0), filters.commonest)
-        score[first + rows] = np.minimum(top / n, 1.0)
+        score[first + rows] = np.where(enough[rows], np.minimum(top / n, 1.0), 1.0)
     return best, score
 
 
@@ -180,7 +186,9 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "te
     bear one of the two names are replaced.
 
     With ``letters_only``, only n-grams made of letters count, so numbers and
-    codes don't lower the score; a text with letters but no such n-gram has score 1.
+    codes don't lower the score. A text with fewer than ``LEAST_GRAMS`` of them, or
+    in which they are less than ``LEAST_GRAM_SHARE`` of all, has score 1: so little
+    can't show that its language is unknown.
     """
     kept = docs.drop("lang_pred", "score")
     at = kept.columns.index(text)

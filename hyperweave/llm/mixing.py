@@ -57,19 +57,20 @@ def _rate(multiplier: Column, mean: Column, most: int) -> Column:
 
 
 def solve_multipliers(
-    counts: DataFrame, targets: dict[str | None, float], means: dict[str | None, float], most: int, steps: int = 60
+    counts: DataFrame, targets: dict[str | None, float], means: dict[str | None, float], most: int, steps: int = 200
 ) -> dict[str | None, float]:
     """Newton steps on the dual, kept between bounds that each step narrows.
 
     ``counts`` has ``source, size, n``. Ends when every source's expected words
     are within a millionth of its target, or no double lies between its bounds.
+    Raises if that takes more than ``steps``.
     """
     found = {s: 0.0 for s in targets}
     low, high = {s: -math.inf for s in targets}, {s: math.inf for s in targets}
     open_ = set(targets)
     for _ in range(steps):
         if not open_:
-            break
+            return found
         rate = _rate(_by_source(found), _by_source(means), most)
         words = F.col("n") * F.col("size") * rate
         slope = F.when(rate < most, words * F.col("size") / _by_source(means)).otherwise(0.0)
@@ -95,6 +96,8 @@ def solve_multipliers(
             if step == found[s]:
                 open_.discard(s)
             found[s] = step
+    if open_:
+        raise RuntimeError(f"no multipliers within {steps} steps for {len(open_)} sources")
     return found
 
 

@@ -53,13 +53,18 @@ class TextEncoder:
         if suffix:
             self.closing[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = "|".join(f"\\Q{s}\\E" for s in special)
         samples = ["it's so.  Well\n\tdone, 42 times", " a\n b ", "One (two) 3.14 ...\r\nfive! Six's; dogs' é?! $$$ ß$$$ ", " ".join([*special, "x."])]
         self.by_word = all(self._ids([x])[0] == [i for ids in self._ids(self._words(pa.array([x])).flatten().to_pylist()) for i in ids] for x in samples)
         self._forget()
 
     def _words(self, texts: pa.Array) -> pa.Array:
-        """The words of each text. Marks behind a word come as words of their own, so that far fewer words differ."""
-        apart = pc.replace_substring_regex(texts, r"""(\pL)([!"#$%&'()*+,\-./:;=?]+)([ \n])""", r"\1 \2\3")
+        """The words of each text. Marks behind a word come as words of their own, so that far fewer words differ.
+
+        Only behind letters that stay one letter when normalised: others may end in
+        a combining sign, which the tokenizer joins with the mark.
+        """
+        apart = pc.replace_substring_regex(texts, r"""([A-Za-zÀ-ÖØ-öø-ÿ])([!"#$%&'()*+,\-./:;=?]+)([ \n])""", r"\1 \2\3")
         return pc.ascii_split_whitespace(pc.ascii_lower(apart) if self.ignores_case else apart)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -96,9 +101,21 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after the other, and how many each text has."""
         if not self.by_word:
-            each = self._ids(texts.to_pylist())
-            counts = np.fromiter(map(len, each), np.int64, len(each))
-            return np.fromiter((i for x in each for i in x), np.uint32, int(counts.sum())), counts
+            return self._encode_whole(texts)
+        # Texts with a special token in any case go whole, as the tokenizer tells upper from lower case there.
+        apart = pc.fill_null(pc.match_substring_regex(texts, self.special, ignore_case=True), False).to_numpy(zero_copy_only=False)
+        if not self.special or not apart.any():
+            return self._encode_words(texts)
+        runs = [0, *(np.flatnonzero(np.diff(apart)) + 1).tolist(), len(apart)]
+        parts = [(self._encode_whole if apart[i] else self._encode_words)(texts.slice(i, j - i)) for i, j in zip(runs, runs[1:], strict=False)]
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([counts for _, counts in parts])
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        each = self._ids(texts.to_pylist())
+        counts = np.fromiter(map(len, each), np.int64, len(each))
+        return np.fromiter(chain.from_iterable(each), np.uint32, int(counts.sum())), counts
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = self._words(texts)
         words = lists.flatten().dictionary_encode()
         # Words hold no line feed, so one string carries them all.

@@ -62,6 +62,16 @@ def test_numbers_do_not_make_a_text_foreign(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(41))
 
 
+def test_few_unknown_words_do_not_make_a_text_foreign(spark):
+    rng = random.Random(11)
+    known = [" ".join(rng.choices(["grano", "velta", "morisu", "kelad"], k=30)) for _ in range(40)]
+    codes = " ".join(f"the{rng.randrange(1000)}" for _ in range(150))
+    # Made up for the test: one unknown word among codes or known words stays, a long unknown text goes.
+    texts = [*known, codes + " without", known[0] + " xobucwipyj", "zhuqi xobuc wipyj " * 200]
+    docs = spark.createDataFrame([(i, t, "en" if i < 40 else None, "s", len(t), "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == list(range(42))
+
+
 def test_stages_take_a_table_without_rows(spark, tmp_path):
     docs = documents(spark).limit(0)
     for _, stage in corpus_pipeline.STAGES:

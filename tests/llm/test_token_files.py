@@ -1,15 +1,18 @@
 """Simple-8b and token files are exact round trips."""
 
 import os
+import random
+import unicodedata
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from hyperweave.llm import simple8b
-from hyperweave.llm.token_files import read_token_counts, write_token_files
+from hyperweave.llm.token_files import TextEncoder, read_token_counts, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -29,6 +32,26 @@ def test_small_ids_share_words():
     assert len(simple8b.encode(np.full(1000, 40_000))[0]) == 334  # three of 20 bits in each
 
 
+def differing(encoder, texts):
+    """Texts whose ids differ from those that the tokenizer gives them whole."""
+    ids, counts = encoder.encode(pa.array(texts))
+    each = np.split(ids, np.cumsum(counts)[:-1])
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    return [t for t, a, b in zip(texts, each, whole, strict=True) if a.tolist() != b.ids]
+
+
+def test_every_letter_before_a_mark_and_random_texts():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    assert encoder.by_word
+    letters = [chr(c) for c in range(0x3000) if unicodedata.category(chr(c))[0] in "LM"]
+    assert differing(encoder, [f"Tak{c}. Geldi {c}! {c.upper()}), x" for c in letters]) == []
+    rng = random.Random(3)
+    signs = [*"aAbsStTdDmlLveErR '\"\n\t.,!?-0123İΣσßéÉ", "\u0301", "\u00a0", "\u2028", "\x85", "हि", "が", "か\u3099", "<|endoftext|>", "<|EndOfText|>", "<|"]
+    texts = ["".join(rng.choices(signs if i % 2 else signs + letters, k=rng.randint(0, 30))) for i in range(20_000)]
+    assert differing(encoder, texts) == []
+
+
 def test_files_hold_what_the_tokenizer_returns(spark, tmp_path):
     texts = [None, "", " ", "Hello, world. It's 3.14!", "a.b c,d ... (x) it's. So, I'm.", "ÜBER straße x y\x0bz\x1cq\x85w", "end.\n\nnext,\tline. ", "I.E., U.S., e.g. x.,. y"]
     texts += ["İstanbul é é ß. ﬁn.", "日本語。テキスト, 漢字.", "😀. 😀, ok", "<|endoftext|> <|startoftext|>. x", "word " * 50_000, "x" * 3000, "Hello, world. It's 3.14!"]
