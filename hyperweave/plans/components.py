@@ -13,18 +13,45 @@ from pyspark.sql import functions as F
 
 from hyperweave.operators import components as cc
 from hyperweave.operators import projection as pr
+from hyperweave.operators.diameters import diameters
 from hyperweave.operators.model import VERTEX_SIDE, Hypergraph
+from hyperweave.operators.numbering import NumberedGraph, number_graph
 from hyperweave.operators.scalars import side_by_side
 from hyperweave.plans.graph import H_CTES
+from hyperweave.session import written
 from hyperweave.sources.property_graph import load_hypergraph
 
 
 def labels_of(h: Hypergraph, max_rounds: int = cc.DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """``(id, side, component)`` for every node of H."""
-    nodes = h.nodes().select("id", F.col("side").cast("int").alias("side"))
-    edges = h.incidence.select(F.col("vertex_id").alias("src"), F.col("hyperedge_id").alias("dst"))
-    labels = cc.component_labels(nodes.select("id").distinct(), edges, max_rounds)
-    return nodes.join(labels, "id").select("id", "side", "component")
+    """``(id, side, component)`` for every node of H.
+
+    An id that occurs on both sides stands for two nodes.
+    """
+    graph = number_graph(h)
+    labels = numbered_labels(graph, max_rounds)
+    return graph.named(labels.join(graph.nodes, "number"), "component", "component").select("id", "side", "component")
+
+
+def numbered_labels(graph: NumberedGraph, max_rounds: int = cc.DEFAULT_MAX_ROUNDS) -> DataFrame:
+    """``(number, component)``: each node's component by the number of its smallest node."""
+    edges = graph.links.select(F.col("vertex").alias("src"), F.col("hyperedge").alias("dst"))
+    labels = cc.component_labels(graph.nodes.select(F.col("number").alias("id")), edges, max_rounds)
+    return labels.withColumnRenamed("id", "number")
+
+
+def component_depths(spark: SparkSession, root: str) -> DataFrame:
+    """``(component, nodes, diameter)``: size and longest shortest path of every component of H.
+
+    Distance counts incidences. Chain-like components, with a large diameter for
+    their size, are those that step-by-step algorithms need many rounds for.
+    """
+    graph = number_graph(load_hypergraph(spark, root))
+    labels = written(numbered_labels(graph), "labels")
+    links = graph.links.join(labels, F.col("vertex") == F.col("number")).select("component", F.col("vertex").alias("a"), F.col("hyperedge").alias("b"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("nodes"))
+    depths = sizes.join(diameters(written(links, "component-links")), "component", "left")
+    depths = depths.select("component", "nodes", F.coalesce("diameter", F.lit(0)).cast("long").alias("diameter"))
+    return graph.named(depths, "component", "component").select("component", "nodes", "diameter")
 
 
 def connected_components(spark: SparkSession, root: str) -> DataFrame:

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hyperweave.functions.text import casefold, clean_members
 from hyperweave.operators import cleaning as cln
 from hyperweave.operators import model
+from hyperweave.operators.growth import components_over_time
+from hyperweave.operators.numbering import numbered
 from hyperweave.operators.projection import member_pairs, pair_overlap
 from hyperweave.operators.scalars import side_by_side
 from hyperweave.session import output_dir, written
@@ -187,6 +189,30 @@ def yearly_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def component_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, the components of the graph of all records up to then, any parseable year.
+
+    ``year, records, members, components, largest, largest_share``: records and
+    members are the graph's nodes, linked where a member is on a record.
+    """
+    records = written(cln.clean_publications(publications(spark, root), years=None).select("key", F.col("year").cast("int").alias("year"), "members"), "records")
+    named = records.select("key", "year", F.explode(F.array_distinct("members")).alias("name"))
+    ids = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("key").alias("id")), F.struct(F.lit(1).alias("side"), F.col("name").alias("id"))))
+    nodes = written(numbered(named.select("year", ids.alias("n")).groupBy("n.side", "n.id").agg(F.min("year").alias("year")), "side", "id"), "nodes")
+
+    def side(which: int, link: str, number: str) -> DataFrame:
+        return nodes.where(F.col("side") == which).select(F.col("id").alias(link), F.col("number").alias(number))
+
+    links = named.join(side(0, "key", "a"), "key").join(side(1, "name", "b"), "name").select("a", "b", "year")
+    growth = components_over_time(written(links, "links"), nodes.select("number", "year"), "year")
+    new = nodes.groupBy("year").agg(F.count_if(F.col("side") == 0).alias("records"), F.count_if(F.col("side") == 1).alias("members"))
+    by_year = Window.orderBy("year")
+    sums = new.select("year", F.sum("records").over(by_year).alias("records"), F.sum("members").over(by_year).alias("members"))
+    return sums.join(growth, "year").select(
+        "year", "records", "members", "components", "largest", (F.col("largest") / (F.col("records") + F.col("members"))).alias("largest_share")
+    )
+
+
 def venue_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per venue (null venues together): records, distinct members, mean distinct members per record."""
     records = clean_publications(spark, root)

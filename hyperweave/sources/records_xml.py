@@ -11,13 +11,12 @@ RECORD_XML_SCHEMA = "key string, title string, year string, venue string, author
 def write_records_xml(records: DataFrame, path: str, root_tag: str = "dblp", row_tag: str = "publication") -> None:
     """Write one ``row_tag`` element per record: key, title, year, venue, then authors.
 
-    A null venue is written as an empty element. Spark's XML writer escapes
+    A null title or venue is written as an empty element. Spark's XML writer escapes
     markup characters, so a reader gets every value back exactly. Each task
     writes its own part file; nothing is gathered on one machine.
     """
-    out = records.select(
-        "key", "title", "year", F.coalesce("venue", F.lit("")).alias("venue"), F.col("members").alias("author")
-    )
+    texts = [F.coalesce(c, F.lit("")).alias(c) for c in ("title", "venue")]
+    out = records.select("key", texts[0], "year", texts[1], F.col("members").alias("author"))
     (
         out.write.mode("overwrite")
         .format("xml")
@@ -28,7 +27,7 @@ def write_records_xml(records: DataFrame, path: str, root_tag: str = "dblp", row
 
 
 def read_records_xml(spark: SparkSession, path: str, row_tag: str = "publication") -> DataFrame:
-    """Read flat XML records back as ``key, title, year, venue, members`` (empty venue is null)."""
+    """Read flat XML records back as ``key, title, year, venue, members`` (an empty title or venue is null)."""
     raw = (
         spark.read.format("xml")
         .option("rowTag", row_tag)
@@ -38,8 +37,8 @@ def read_records_xml(spark: SparkSession, path: str, row_tag: str = "publication
     )
     return raw.select(
         "key",
-        "title",
+        F.nullif(F.col("title"), F.lit("")).alias("title"),
         "year",
-        F.when(F.col("venue") != "", F.col("venue")).alias("venue"),
+        F.nullif(F.col("venue"), F.lit("")).alias("venue"),
         F.coalesce("author", F.array().cast("array<string>")).alias("members"),
     )

@@ -2,7 +2,9 @@
 
 from hyperweave.operators import cleaning, model
 from hyperweave.operators import components as cc
-from hyperweave.sources.dump_xml import read_dump_xml
+from hyperweave.plans.ingest import cut_dump_files
+from hyperweave.sources.dump_xml import parse_dump_elements, read_dump_xml
+from hyperweave.sources.records_xml import read_records_xml, write_records_xml
 from tests.fixtures import TINY_ROWS, publications
 
 # A made-up dump file: a header, two kinds of element, a named entity, an
@@ -30,6 +32,65 @@ def test_dump_file_reader(spark, workdir):
     assert ingest.quarantine.count() == 1
 
 
+def test_elements_of_every_kind_with_true_offsets(spark, workdir):
+    """Small blocks cut the file in the middle of lines and elements; damage stays where it is."""
+    long = "\n".join(f"<author>N{i} é</author>" for i in range(60))
+    elements = [
+        '<article mdate="1" key="a/1"><title>é &ouml; &hellip;</title></article>',
+        f'<inproceedings mdate="1" key="c/2">\n{long}\n<title>t</title>\n</inproceedings>',
+        '<inproceedings mdate="1" key="c/3"><author>cut off',
+        '<www mdate="1"><title>Home Page</title></www>',
+        '<article mdate="1" key="a/4"></article><article/>',
+        "<article mdate=\"1\" key='a/5'>&unknown;</article>",
+        '<article mdate="1" key="a/6">\n\n</article>\n',
+    ]
+    files = {"one.xml": elements * 3, "two.xml": elements[:1], "none.xml": []}
+    for name, own in files.items():
+        with open(f"{workdir}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(['<?xml version="1.0"?>', "<dblp>", *own, "</dblp>", ""]))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        got = [r for r in cut_dump_files(spark, workdir, side_dir=f"{workdir}-side").collect() if r.file_name != "none.xml"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    for name, own in files.items():
+        with open(f"{workdir}/{name}", "rb") as f:
+            raw = f.read()
+        found = sorted((r for r in got if r.file_name == name), key=lambda r: r.byte_offset)
+        assert [r.xml for r in found] == own
+        assert all(raw[r.byte_offset : r.byte_offset + r.byte_length] == r.xml.encode() for r in found)
+    states = [(r.kind, r.key, r.well_formed) for r in got if r.file_name == "two.xml"]
+    assert states == [("article", "a/1", True)]
+    per_element = {r.xml: (r.key, r.well_formed) for r in got}
+    assert [per_element[x] for x in elements] == [("a/1", True), ("c/2", True), (None, False), (None, True), (None, False), (None, False), ("a/6", True)]
+    counts = {r.kind: (r.elements, r.malformed) for r in spark.read.parquet(f"{workdir}-side/kind_counts").collect()}
+    assert counts == {"article": (13, 6), "inproceedings": (6, 3), "www": (3, 0)}
+
+
+def test_dump_elements_keep_text_as_written(spark):
+    # Made-up elements: spaces around a title, markup within a name, a comment before the element.
+    rows = [
+        (1, "f", '<inproceedings mdate="1" key="k1"><author> Ann <i>B</i> </author><author>C &lt; D</author><title> On  x </title></inproceedings>'),
+        (2, "f", '<!-- note --> <inproceedings mdate="1" key="k2"><title>t</title></inproceedings>'),
+        (3, "f", "no element at all"),
+    ]
+    found = parse_dump_elements(spark.createDataFrame(rows, "elem_offset long, file_name string, xml string"))
+    got = {r.key: (r.title, r.members) for r in found.records.collect()}
+    assert got == {"k1": (" On  x ", ["Ann B", "C < D"]), "k2": ("t", [])}
+    assert [r.elem_offset for r in found.quarantine.collect()] == [3]
+    assert {r.kind: r.elements for r in found.kind_counts.collect()} == {"inproceedings": 2, "": 1}
+
+
+def test_records_without_title_or_venue_come_back_null(spark, workdir):
+    rows = [("k1", None, "2023", "", ["A", "B & <C>"]), ("k2", "", "2023", None, [" A "]), ("k3", " x\n", "2023", "v", [])]
+    records = spark.createDataFrame(rows, "key string, title string, year string, venue string, members array<string>")
+    write_records_xml(records, f"{workdir}/xml")
+    assert spark.read.text(f"{workdir}/xml").where("value like '%<title%'").count() == 3
+    got = {r.key: (r.title, r.venue, r.members) for r in read_records_xml(spark, f"{workdir}/xml").collect()}
+    assert got == {"k1": (None, None, ["A", "B & <C>"]), "k2": (None, None, [" A "]), "k3": (" x\n", "v", [])}
+
+
 def test_merge_batches_first_batch_wins(spark):
     a = spark.createDataFrame([("k1", 0, "a0"), ("k2", 1, "a1")], "key string, pos int, v string")
     b = spark.createDataFrame([("k1", 0, "b0"), ("k3", 5, "b5")], "key string, pos int, v string")
