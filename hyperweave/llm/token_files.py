@@ -53,7 +53,9 @@ class TextEncoder:
         if suffix:
             self.closing[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = "|".join(f"\\Q{s}\\E" for s in special)
+        # Texts with these go whole: special tokens keep their case, and a sign that
+        # combines with a small letter need not combine with the capital.
+        self.whole = "|".join([*(f"(?i:\\Q{s}\\E)" for s in special), r"[A-Z]\pM"])
         samples = ["it's so.  Well\n\tdone, 42 times", " a\n b ", "One (two) 3.14 ...\r\nfive! Six's; dogs' é?! $$$ ß$$$ ", " ".join([*special, "x."])]
         self.by_word = all(self._ids([x])[0] == [i for ids in self._ids(self._words(pa.array([x])).flatten().to_pylist()) for i in ids] for x in samples)
         self._forget()
@@ -102,9 +104,8 @@ class TextEncoder:
         """All ids of the texts one after the other, and how many each text has."""
         if not self.by_word:
             return self._encode_whole(texts)
-        # Texts with a special token in any case go whole, as the tokenizer tells upper from lower case there.
-        apart = pc.fill_null(pc.match_substring_regex(texts, self.special, ignore_case=True), False).to_numpy(zero_copy_only=False)
-        if not self.special or not apart.any():
+        apart = pc.fill_null(pc.match_substring_regex(texts, self.whole), False).to_numpy(zero_copy_only=False)
+        if not apart.any():
             return self._encode_words(texts)
         runs = [0, *(np.flatnonzero(np.diff(apart)) + 1).tolist(), len(apart)]
         parts = [(self._encode_whole if apart[i] else self._encode_words)(texts.slice(i, j - i)) for i, j in zip(runs, runs[1:], strict=False)]
