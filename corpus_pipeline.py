@@ -49,13 +49,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut ``PASSAGES`` that occur more than once out of all texts; texts left without a word go.
-
-    A character of which a cut leaves only some bytes is dropped.
-    """
-    text = F.col("kept").cast("string")
-    whole = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit("")))
-    left = repeats.remove_repeats(docs, passages=PASSAGES).withColumn("text", whole).where(F.btrim("text", F.lit(" \t\n\x0b\f\r")) != "")
+    """Cut ``PASSAGES`` that occur more than once out of all texts; texts left without a word go."""
+    left = repeats.remove_repeats(docs, passages=PASSAGES).withColumn("text", repeats.kept_text(F.col("kept"))).where(F.btrim("text", F.lit(" \t\n\x0b\f\r")) != "")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
