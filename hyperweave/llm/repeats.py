@@ -28,7 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hyperweave.llm.shingles import PrefixHash, mixed, word_bounds, word_hashes
@@ -221,8 +221,8 @@ def _compare(group: pa.Table, passage: Passage) -> pa.Table:
         found = _windows_repeated(passage, anchor[at], low[at], high[at], data, ends[:-1])
         edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (row, begin), (_, stop) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-        out.append((context[at][row], begin.astype(np.int32), (stop - 1).astype(np.int32)))
-    return pa.table(dict(zip(("context", "low", "high"), (np.concatenate(x) for x in zip(*out, strict=True)), strict=True)))
+        out.append((anchor[at][row], context[at][row], begin.astype(np.int32), (stop - 1).astype(np.int32)))
+    return pa.table(dict(zip(("anchor", "context", "low", "high"), (np.concatenate(x) for x in zip(*out, strict=True)), strict=True)))
 
 
 def _cut_by_size(anchor: np.ndarray, sizes: np.ndarray, most: int = 4_000_000) -> Iterator[np.ndarray]:
@@ -252,8 +252,8 @@ def _window_hashes(batches: Iterator[pa.RecordBatch], passage: Passage) -> Itera
             at = ends[:-1][of] + high[of] - back
             names = mixed(PrefixHash(data).of(at, at + passage.length) + part.column("anchor").to_numpy().view(np.uint64)[of] + back.astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [part.column("context").take(pa.array(of)), pa.array(back.astype(np.int32)), pa.array(names.view(np.int64))],
-                names=["context", "low", "window"],
+                [*(part.column(c).take(pa.array(of)) for c in ("anchor", "context")), pa.array(back.astype(np.int32)), pa.array(names.view(np.int64))],
+                names=["anchor", "context", "low", "window"],
             )
 
 
@@ -312,26 +312,32 @@ def _repeated_starts(texts: DataFrame, passage: Passage, many: int, group_rows:
     sorted_ = (
         cut.where(F.col("variants") <= many)
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("task"))
-        .applyInArrow(lambda group: _compare(group, passage), "context long, low int, high int")
+        .applyInArrow(lambda group: _compare(group, passage), "anchor long, context long, low int, high int")
     )
     windows = (
         cut.where(F.col("variants") > many)
         .select("anchor", "context", "low", "high", "bytes")
-        .mapInArrow(lambda batches: _window_hashes(batches, passage), "context long, low int, window long")
+        .mapInArrow(lambda batches: _window_hashes(batches, passage), "anchor long, context long, low int, window long")
         .distinct()
     )
     counted = windows.join(windows.groupBy("window").count().where("count > 1"), "window").select(
-        "context", "low", F.col("low").alias("high")
+        "anchor", "context", "low", F.col("low").alias("high")
     )
-    copied = distinct.where("n > 1").select("context", "one.low", "one.high")
+    copied = distinct.where("n > 1").select("anchor", "context", "one.low", "one.high")
     repeated = copied.unionByName(sorted_).unionByName(counted)
     return (
-        found.select("doc", "sum", "at", "context")
-        .join(repeated, "context")
+        found.select("doc", "sum", "at", "anchor", "context")
+        .join(repeated, ["anchor", "context"])
         .select("doc", "sum", (F.col("at") - F.col("high")).alias("first"), (F.col("at") - F.col("low")).alias("last"))
     )
 
 
+def kept_text(kept: Column) -> Column:
+    """Remaining bytes as text; a character of which a cut leaves only some bytes is dropped."""
+    text = kept.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
+
+
 def remove_repeats(
     docs: DataFrame,
     doc_id: str = "doc_id",
