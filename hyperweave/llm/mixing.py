@@ -155,15 +155,28 @@ def mix_documents(
 
     rate = F.when(F.col("size") == 0, 1.0).otherwise(_rate(_by_source(multipliers), _by_source(means), most))
     # Copies follow the running sum of rates from long to short documents, so rounding errors cancel.
-    down = Window.partitionBy("source").orderBy(F.desc("size"), "salt").rowsBetween(Window.unboundedPreceding, 0)
+    # The sum runs over the lengths of a source; each length then shares its copies out.
+    down = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, 0)
     own = F.round(F.col("n") * F.col("rate") * 1e6).cast("long")
+    lengths = written(
+        counts.withColumn("rate", rate)
+        .withColumn("own", own)
+        .withColumn("upto", F.sum("own").over(down) + 500_000)
+        .withColumn("all_k", F.floor(F.col("upto") / 1e6) - F.floor((F.col("upto") - F.col("own")) / 1e6))
+        .select(F.col("source").alias("_source"), F.col("size").alias("_size"), "rate", F.col("n").alias("all_n"), "all_k"),
+        "mix-lengths",
+    )
+    along = Window.partitionBy("source", "size").orderBy("salt").rowsBetween(Window.unboundedPreceding, 0)
+
+    def share(upto: Column) -> Column:
+        return F.floor(F.col("all_k") * upto / F.col("all_n"))
+
     cells = written(
         rows.groupBy("source", "size", "salt")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("rate", rate)
-        .withColumn("own", own)
-        .withColumn("upto", F.sum("own").over(down) + 500_000)
-        .withColumn("k", F.floor(F.col("upto") / 1e6) - F.floor((F.col("upto") - F.col("own")) / 1e6))
+        .withColumn("upto", F.sum("n").over(along))
+        .join(lengths, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
+        .withColumn("k", share(F.col("upto")) - share(F.col("upto") - F.col("n")))
         .select("source", "size", "salt", "rate", "n", "k"),
         "mix-cells",
     )
