@@ -160,10 +160,17 @@ def _candidates(
         ids, v = group.column("vec_id").to_numpy(), matrix(group.column("v"))
         order = np.argsort(ids[~asks], kind="stable")
         there, points = ids[~asks][order], v[~asks][order]
+        first = np.flatnonzero(np.append(True, there[1:] != there[:-1])) if len(there) else order
+        rows_of = np.diff(first, append=len(there))
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for q, x in zip(ids[asks], v[asks], strict=True) if len(there) else ():
             rough = _distances(x[None], points)[0]
             rough[there == q] = np.inf
+            if len(first) < len(there):  # of rows that share an id only the nearest counts
+                nearest = np.lexsort([rough, np.repeat(first, rows_of)])[first]
+                other = np.ones(len(there), bool)
+                other[nearest] = False
+                rough[other] = np.inf
             limit = np.partition(rough, k - 1)[k - 1] if len(rough) > k else np.inf
             near = np.flatnonzero((rough <= limit * (1 + 1e-9) + 1e-9 * (x @ x)) & np.isfinite(rough))
             exact = np.sqrt(((points[near] - x) ** 2).sum(1))
@@ -194,6 +201,7 @@ def nearest_neighbours(
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller id, and a query never finds its own id. Rows and queries without a
     usable vector take no part, and a query finds rows of its own length only.
+    Rows that share an id count as one, the nearest.
     Every row that a query can find is indexed; the centroids of a length come from at most
     ``max_lists * sample_per_list`` of them, chosen by a hash of their ids.
     """

@@ -160,13 +160,23 @@ def ngram_join(
     exact copies included, and ``class_id`` is the smallest id reachable over
     links. Words are lower-cased and end at white space. A text that is null or
     has no words links with nothing, nor does a row without id. Rows that share
-    an id count as copies if their texts agree, and as one document otherwise.
+    an id count as copies if their texts agree; otherwise they are one document
+    with the text that sorts first.
     ``recall`` is the expected share of pairs found right at ``similarity``;
     more similar ones are found more surely.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     bands, rows = choose_bands(similarity, recall)
     signed = written(signatures(texts, n, bands, rows), "ngram-signatures")
+    keys = F.struct("k1", "k2")
+    torn = signed.where("id is not null").groupBy("id").agg(F.min(keys).alias("a"), F.max(keys).alias("b")).where("a != b").select("id")
+    if not (torn := written(torn, "ngram-torn-ids")).isEmpty():
+        one = texts.join(torn, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+        once = ngram_join(texts.join(torn, "id", "left_anti").unionByName(one), similarity, n, recall, "id", "text")
+        per_id = once.where("doc_id is not null").groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
+        return texts.select(F.col("id").alias("doc_id")).join(per_id, "doc_id", "left").select(
+            "doc_id", "class_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
+        )
     classes = written(
         signed.where("bands is not null")
         .groupBy("k1", "k2")

@@ -105,6 +105,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         (size - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        repeats.kept_text(F.col("kept")).alias("text"),
     )
 
 

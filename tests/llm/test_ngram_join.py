@@ -82,3 +82,11 @@ def test_bands_reach_the_recall_asked_for():
     for similarity, recall in ((0.8, 0.999), (0.5, 0.9), (0.95, 0.99)):
         bands, rows = choose_bands(similarity, recall)
         assert 1 - (1 - similarity**rows) ** bands >= recall
+
+
+def test_rows_of_one_id_with_different_texts_are_one_document(spark):
+    a, b, c = (" ".join(f"{mark}{i}" for i in range(60)) for mark in "abc")
+    rows = [(5, b), (5, a), (7, a), (8, b), (9, c), (9, c), (None, a)]
+    for order in (rows, rows[::-1]):
+        got = ngram_join(spark.createDataFrame(order, "doc_id long, text string").repartition(2)).collect()
+        assert sorted((r.doc_id or -1, r.class_id or -1, r.n_links) for r in got) == [(-1, -1, 0), (5, 5, 1), (5, 5, 1), (7, 5, 1), (8, 8, 0), (9, 9, 1), (9, 9, 1)]

@@ -92,3 +92,14 @@ def test_vectors_of_each_length_are_compared_among_themselves(spark):
             distance = ((x - x[i]) ** 2).sum(1)
             distance[i] = np.inf
             assert [found[first + i][k] - first for k in (1, 2, 3)] == np.argsort(distance)[:3].tolist()
+
+
+def test_rows_that_share_an_id_fill_one_place(spark):
+    x = clustered(60, 4)
+    rows = [(i, [float(c) for c in v]) for i, v in enumerate(x)]
+    rows += [rows[7]] * 13 + [(8, rows[7][1]), (9, [float(c) + 1e-9 for c in x[7]])]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    got = nearest_neighbours(docs, docs.where("vec_id = 0")).collect()
+    least = {i: min(np.sqrt(((np.array(v) - x[0]) ** 2).sum()) for j, v in rows if j == i) for i in range(1, 60)}
+    best = sorted((d, i) for i, d in least.items())[:10]
+    assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"])] == [i for _, i in best]
