@@ -35,25 +35,39 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class NumberedGraph:
-    """A hypergraph's nodes ``(id, side, number)`` and its links ``(vertex, hyperedge)`` as numbers."""
+    """A hypergraph with numbers as node ids: vertices, hyperedges and incidence as in :class:`Hypergraph`.
 
-    nodes: DataFrame
-    links: DataFrame
+    ``table`` holds every node once with its ``number`` and its own ``id``.
+    """
+
+    table: DataFrame
+    incidence: DataFrame
+
+    def nodes(self) -> DataFrame:
+        return self.table.drop("id").withColumnRenamed("number", "id")
+
+    def vertices(self) -> DataFrame:
+        return self.nodes().where(F.col("side") == VERTEX_SIDE).select("id", "name", "listed", "degree")
+
+    def hyperedges(self) -> DataFrame:
+        return self.nodes().where(F.col("side") == HYPEREDGE_SIDE).select("id", "title", "listed", "degree")
 
-    def named(self, rows: DataFrame, number: str, name: str) -> DataFrame:
-        """Replace the node numbers in column ``number`` by their ids as ``name``."""
-        names = self.nodes.select(F.col("number").alias(number), F.col("id").alias("_id"))
-        others = [F.col(c) for c in rows.columns if c != number]
-        return rows.join(names, number).select(*others, F.col("_id").alias(name))
+    def named(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Put the nodes' own ids in place of their numbers in ``columns``."""
+        for column in columns:
+            names = self.table.select(F.col("number").alias(column), F.col("id").alias("_id"))
+            joined = rows.join(names, column)
+            rows = joined.select(*[F.col("_id").alias(c) if c == column else F.col(c) for c in rows.columns])
+        return rows
 
 
 def number_graph(h: Hypergraph) -> NumberedGraph:
     """Number the nodes of both sides together by id, so an id on both sides stands for two nodes."""
-    nodes = written(numbered(h.nodes().select("id", F.col("side").cast("int").alias("side")), "id", "side"), "nodes")
+    table = written(numbered(h.nodes(), "id", "side"), "numbered-nodes")
 
-    def side(which: int, link: str, number: str) -> DataFrame:
-        return nodes.where(F.col("side") == which).select(F.col("id").alias(link), F.col("number").alias(number))
+    def side(which: int, link: str) -> DataFrame:
+        return table.where(F.col("side") == which).select(F.col("id").alias(link), F.col("number").alias(f"{link}_number"))
 
-    links = h.incidence.join(side(VERTEX_SIDE, "vertex_id", "vertex"), "vertex_id")
-    links = links.join(side(HYPEREDGE_SIDE, "hyperedge_id", "hyperedge"), "hyperedge_id")
-    return NumberedGraph(nodes, written(links.select("vertex", "hyperedge"), "links"))
+    links = h.incidence.join(side(VERTEX_SIDE, "vertex_id"), "vertex_id").join(side(HYPEREDGE_SIDE, "hyperedge_id"), "hyperedge_id")
+    links = links.select(F.col("vertex_id_number").alias("vertex_id"), F.col("hyperedge_id_number").alias("hyperedge_id"))
+    return NumberedGraph(table, written(links, "numbered-links"))

@@ -28,15 +28,14 @@ def labels_of(h: Hypergraph, max_rounds: int = cc.DEFAULT_MAX_ROUNDS) -> DataFra
     An id that occurs on both sides stands for two nodes.
     """
     graph = number_graph(h)
-    labels = numbered_labels(graph, max_rounds)
-    return graph.named(labels.join(graph.nodes, "number"), "component", "component").select("id", "side", "component")
+    return graph.named(numbered_labels(graph, max_rounds), "id", "component")
 
 
 def numbered_labels(graph: NumberedGraph, max_rounds: int = cc.DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """``(number, component)``: each node's component by the number of its smallest node."""
-    edges = graph.links.select(F.col("vertex").alias("src"), F.col("hyperedge").alias("dst"))
-    labels = cc.component_labels(graph.nodes.select(F.col("number").alias("id")), edges, max_rounds)
-    return labels.withColumnRenamed("id", "number")
+    """``(id, side, component)`` by number: a component's label is its smallest node."""
+    edges = graph.incidence.select(F.col("vertex_id").alias("src"), F.col("hyperedge_id").alias("dst"))
+    nodes = graph.nodes().select("id", F.col("side").cast("int").alias("side"))
+    return nodes.join(cc.component_labels(nodes.select("id"), edges, max_rounds), "id")
 
 
 def component_depths(spark: SparkSession, root: str) -> DataFrame:
@@ -47,11 +46,12 @@ def component_depths(spark: SparkSession, root: str) -> DataFrame:
     """
     graph = number_graph(load_hypergraph(spark, root))
     labels = written(numbered_labels(graph), "labels")
-    links = graph.links.join(labels, F.col("vertex") == F.col("number")).select("component", F.col("vertex").alias("a"), F.col("hyperedge").alias("b"))
+    component = labels.select(F.col("id").alias("a"), "component")
+    links = graph.incidence.select(F.col("vertex_id").alias("a"), F.col("hyperedge_id").alias("b")).join(component, "a")
     sizes = labels.groupBy("component").agg(F.count("*").alias("nodes"))
-    depths = sizes.join(diameters(written(links, "component-links")), "component", "left")
+    depths = sizes.join(diameters(written(links.select("component", "a", "b"), "component-links")), "component", "left")
     depths = depths.select("component", "nodes", F.coalesce("diameter", F.lit(0)).cast("long").alias("diameter"))
-    return graph.named(depths, "component", "component").select("component", "nodes", "diameter")
+    return graph.named(depths, "component")
 
 
 def connected_components(spark: SparkSession, root: str) -> DataFrame:

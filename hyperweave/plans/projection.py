@@ -16,6 +16,7 @@ from hyperweave.operators import clustering as cl
 from hyperweave.operators import degrees as deg
 from hyperweave.operators import projection as pr
 from hyperweave.operators.model import Hypergraph
+from hyperweave.operators.numbering import NumberedGraph, number_graph
 from hyperweave.operators.scalars import bounded_frame, side_by_side
 from hyperweave.plans.graph import H_CTES
 from hyperweave.session import written
@@ -33,13 +34,14 @@ class Projection:
     feed several branches of some queries (degrees, triangles, overlaps), which
     prune different columns, so Spark could not share their shuffles by itself.
     With ``reuse`` each piece is therefore written once to a table of this run.
+    Over a numbered graph pairs take two numbers instead of two long ids.
     """
 
-    def __init__(self, h: Hypergraph, hot_size: int = pr.DEFAULT_HOT_SIZE, reuse: bool = True):
+    def __init__(self, h: Hypergraph | NumberedGraph, hot_size: int = pr.DEFAULT_HOT_SIZE, reuse: bool = True):
         self.h = h
         self.hot_size = hot_size
         self.keep = written if reuse else (lambda piece, name: piece)
-        self.vertices = self.keep(h.vertices(), "vertices")
+        self.vertices = h.vertices() if isinstance(h, NumberedGraph) else self.keep(h.vertices(), "vertices")
         self.shared = self.keep(pr.shared_counts(h.incidence, hot_size), "pairs")
         self.pairs = self.shared.select("src", "dst")
         self.degrees = self.keep(pr.projection_degrees(self.pairs, self.vertices), "projection-degrees")
@@ -232,7 +234,8 @@ def approx_degree_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
 
 def local_clustering(spark: SparkSession, root: str) -> DataFrame:
     """``(id, degree, triangles, coefficient)`` for every vertex of H."""
-    return _p(spark, root, reuse=True).local_clustering()
+    graph = number_graph(load_hypergraph(spark, root))
+    return graph.named(Projection(graph).local_clustering(), "id")
 
 
 def average_clustering_of(p: Projection) -> DataFrame:
@@ -241,12 +244,12 @@ def average_clustering_of(p: Projection) -> DataFrame:
 
 def average_clustering(spark: SparkSession, root: str) -> DataFrame:
     """One row: mean local clustering over all vertices, zeros included."""
-    return average_clustering_of(_p(spark, root, reuse=True))
+    return average_clustering_of(Projection(number_graph(load_hypergraph(spark, root))))
 
 
 def projection_triangles(spark: SparkSession, root: str) -> DataFrame:
     """One row: the number of triangles of P."""
-    return _p(spark, root, reuse=True).triangles().agg(F.count("*").alias("triangles"))
+    return Projection(number_graph(load_hypergraph(spark, root))).triangles().agg(F.count("*").alias("triangles"))
 
 
 def bipartite_clustering(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyperweave.operators import degrees as deg
+from hyperweave.operators.numbering import number_graph
 from hyperweave.operators.scalars import side_by_side
 from hyperweave.plans import components as comp
 from hyperweave.plans import projection as proj
@@ -16,13 +17,13 @@ from hyperweave.sources.property_graph import load_hypergraph
 
 def graph_profile(spark: SparkSession, root: str) -> DataFrame:
     """One row: sizes, mean size and degree, components, largest share, pairs, clustering."""
-    h = load_hypergraph(spark, root).stored()
+    h = number_graph(load_hypergraph(spark, root))
     p = proj.Projection(h)
     return side_by_side(
         h.vertices().agg(F.count("*").alias("vertices"), F.avg("degree").alias("mean_degree")),
         h.hyperedges().agg(F.count("*").alias("hyperedges"), F.avg("degree").alias("mean_size")),
         h.incidence.agg(F.count("*").alias("incidences")),
-        comp.summary_of(comp.labels_of(h)),
+        comp.summary_of(comp.numbered_labels(h)),
         p.pairs.agg(F.count("*").alias("pairs")),
         proj.average_clustering_of(p),
     ).select(
@@ -39,13 +40,13 @@ def dump_to_graph_figures(spark: SparkSession, root: str, path: str | None = Non
     """
     path = path or output_dir(spark, "dump_graph_csv")
     write_dump_graph(spark, root, path)
-    h = load_hypergraph(spark, path).stored()
+    h = number_graph(load_hypergraph(spark, path))
     p = proj.Projection(h)
     return side_by_side(
         p.vertices.agg(F.count("*").alias("vertices")),
         h.hyperedges().agg(F.count("*").alias("hyperedges"), F.avg("degree").alias("mean_size")),
         p.vertices.agg(F.avg("degree").alias("mean_degree"), F.max("degree").alias("max_degree")),
-        comp.summary_of(comp.labels_of(h)).select("components", "largest_share"),
+        comp.summary_of(comp.numbered_labels(h)).select("components", "largest_share"),
         proj.edge_inflation_of(p),
         p.degrees.agg(F.avg("degree").alias("mean_projection_degree"), F.max("degree").alias("max_projection_degree")),
         proj.average_clustering_of(p),
@@ -57,9 +58,9 @@ def dump_to_graph_figures(spark: SparkSession, root: str, path: str | None = Non
 
 def compare_representations(spark: SparkSession, root: str) -> DataFrame:
     """Two rows, hypergraph and projection: edges, degrees, clustering, components, inflation, density."""
-    h = load_hypergraph(spark, root).stored()
+    h = number_graph(load_hypergraph(spark, root))
     p = proj.Projection(h)
-    labels = comp.labels_of(h)
+    labels = comp.numbered_labels(h)
     vdeg = deg.degree_summary(p.vertices)
     pdeg = deg.degree_summary(p.degrees)
     hyper = (
@@ -97,20 +98,21 @@ def compare_representations(spark: SparkSession, root: str) -> DataFrame:
 
 def vertex_report(spark: SparkSession, root: str) -> DataFrame:
     """Per vertex: degree, co-members, triangles, both clustering coefficients, component."""
-    h = load_hypergraph(spark, root).stored()
+    h = number_graph(load_hypergraph(spark, root))
     p = proj.Projection(h)
     local = p.local_clustering().select(
         "id", F.col("degree").alias("projection_degree"), "triangles", F.col("coefficient").alias("local_clustering")
     )
     bip = p.bipartite_clustering().select("id", F.col("coefficient").alias("bipartite_clustering"))
-    labels = comp.labels_of(h).where(F.col("side") == 0).select("id", "component")
-    return (
+    labels = comp.numbered_labels(h).where(F.col("side") == 0).select("id", "component")
+    report = (
         p.vertices.select("id", "degree")
         .join(local, "id")
         .join(bip, "id")
         .join(labels, "id")
         .select("id", "degree", "projection_degree", "triangles", "local_clustering", "bipartite_clustering", "component")
     )
+    return h.named(report, "id", "component")
 
 
 # Reference SQL (DuckDB dialect) combining the projection and component
