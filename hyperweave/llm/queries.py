@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hyperweave.llm import chat, language, merkle, mixing, nearest, ngram_join, packing, page_text, ranked_search, repeats, sharding, token_files
 from hyperweave.llm import near_vectors as near
-from hyperweave.session import scratch_dir
+from hyperweave.session import output_dir
 from hyperweave.sources.tables import read_table
 
 #: Remainder of a document id's checksum by 4 that is held out of training.
@@ -68,7 +68,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def token_index(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files and return what the files hold of each."""
-    path = scratch_dir(spark, "token-files")
+    path = output_dir(spark, "token_files")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(read_table(spark, root, "documents"), path, tokenizer, end_id=2)
     return token_files.read_token_counts(spark, path)
@@ -111,7 +111,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that match each benchmark item best by their terms."""
-    index = ranked_search.build_index(read_table(spark, root, "documents"), scratch_dir(spark, "search-index"))
+    index = ranked_search.build_index(read_table(spark, root, "documents"), output_dir(spark, "search_index"))
     return ranked_search.search(index, read_table(spark, root, "benchmark"))
 
 
