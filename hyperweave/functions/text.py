@@ -41,6 +41,11 @@ def parse_year(col: Column | str) -> Column:
     return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
 
 
+def utc_month(col: Column | str) -> Column:
+    """First day of the UTC month of a timestamp, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(_col(col)) / 86_400).cast("int")), "month")
+
+
 def abbreviate_name(col: Column | str) -> Column:
     """Every token but the last becomes its first character and a dot.
 

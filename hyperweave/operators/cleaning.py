@@ -116,6 +116,24 @@ def _kept(prep: DataFrame, years, min_members: int):
     return ok & F.col("members").isNotNull() & (F.size("members") >= min_members)
 
 
+def kept_rows(
+    rows: DataFrame, years: tuple[int, int] | None = DEFAULT_YEARS, min_members: int = DEFAULT_MIN_MEMBERS
+) -> DataFrame:
+    """Rows that pass every rule but the choice of one per key, as records with ``loaded_at``."""
+    prep = _prepared(rows)
+    return prep.filter(_kept(prep, years, min_members)).select(
+        "key", "title", F.col("_year").cast("string").alias("year"), "venue", "members", "loaded_at"
+    )
+
+
+def latest_records(kept: DataFrame) -> DataFrame:
+    """One record per key of :func:`kept_rows`, ``loaded_at`` included.
+
+    Its result can be merged with later rows by taking the latest records of both.
+    """
+    return latest_per_key(kept, "key", "loaded_at", ["title", "year", "venue", "members"])
+
+
 def clean_publications(
     rows: DataFrame, years: tuple[int, int] | None = DEFAULT_YEARS, min_members: int = DEFAULT_MIN_MEMBERS
 ) -> DataFrame:
@@ -123,11 +141,7 @@ def clean_publications(
 
     ``years=None`` keeps every parseable year.
     """
-    prep = _prepared(rows)
-    kept = prep.filter(_kept(prep, years, min_members)).select(
-        "key", "title", F.col("_year").cast("string").alias("year"), "venue", "members", "loaded_at"
-    )
-    return latest_per_key(kept, "key", "loaded_at", ["title", "year", "venue", "members"]).drop("loaded_at")
+    return latest_records(kept_rows(rows, years, min_members)).drop("loaded_at")
 
 
 def rejection_counts(

@@ -104,7 +104,7 @@ def component_labels(
             e = written(rewire(e, written(smaller_min(e), least)), edge_table)
             used += [least, edge_table]
         for table in used[:-1]:
-            remove_scratch(spark, f"{base}/{table}")
+            remove_scratch(f"{base}/{table}")
     labels = smaller_min(e).select(F.col("b").alias("id"), F.col("m").alias("_label"))
     return (
         nodes.select("id")

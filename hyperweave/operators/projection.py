@@ -11,10 +11,10 @@ is dropped or capped; small groups take a single bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hyperweave.operators.scalars import side_by_side
+from hyperweave.operators.scalars import bounded_frame, side_by_side
 
 DEFAULT_HOT_SIZE = 1024
 
@@ -63,6 +63,39 @@ def shared_counts(incidence: DataFrame, hot_size: int = DEFAULT_HOT_SIZE) -> Dat
     return member_pairs(incidence, hot_size=hot_size).groupBy("src", "dst").agg(F.count("*").alias("shared"))
 
 
+def strongest_pairs(incidence: DataFrame, vertex_degrees: DataFrame, k: int, probe: int = 500) -> DataFrame:
+    """``(src, dst, shared)`` of all pairs that share as many hyperedges as the ``k``-th strongest, or more.
+
+    The pairs among the ``probe`` vertices of highest degree give a bound t: at
+    least ``k`` pairs share t hyperedges. Two vertices that do so meet in one of
+    their first d - t + 1 hyperedges, d being a vertex's degree, whatever common
+    order the hyperedges have. With small ones first, only those few are expanded
+    to pairs; large hyperedges, which make the most pairs, are hardly touched.
+    """
+    best = bounded_frame(vertex_degrees.orderBy(F.desc("degree"), "id").limit(probe).select(F.col("id").alias("vertex_id")), probe)
+    known = shared_counts(incidence.join(best, "vertex_id", "left_semi")).orderBy(F.desc("shared")).limit(k).agg(F.min("shared"), F.count("*")).first()
+    least = known[0] if known[1] == k else 1
+    return verified_pairs(incidence, candidate_pairs(incidence, vertex_degrees, least), least)
+
+
+def candidate_pairs(incidence: DataFrame, vertex_degrees: DataFrame, least: int) -> DataFrame:
+    """``(src, dst)``: pairs that may share ``least`` hyperedges, no such pair left out."""
+    sizes = incidence.groupBy("hyperedge_id").agg(F.count("*").alias("size"))
+    degrees = vertex_degrees.where(F.col("degree") >= least).select(F.col("id").alias("vertex_id"), "degree")
+    place = F.row_number().over(Window.partitionBy("vertex_id").orderBy("size", "hyperedge_id"))
+    placed = incidence.join(degrees, "vertex_id").join(sizes, "hyperedge_id").withColumn("place", place)
+    first = placed.where(F.col("place") <= F.col("degree") - least + 1).select("vertex_id", "hyperedge_id")
+    return member_pairs(first).select("src", "dst").distinct()
+
+
+def verified_pairs(incidence: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
+    """``(src, dst, shared)`` of the given pairs that share at least ``least`` hyperedges."""
+    of_src = incidence.select(F.col("vertex_id").alias("src"), "hyperedge_id")
+    of_dst = incidence.select(F.col("vertex_id").alias("dst"), "hyperedge_id")
+    common = pairs.join(of_src, "src").join(of_dst, ["dst", "hyperedge_id"])
+    return common.groupBy("src", "dst").agg(F.count("*").alias("shared")).where(F.col("shared") >= least)
+
+
 def pair_overlap(incidence: DataFrame, vertex_degrees: DataFrame, hot_size: int = DEFAULT_HOT_SIZE) -> DataFrame:
     """``(src, dst, shared, jaccard)`` with jaccard = shared / (deg src + deg dst - shared)."""
     return with_jaccard(shared_counts(incidence, hot_size), vertex_degrees)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import broadcast
 
 
 def side_by_side(*frames: DataFrame) -> DataFrame:
@@ -22,10 +23,10 @@ def bounded_frame(df: DataFrame, bound: int) -> DataFrame:
 
     For results whose size a parameter fixes (a top-k set and what is chosen
     from it) that several branches of a plan reuse: the plan then holds the
-    rows instead of re-deriving them from the full tables at every use, and
-    joins against them can be broadcast because their size is checked here.
+    rows instead of re-deriving them from the full tables at every use. As its
+    size is checked here, the frame carries a broadcast hint for joins.
     """
     rows = df.limit(bound + 1).collect()
     if len(rows) > bound:
         raise ValueError(f"expected at most {bound} rows, got more")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return broadcast(df.sparkSession.createDataFrame(rows, df.schema))

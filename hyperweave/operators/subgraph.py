@@ -1,8 +1,8 @@
 """Neighbourhoods, induced subgraphs and within-side ranks.
 
-The hub view starts from a top-k vertex set, whose size is bounded by k, so
-the small node sets here are broadcast to the joins against the full
-incidence table; the incidence table itself is never shuffled for them.
+Node sets come as any table. A caller that has checked a set's size passes it
+with a broadcast hint, as :func:`~hyperweave.operators.scalars.bounded_frame`
+gives it; then the incidence table is never shuffled for it.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from hyperweave.operators.model import HYPEREDGE_SIDE, VERTEX_SIDE
 
 
 def neighbors_of(incidence: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(id, neighbor)``: the hyperedges of each vertex in the bounded set ``ids``."""
-    chosen = F.broadcast(ids.select(F.col("id").alias("vertex_id")).distinct())
+    """``(id, neighbor)``: the hyperedges of each vertex in the set ``ids``."""
+    chosen = ids.select(F.col("id").alias("vertex_id"))
     return incidence.join(chosen, "vertex_id", "left_semi").select(
         F.col("vertex_id").alias("id"), F.col("hyperedge_id").alias("neighbor")
     )
@@ -37,13 +37,13 @@ def union_nodes(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def except_nodes(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Ids of ``a`` that are not in ``b``."""
-    return a.select("id").distinct().join(b.select("id"), "id", "left_anti")
+    """Rows of ``a`` whose id is not in ``b``."""
+    return a.join(b.select("id"), "id", "left_anti")
 
 
 def induced_links(incidence: DataFrame, node_ids: DataFrame) -> DataFrame:
-    """``(vertex_id, hyperedge_id)``: links with both ends in a bounded node set."""
-    n = F.broadcast(node_ids.select("id").distinct())
+    """``(vertex_id, hyperedge_id)``: links with both ends in a node set."""
+    n = node_ids.select("id")
     return incidence.join(
         n.select(F.col("id").alias("vertex_id")), "vertex_id", "left_semi"
     ).join(n.select(F.col("id").alias("hyperedge_id")), "hyperedge_id", "left_semi").select(

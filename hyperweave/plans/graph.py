@@ -17,23 +17,27 @@ from hyperweave.operators import subgraph as sub
 from hyperweave.operators.model import HYPEREDGE_SIDE, VERTEX_SIDE, Hypergraph
 from hyperweave.operators.scalars import bounded_frame, side_by_side
 from hyperweave.session import output_dir
-from hyperweave.sources.property_graph import load_graph, load_hypergraph, property_tables, save_graph
+from hyperweave.sources.property_graph import load_graph, load_hypergraph, property_tables, raw_links, save_graph
 from hyperweave.sources.tables import read_table
 
 TOP_K = 30
 PER_VERTEX = 4
 
 
-def load_property_graph(spark: SparkSession, root: str) -> DataFrame:
+def load_property_graph(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Every node of H: ``node_id, side, listed, degree``.
 
     Repeated links collapse, link endpoints missing from the node tables are
-    added with ``listed = false``, and unlinked listed nodes have degree 0.
+    added with ``listed = false``, and unlinked listed nodes have degree 0. The
+    links that were repeated and the endpoints that were missing are written as
+    ``repeated_links`` and ``dangling_endpoints``.
     """
-    h = load_hypergraph(spark, root)
-    return h.nodes().select(
-        F.col("id").alias("node_id"), F.col("side").cast("int").alias("side"), "listed", "degree"
-    )
+    path = path or output_dir(spark, "property_graph")
+    links = raw_links(spark, root).groupBy("vertex_id", "hyperedge_id").agg(F.count("*").alias("rows"))
+    links.where("rows > 1").write.mode("overwrite").parquet(f"{path}/repeated_links")
+    nodes = load_hypergraph(spark, root).nodes().select(F.col("id").alias("node_id"), F.col("side").cast("int").alias("side"), "listed", "degree")
+    nodes.where(~F.col("listed")).write.mode("overwrite").parquet(f"{path}/dangling_endpoints")
+    return nodes
 
 
 def graph_consistency_check(spark: SparkSession, root: str) -> DataFrame:
@@ -122,48 +126,54 @@ def top_vertices(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     return top_vertices_of(load_hypergraph(spark, root), k)
 
 
-def _hub_parts(h: Hypergraph, k: int, per_vertex: int):
-    """The pieces of the hub view. Top vertices, chosen hyperedges and their
-    links are bounded by ``k`` and ``per_vertex``, so each is computed once and
-    carried as rows; every later step joins them against the full tables."""
+def _chosen_nodes(h: Hypergraph, k: int, per_vertex: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Top vertices, the hyperedges chosen for them, and the ids of both.
+
+    Their numbers are bounded by ``k`` and ``per_vertex``, so each is computed once
+    and carried as rows; every later step joins them against the full tables.
+    """
     top = bounded_frame(top_vertices_of(h, k), k)
-    near = sub.neighbors_of(h.incidence, top)
-    chosen = bounded_frame(sub.first_k_neighbors(near, per_vertex), k * per_vertex)
-    node_ids = sub.union_nodes(top, chosen.select(F.col("neighbor").alias("id")))
-    links = bounded_frame(sub.induced_links(h.incidence, node_ids), (k + k * per_vertex) ** 2)
-    return top, near, chosen, node_ids, links
+    chosen = bounded_frame(sub.first_k_neighbors(sub.neighbors_of(h.incidence, top), per_vertex), k * per_vertex)
+    return top, chosen, sub.union_nodes(top, chosen.select(F.col("neighbor").alias("id")))
+
+
+def _hub_parts(h: Hypergraph, k: int, per_vertex: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Top vertices, chosen hyperedges and the links among them."""
+    top, chosen, ids = _chosen_nodes(h, k, per_vertex)
+    both = bounded_frame(ids, k + k * per_vertex)
+    return top, chosen, bounded_frame(sub.induced_links(h.incidence, both), (k + k * per_vertex) ** 2)
 
 
 def neighbors_of(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """``(id, neighbor)``: hyperedges of each of the top ``k`` vertices."""
     h = load_hypergraph(spark, root)
-    return sub.neighbors_of(h.incidence, top_vertices_of(h, k))
+    return sub.neighbors_of(h.incidence, bounded_frame(top_vertices_of(h, k), k))
 
 
 def first_k_neighbors(spark: SparkSession, root: str, k: int = TOP_K, per_vertex: int = PER_VERTEX) -> DataFrame:
     """At most ``per_vertex`` smallest hyperedge ids of each top vertex."""
-    return _hub_parts(load_hypergraph(spark, root), k, per_vertex)[2]
+    return _chosen_nodes(load_hypergraph(spark, root), k, per_vertex)[1]
 
 
 def union_nodes(spark: SparkSession, root: str, k: int = TOP_K, per_vertex: int = PER_VERTEX) -> DataFrame:
     """Distinct ids of the top vertices and their chosen hyperedges."""
-    return _hub_parts(load_hypergraph(spark, root), k, per_vertex)[3]
+    return _chosen_nodes(load_hypergraph(spark, root), k, per_vertex)[2]
 
 
 def induced_subgraph(spark: SparkSession, root: str, k: int = TOP_K, per_vertex: int = PER_VERTEX) -> DataFrame:
     """Links of H with both ends among the top vertices and their chosen hyperedges."""
-    return _hub_parts(load_hypergraph(spark, root), k, per_vertex)[4]
+    return _hub_parts(load_hypergraph(spark, root), k, per_vertex)[2]
 
 
 def side_rank(spark: SparkSession, root: str, k: int = TOP_K, per_vertex: int = PER_VERTEX) -> DataFrame:
     """Within-side degree rank and position of every hub-subgraph node."""
-    top, _, chosen, _, links = _hub_parts(load_hypergraph(spark, root), k, per_vertex)
+    top, chosen, links = _hub_parts(load_hypergraph(spark, root), k, per_vertex)
     return sub.side_rank(top, chosen, links)
 
 
 def hub_view(h: Hypergraph, k: int = TOP_K, per_vertex: int = PER_VERTEX) -> tuple[DataFrame, DataFrame]:
     """``(nodes, links)`` of the hub subgraph, nodes ranked and labelled."""
-    top, _, chosen, _, links = _hub_parts(h, k, per_vertex)
+    top, chosen, links = _hub_parts(h, k, per_vertex)
     ranked = sub.side_rank(top, chosen, links)
     names = _labels_of(h.vertex_rows, "name", ranked, VERTEX_SIDE).select(
         "id", "side", abbreviate_name("label").alias("label")
@@ -184,9 +194,18 @@ def _labels_of(rows: DataFrame, attr: str, ranked: DataFrame, side: int) -> Data
     )
 
 
-def hub_subgraph(spark: SparkSession, root: str, k: int = TOP_K, per_vertex: int = PER_VERTEX) -> DataFrame:
-    """Hub view nodes: ``id, side, degree, rank, position, label``."""
-    return hub_view(load_hypergraph(spark, root), k, per_vertex)[0]
+def hub_subgraph(
+    spark: SparkSession, root: str, k: int = TOP_K, per_vertex: int = PER_VERTEX, path: str | None = None
+) -> DataFrame:
+    """Hub view nodes: ``id, side, degree, rank, position, label``.
+
+    Nodes and their links are written together as ``nodes`` and ``links``.
+    """
+    path = path or output_dir(spark, "hub_subgraph")
+    nodes, links = hub_view(load_hypergraph(spark, root), k, per_vertex)
+    nodes.write.mode("overwrite").parquet(f"{path}/nodes")
+    links.write.mode("overwrite").parquet(f"{path}/links")
+    return spark.read.parquet(f"{path}/nodes")
 
 
 def hub_subgraph_links(spark: SparkSession, root: str, k: int = TOP_K, per_vertex: int = PER_VERTEX) -> DataFrame:

@@ -18,6 +18,7 @@ from hyperweave.operators import projection as pr
 from hyperweave.operators.model import Hypergraph
 from hyperweave.operators.numbering import NumberedGraph, number_graph
 from hyperweave.operators.scalars import bounded_frame, side_by_side
+from hyperweave.operators.subgraph import except_nodes
 from hyperweave.plans.graph import H_CTES
 from hyperweave.session import written
 from hyperweave.sources.property_graph import load_hypergraph
@@ -143,7 +144,7 @@ def top_projection_subgraph(spark: SparkSession, root: str, k: int = TOP_PROJECT
 
 
 def top_subgraph_of(p: Projection, k: int) -> DataFrame:
-    top = F.broadcast(bounded_frame(top_projection_vertices_of(p, k).select("id"), k))
+    top = bounded_frame(top_projection_vertices_of(p, k).select("id"), k)
     inside = p.pairs.join(top.select(F.col("id").alias("src")), "src", "left_semi").join(
         top.select(F.col("id").alias("dst")), "dst", "left_semi"
     ).select("src", "dst")
@@ -167,17 +168,15 @@ def isolated_projection_vertices(spark: SparkSession, root: str) -> DataFrame:
     """``(id, degree)``: vertices with no co-member, with their hyperedge count."""
     p = _p(spark, root)
     ends = p.pairs.select(F.explode(F.array("src", "dst")).alias("id"))
-    return p.vertices.join(ends, "id", "left_anti").select("id", "degree")
+    return except_nodes(p.vertices, ends).select("id", "degree")
 
 
 def top_coauthor_pairs(spark: SparkSession, root: str, k: int = TOP_PAIRS_K) -> DataFrame:
     """The ``k`` pairs sharing the most hyperedges; ties by jaccard, then ids."""
-    return (
-        _p(spark, root)
-        .overlap()
-        .orderBy(F.desc("shared"), F.desc("jaccard"), F.asc("src"), F.asc("dst"))
-        .limit(k)
-    )
+    graph = number_graph(load_hypergraph(spark, root))
+    shared = pr.strongest_pairs(graph.incidence, graph.vertices(), k)
+    ranked = pr.with_jaccard(shared, graph.vertices()).orderBy(F.desc("shared"), F.desc("jaccard"), F.asc("src"), F.asc("dst"))
+    return graph.named(ranked.limit(k), "src", "dst")
 
 
 def dual_projection_size(spark: SparkSession, root: str) -> DataFrame:

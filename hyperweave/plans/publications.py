@@ -26,11 +26,22 @@ from hyperweave.sources.tables import publications
 CHANGES_SINCE = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
-def clean_publications(spark: SparkSession, root: str) -> DataFrame:
-    """Clean records ``key, title, year, venue, members``: one per key, years 2022-2025."""
+def _records(spark: SparkSession, root: str) -> DataFrame:
     return cln.clean_publications(publications(spark, root))
 
 
+def clean_publications(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Clean records ``key, title, year, venue, members``: one per key, years 2022-2025.
+
+    They are written as table ``records`` for later jobs, beside the numbers of
+    rows that each rule removed, as ``rejected``.
+    """
+    path = path or output_dir(spark, "clean_publications")
+    _records(spark, root).write.mode("overwrite").parquet(f"{path}/records")
+    cln.rejection_counts(publications(spark, root)).write.mode("overwrite").parquet(f"{path}/rejected")
+    return spark.read.parquet(f"{path}/records")
+
+
 def rejected_publication_counts(spark: SparkSession, root: str) -> DataFrame:
     """``(rule, rows)``: rows removed by each cleaning rule, first failing rule counted."""
     return cln.rejection_counts(publications(spark, root))
@@ -63,7 +74,7 @@ def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def cap_records(spark: SparkSession, root: str, n: int = cln.DEFAULT_CAP) -> DataFrame:
     """The ``n`` clean records with the smallest keys."""
-    return cln.cap_records(clean_publications(spark, root), n)
+    return cln.cap_records(_records(spark, root), n)
 
 
 def record_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -73,22 +84,22 @@ def record_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def explode_members(spark: SparkSession, root: str) -> DataFrame:
     """``(hyperedge_id, key, vertex_id, name)`` per record and member occurrence."""
-    return model.explode_members(clean_publications(spark, root))
+    return model.explode_members(_records(spark, root))
 
 
 def build_vertices(spark: SparkSession, root: str) -> DataFrame:
     """``(id, name)`` per distinct member name of the clean records."""
-    return model.build_vertices(clean_publications(spark, root))
+    return model.build_vertices(_records(spark, root))
 
 
 def build_hyperedges(spark: SparkSession, root: str) -> DataFrame:
     """``(id, key, title, year, venue)`` per clean record."""
-    return model.build_hyperedges(clean_publications(spark, root))
+    return model.build_hyperedges(_records(spark, root))
 
 
 def build_incidence(spark: SparkSession, root: str) -> DataFrame:
     """``(id, vertex_id, hyperedge_id)`` per distinct member-record link."""
-    return model.build_incidence(clean_publications(spark, root))
+    return model.build_incidence(_records(spark, root))
 
 
 def build_graph_tables(rows: DataFrame, path: str) -> DataFrame:
@@ -160,7 +171,7 @@ def graph_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def write_records_xml(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write clean records as flat XML and return what reading it back yields."""
     path = path or output_dir(spark, "records_xml")
-    write_xml(clean_publications(spark, root), path)
+    write_xml(_records(spark, root), path)
     return read_records_xml(spark, path)
 
 
@@ -215,7 +226,7 @@ def component_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def venue_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per venue (null venues together): records, distinct members, mean distinct members per record."""
-    records = clean_publications(spark, root)
+    records = _records(spark, root)
     per_record = records.select("venue", "members", F.size(F.array_distinct("members")).alias("k"))
     stats = per_record.groupBy("venue").agg(F.count("*").alias("records"), F.avg("k").alias("mean_size"))
     names = (
@@ -235,7 +246,7 @@ def venue_overlap(spark: SparkSession, root: str) -> DataFrame:
     published in, and an author of very many venues is spread over several tasks.
     """
     links = (
-        clean_publications(spark, root)
+        _records(spark, root)
         .where(F.col("venue") != "")
         .select(F.col("venue").alias("vertex_id"), F.explode("members").alias("hyperedge_id"))
         .distinct()

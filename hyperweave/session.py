@@ -9,9 +9,12 @@ local-mode session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,8 +46,44 @@ def output_dir(spark: SparkSession, name: str) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a job's intermediate tables."""
-    return f"{shared_dir(spark)}/hyperweave/_scratch/{name}-{uuid.uuid4().hex}"
+    """A new folder for one run of a job's intermediate tables.
+
+    Results are read from there when they are used, so it stays until
+    :func:`remove_intermediate_tables` or the end of this Python process.
+    """
+    path = f"{shared_dir(spark)}/hyperweave/_scratch/{name}-{uuid.uuid4().hex}"
+    if not _scratch:
+        atexit.register(_remove_at_exit)
+    _scratch[path] = located(spark, path)
+    return path
+
+
+#: Scratch folders that this process made and hasn't removed, with their file systems.
+_scratch: dict[str, tuple[Any, Any]] = {}
+
+
+def located(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """A path as Hadoop knows it, and the file system it lies in."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def remove_intermediate_tables() -> None:
+    """Delete all scratch tables that this process has written.
+
+    For sessions that live long. Call it when the results returned so far have
+    been used or written: those still to be read may need the tables.
+    """
+    while _scratch:
+        p, files = _scratch.popitem()[1]
+        files.delete(p, True)
+
+
+def _remove_at_exit() -> None:
+    try:
+        remove_intermediate_tables()
+    except (OSError, Py4JError):  # Spark's process ended first and can't be asked any more
+        _scratch.clear()
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -61,13 +100,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in whatever store the path names."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, files = located(spark, path)
+    return files.exists(p)
 
 
-def remove_scratch(spark: SparkSession, path: str) -> None:
-    """Delete a table that this run wrote under ``scratch_dir`` and no longer reads."""
-    if "/hyperweave/_scratch/" not in path:
-        raise ValueError(f"not a scratch table: {path}")
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def remove_scratch(path: str) -> None:
+    """Delete a folder from :func:`scratch_dir`, or a table in it, that is no longer read."""
+    root = next((made for made in _scratch if path == made or path.startswith(f"{made}/")), None)
+    if root is None:
+        raise ValueError(f"not a scratch table of this process: {path}")
+    p, files = _scratch[root] if path != root else _scratch.pop(root)
+    files.delete(p if path == root else p.suffix(path[len(root) :]), True)

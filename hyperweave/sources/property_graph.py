@@ -25,6 +25,19 @@ def property_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     )
 
 
+def raw_links(spark: SparkSession, root: str) -> DataFrame:
+    """``(vertex_id, hyperedge_id)`` of every link row stored in ``root``, repeated ones included."""
+    tables = _exported(spark, root.rstrip("/"))
+    return tables[2].select(F.col("from_id").alias("vertex_id"), F.col("to_id").alias("hyperedge_id")) if tables else load_hypergraph(spark, root).incidence
+
+
+def _exported(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """The node and edge tables of an exported graph, if ``root`` holds one."""
+    if exists(spark, f"{root}/authored_edges.parquet"):
+        return property_tables(spark, root)
+    return read_graph_csv(spark, root) if exists(spark, f"{root}/edges") else None
+
+
 def save_graph(h: Hypergraph, path: str) -> None:
     """Write H as ``nodes`` and ``incidence`` Parquet tables under ``path``, replacing them."""
     h.nodes().write.mode("overwrite").parquet(f"{path}/nodes")
@@ -49,10 +62,8 @@ def load_hypergraph(spark: SparkSession, root: str) -> Hypergraph:
     a snapshot of H.
     """
     root = root.rstrip("/")
-    if exists(spark, f"{root}/authored_edges.parquet"):
-        return from_property_tables(*property_tables(spark, root))
-    if exists(spark, f"{root}/edges"):
-        return from_property_tables(*read_graph_csv(spark, root))
+    if tables := _exported(spark, root):
+        return from_property_tables(*tables)
     if exists(spark, f"{root}/vertices"):
         return Hypergraph(
             vertex_rows=spark.read.parquet(f"{root}/vertices").select("id", "name"),

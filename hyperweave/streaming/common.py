@@ -13,16 +13,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hyperweave.session import exists, shared_dir
+from hyperweave.session import exists, located, shared_dir
 
 #: Files that one micro-batch takes, so that a first run over a backlog is many bounded batches.
 FILES_PER_BATCH = 1_000
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = located(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 

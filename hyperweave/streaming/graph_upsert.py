@@ -3,10 +3,10 @@
 Rows that pass the cleaning rules feed a stateful ``min`` per key (latest
 load first, then the smallest payload), so a late or revised row replaces its
 key's record whatever order rows arrive in. Each micro-batch writes only the
-records whose winner changed, with their links, into its own partition. The
-current incidence table is the links of each hyperedge's newest version:
-links of a replaced record stop counting, and a vertex whose last link went
-disappears from the vertex table, which is derived from the links.
+records whose winner changed into its own partition. When a run has caught up,
+these changes are merged with the last version of the records and published as
+the next one with all graph tables: links of a replaced record are gone there,
+and so is a vertex whose last link went.
 """
 
 from __future__ import annotations
@@ -14,60 +14,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyperweave.functions.ids import HYPEREDGE_PREFIX, content_id
-from hyperweave.functions.text import clean_members, parse_year
-from hyperweave.operators.cleaning import DEFAULT_MIN_MEMBERS, DEFAULT_YEARS, has_key
-from hyperweave.operators.model import build_incidence
+from hyperweave.operators.cleaning import DEFAULT_MIN_MEMBERS, DEFAULT_YEARS, kept_rows
+from hyperweave.operators.model import build_hyperedges, build_incidence, build_vertices
 from hyperweave.plans.publications import BUILD_INCIDENCE_SQL
+from hyperweave.session import written
+from hyperweave.sources.versions import manifests, publish, read_published
 from hyperweave.streaming.common import read_batches, run_until_caught_up, state_dir, table_stream, write_batch
 
-_RECORD_SCHEMA = "key string, hyperedge_id string, title string, year string, venue string, members array<string>"
-_LINK_SCHEMA = "id string, vertex_id string, hyperedge_id string"
+RECORD = ("key", "title", "year", "venue", "members")
+_RECORD_SCHEMA = "key string, title string, year string, venue string, members array<string>"
 
 
-def _kept_rows(rows: DataFrame, years, min_members: int) -> DataFrame:
-    prep = rows.select(
-        F.col("pub_key").alias("key"), "title", parse_year("year").alias("_y"), "venue",
-        clean_members("authors").alias("members"), "loaded_at",
-    )
-    ok = has_key("key") & F.col("_y").between(*years) & (F.size("members") >= min_members)
-    return prep.where(ok).select(
-        "key", "title", F.col("_y").cast("string").alias("year"), "venue", "members", "loaded_at"
-    )
-
-
-def _apply_changes(changed: DataFrame, path: str, batch_id: int) -> None:
-    records = changed.select(
-        "key", content_id(HYPEREDGE_PREFIX, "key").alias("hyperedge_id"),
-        "w.title", "w.year", "w.venue", "w.members",
-    ).persist()
-    try:
-        write_batch(records, f"{path}/records", batch_id)
-        write_batch(build_incidence(records), f"{path}/links", batch_id)
-    finally:
-        records.unpersist()
-
+def published_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The graph tables as last published: ``records``, ``vertices``, ``hyperedges`` and ``incidence``."""
+    last = manifests(spark, path)[-1]
+    return {name: read_published(spark, last, name) for name in ("records", "vertices", "hyperedges", "incidence")}
 
-def current_incidence(spark: SparkSession, path: str) -> DataFrame:
-    """``(id, vertex_id, hyperedge_id)``: links of the newest version of every record."""
-    versions = read_batches(spark, f"{path}/records", _RECORD_SCHEMA)
-    newest = versions.groupBy("hyperedge_id").agg(F.max("batch_id").alias("batch_id"))
-    links = read_batches(spark, f"{path}/links", _LINK_SCHEMA)
-    return links.join(newest, ["hyperedge_id", "batch_id"], "left_semi").select("id", "vertex_id", "hyperedge_id")
 
+def publish_changes(spark: SparkSession, path: str) -> None:
+    """Fold the batches since the last version into a new one; without any, the last one stays.
 
-def current_records(spark: SparkSession, path: str) -> DataFrame:
-    """Clean records ``key, title, year, venue, members`` as of the last micro-batch."""
-    versions = read_batches(spark, f"{path}/records", _RECORD_SCHEMA)
-    newest = versions.groupBy("key").agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(newest, ["key", "batch_id"], "left_semi").select("key", "title", "year", "venue", "members")
-
-
-def current_vertices(spark: SparkSession, path: str) -> DataFrame:
-    """``(id, name)`` of vertices that still have a link."""
-    records = current_records(spark, path)
-    names = records.select(F.explode("members").alias("name")).distinct()
-    return names.select(content_id("a_", "name").alias("id"), "name")
+    A version holds all records, so only batches after it are read, however many came before.
+    """
+    last = next(iter(manifests(spark, path)[::-1]), None)
+    batches = read_batches(spark, f"{path}/records", _RECORD_SCHEMA).where(F.col("batch_id") > (last["batch"] if last else -1))
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    if newest is None and last:
+        return
+    versions = batches.select(*RECORD, "batch_id")
+    if last:
+        versions = versions.unionByName(read_published(spark, last, "records").withColumn("batch_id", F.lit(-1)))
+    winner = versions.groupBy("key").agg(F.max_by(F.struct(*RECORD), "batch_id").alias("r")).select("r.*")
+    records = written(winner, "records")
+    tables = {"records": records, "vertices": build_vertices(records), "hyperedges": build_hyperedges(records), "incidence": build_incidence(records)}
+    publish(spark, path, tables, {"batch": -1 if newest is None else newest})
 
 
 def incremental_graph_upsert(
@@ -77,23 +57,25 @@ def incremental_graph_upsert(
     years: tuple[int, int] = DEFAULT_YEARS,
     min_members: int = DEFAULT_MIN_MEMBERS,
 ) -> DataFrame:
-    """Fold newly arrived publication rows into the graph tables; return the incidence table."""
+    """Fold newly arrived publication rows into the graph tables; return the incidence table.
+
+    Vertices, hyperedges and incidence are published together as a new version.
+    """
     path = path or state_dir(spark, "graph_upsert", root)
-    kept = _kept_rows(table_stream(spark, root, "publications"), years, min_members)
+    kept = kept_rows(table_stream(spark, root, "publications"), years, min_members)
     winners = kept.groupBy("key").agg(
         F.min(F.struct((-F.unix_micros("loaded_at")).alias("neg_loaded"), "title", "year", "venue", "members")).alias("w")
     )
     q = (
         winners.writeStream.outputMode("update")
         .option("checkpointLocation", f"{path}/_checkpoints/records")
-        .foreachBatch(lambda df, batch_id: _apply_changes(df, path, batch_id))
+        .foreachBatch(lambda df, batch_id: write_batch(df.select("key", "w.title", "w.year", "w.venue", "w.members"), f"{path}/records", batch_id))
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(q)
-    return current_incidence(spark, path)
-
-
+    publish_changes(spark, path)
+    return published_tables(spark, path)["incidence"]
 
 # Reference SQL (DuckDB dialect): after all rows are folded in, the incidence
 # table equals that of a full rebuild.

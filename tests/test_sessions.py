@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from hyperweave.plans import components, graph, ingest, projection, publications, reports
+from hyperweave.session import located, remove_intermediate_tables, shared_dir
 
 
 def write_graph(spark, path, links):
@@ -27,6 +28,16 @@ def test_jobs_follow_replaced_tables(spark, tmp_path):
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
+def test_no_intermediate_table_outlives_its_use(spark, data_root):
+    remove_intermediate_tables()
+    folder, files = located(spark, f"{shared_dir(spark)}/hyperweave/_scratch")
+    before = len(files.listStatus(folder))
+    assert reports.vertex_report(spark, f"{data_root}/sf0.001").count() > 0
+    assert len(files.listStatus(folder)) > before
+    remove_intermediate_tables()
+    assert len(files.listStatus(folder)) == before
+
+
 @pytest.mark.parametrize("job", [publications.write_records_xml, publications.publications_to_graph_tables, graph.snapshot_graph, ingest.dump_to_graph_csv])
 def test_a_second_run_leaves_the_first_result_readable(spark, data_root, job):
     first = job(spark, f"{data_root}/sf0.001")

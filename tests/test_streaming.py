@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hyperweave.operators import cleaning, model
 from hyperweave.plans import ingest
+from hyperweave.sources.versions import manifests
 from hyperweave.streaming import daily_counts, graph_upsert, search_stream
 
 
@@ -53,7 +54,9 @@ def test_graph_upsert_across_runs_equals_rebuild(spark, data_root, workdir):
     final = graph_upsert.incremental_graph_upsert(spark, folder, out)
     want = model.build_incidence(cleaning.clean_publications(spark.read.parquet(f"{data_root}/sf0.001/publications.parquet")))
     assert _rows(final) == _rows(want)
-    vertices = graph_upsert.current_vertices(spark, out)
+    before = manifests(spark, out)
+    assert _rows(graph_upsert.incremental_graph_upsert(spark, folder, out)) == _rows(want) and manifests(spark, out) == before
+    vertices = graph_upsert.published_tables(spark, out)["vertices"]
     assert _rows(vertices) == _rows(model.build_vertices(cleaning.clean_publications(
         spark.read.parquet(f"{data_root}/sf0.001/publications.parquet"))))
 
