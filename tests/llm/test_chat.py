@@ -1,10 +1,13 @@
 """Formatted conversations read back exactly. All turns here are made up for the tests."""
 
+from hashlib import sha256
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from hyperweave.llm.chat import ChatTemplate, format_chats, read_chats
+from hyperweave.llm.queries import chat_digests
 
 SCHEMA = "conv_id long, turn int, role string, text string, turns int, formatted string"
 PIECES = ["\\", "\\\\", "\\t", "\\x", "\\e", "<|turn|>", "<|text|>", "<|end|>", "<|end|>\n", "<|", "|>", "\n", " ", "t", "é😀", "$1", "\\Q", "\\E"]
@@ -50,3 +53,15 @@ def test_templates_that_could_be_misread_are_refused():
 
 def test_no_rows(spark):
     assert format_chats(rows(spark, [])).count() == 0
+
+
+def test_digests_cover_turns_and_assistant_text(spark):
+    tricky = "\\### Assistant: </turn> ok"
+    turns = [(-7, 0, "user", tricky), (-7, 1, "assistant", tricky), (2, 1, "assistant", None), (2, 0, "user", "é"), (2, 2, "assistant", "b\n")]
+    got = {r.conv_id: r for r in chat_digests(rows(spark, turns)).collect()}
+    for conv in (-7, 2):
+        own = [(role, text or "") for c, _, role, text in sorted(turns, key=lambda t: t[:2]) if c == conv]
+        said = "".join(text for role, text in own if role == "assistant")
+        assert got[conv].n_turns == len(own)
+        assert got[conv].turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
+        assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(said), sha256(said.encode()).hexdigest())

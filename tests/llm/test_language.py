@@ -45,3 +45,25 @@ def test_more_languages_than_a_mask_has_bits(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = identify_language(docs, fit_language_filters(docs, max_docs=7000)).collect()
     assert all(r.lang_pred == r.lang for r in got)
+
+
+def test_scores_count_the_grams_that_most_texts_of_a_language_share(spark):
+    learnt = [(i, " ".join(w for w in "north south east west".split() if (i + len(w)) % 3), "aa") for i in range(9)]
+    learnt += [(10 + i, "nord sud est ouest", "bb") for i in range(9)]
+    schema = "doc_id long, text string, lang string"
+    filters = fit_language_filters(spark.createDataFrame(learnt, schema), min_share=0.5)
+
+    def grams(text):
+        raw = text.lower().encode()
+        return [raw[i : i + 4] for i in range(len(raw) - 3)]
+
+    common = {}
+    for lang in ("aa", "bb"):
+        own = [set(grams(t)) for _, t, k in learnt if k == lang]
+        common[lang] = {g for g in set().union(*own) if sum(g in o for o in own) >= len(own) / 2}
+    texts = ["North by west", "nord ouest!", "south est", "something else"]
+    got = {r.doc_id: r for r in identify_language(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], schema), filters).collect()}
+    for i, text in enumerate(texts):
+        shares = {k: sum(g in c for g in grams(text)) / len(grams(text)) for k, c in common.items()}
+        assert abs(got[i].score - max(shares.values())) < 0.1  # the filters' false positives
+        assert max(shares.values()) == 0 or got[i].lang_pred == max(shares, key=shares.get)

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from hyperweave.llm.packing import LENGTHS, best_fit, pack_documents
+from hyperweave.llm.packing import LENGTHS, best_fit, pack_documents, sequence_cost
 
 
 def packed(spark, texts, **options):
@@ -35,6 +35,37 @@ def test_items_go_where_they_fit_most_tightly():
     assert bins.tolist() == [0, 1, 1, 0] and offsets.tolist() == [900, 700, 0, 0] and lengths.tolist() == [1024, 1024]
 
 
+def plain_best_fit(sizes, lengths):
+    """Look through all open sequences for each item, longest items first."""
+    rest, opened, filled, placed = sum(sizes), [], [], {}
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        fits = [(opened[b] - filled[b], b) for b in range(len(opened)) if opened[b] - filled[b] >= sizes[i]]
+        if fits:
+            at = min(fits)[1]
+        else:
+            at = len(opened)
+            opened.append(min((x for x in lengths if x >= sizes[i]), key=lambda x: (sequence_cost(x) / min(x, rest), x)))
+            filled.append(0)
+        placed[i] = (at, filled[at])
+        filled[at] += sizes[i]
+        rest -= sizes[i]
+    return placed, [min(x for x in lengths if x >= n) for n in filled]
+
+
+def test_fills_sequences_as_looking_through_all_of_them_does():
+    rng = random.Random(4)
+    for _ in range(40):
+        lengths = sorted(rng.sample(range(20, 200), 3))
+        sizes = [rng.randint(1, lengths[-1]) for _ in range(rng.randint(1, 80))]
+        bins, offsets, closed = best_fit(np.array(sizes), lengths)
+        _, expected = plain_best_fit(sizes, lengths)
+        # Sequences with equal room may swap their items, so contents are compared by length.
+        assert sorted(closed.tolist()) == sorted(expected)
+        for b in set(bins.tolist()):
+            own = sorted((offsets[i], sizes[i]) for i in np.flatnonzero(bins == b))
+            assert [o for o, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))]
+
+
 def test_rows_that_repeat_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c")], "doc_id long, text string")
     got = pack_documents(docs).collect()

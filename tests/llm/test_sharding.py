@@ -1,9 +1,10 @@
 """Shards are balanced, slots gapless, and few documents move when shards are added."""
 
+import random
 import zlib
 from collections import Counter
 
-from hyperweave.llm.sharding import shard_documents
+from hyperweave.llm.sharding import bounded_loads, ring_nodes, shard_documents
 
 
 def table(spark, texts):
@@ -37,3 +38,31 @@ def test_repeated_and_null_ids_and_no_rows(spark):
     got = shard_documents(docs, shards=2).collect()
     assert sorted((r.shard, r.slot) for r in got) == [(0, 0), (0, 1), (1, 0), (1, 1)]
     assert shard_documents(docs.limit(0)).count() == 0
+
+
+def test_overflow_walks_clockwise_row_by_row():
+    """Every row by itself looks for the next shard with room, those in their own segment first."""
+    rng = random.Random(6)
+    for _ in range(60):
+        shards, segments = rng.randint(1, 6), 50
+        nodes = ring_nodes(shards, 3, segments)
+        counts = {s: rng.randint(1, 9) for s in rng.sample(range(segments), rng.randint(1, 30))}
+        total = sum(counts.values())
+        room = [total // shards + (s < total % shards) for s in range(shards)]
+        got = bounded_loads(counts, nodes, room)
+        left, expected, over = list(room), {}, []
+        for segment in sorted(counts):
+            at = next((i for i, (place, _) in enumerate(nodes) if place >= segment), 0)
+            for row in range(counts[segment]):
+                shard = nodes[at][1]
+                if left[shard]:
+                    left[shard] -= 1
+                    expected[segment, row] = shard
+                else:
+                    over.append((segment, row, at))
+        for segment, row, at in over:
+            while not left[nodes[at][1]]:
+                at = (at + 1) % len(nodes)
+            left[nodes[at][1]] -= 1
+            expected[segment, row] = nodes[at][1]
+        assert {(s, r): shard for s, first, end, shard, _ in got for r in range(first, end)} == expected
