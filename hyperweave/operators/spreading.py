@@ -1,6 +1,6 @@
 """Iterations over H in which values pass from vertices to their hyperedges and back.
 
-Each takes ``links``, the distinct ``(vertex_id, hyperedge_id)`` pairs of H, and
+Each but the last takes ``links``, the distinct ``(vertex_id, hyperedge_id)`` pairs of H, and
 never forms pairs of vertices: what a vertex hears from its co-members arrives
 through one partial aggregate per hyperedge. Every step is written as a table,
 so a lost executor costs one step and plans stay short.
@@ -8,9 +8,11 @@ so a lost executor costs one step and plans stay short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hyperweave.operators.components import component_labels
+from hyperweave.operators.projection import member_pairs
 from hyperweave.session import scratch_dir, written
 
 
@@ -97,3 +99,46 @@ def visit_rates(links: DataFrame, jump: float = 0.15, precision: float = 1e-4, m
         if error is None or error <= precision * least:
             return state.select("vertex_id", "rate")
     raise RuntimeError(f"visit rates not precise after {max_steps} steps")
+
+
+def core_numbers(links: DataFrame) -> DataFrame:
+    """``(vertex_id, core)``: the largest k for which a vertex is in a group where everybody shares k hyperedges with others of it.
+
+    A hyperedge counts for a vertex as long as any other member is in the group.
+    Every vertex starts with its degree as a bound and hears from each hyperedge
+    the largest bound among the other members. Its own becomes the largest k for
+    which k hyperedges say k or more. Bounds only fall, and where none falls any more
+    they are the core numbers (as in Lü and others, "The H-index of a network node
+    and its relation to degree and coreness", Nature Communications 2016). Vertices
+    that share no hyperedge are left out.
+    """
+    several = links.groupBy("hyperedge_id").agg(F.count("*").alias("n")).where("n > 1").select("hyperedge_id")
+    links = written(links.join(several, "hyperedge_id").select("vertex_id", "hyperedge_id"), "shared-links")
+    cores = written(links.groupBy("vertex_id").agg(F.count("*").alias("core")), "cores")
+    total = cores.agg(F.sum("core")).first()[0]
+    falling = Window.partitionBy("vertex_id").orderBy(F.desc("heard"))
+    while total:
+        own = links.join(cores, "vertex_id")
+        # Of the two largest bounds of a hyperedge, each member hears the one that isn't its own.
+        first = own.groupBy("hyperedge_id").agg(F.max(F.struct("core", "vertex_id")).alias("first"))
+        told = own.join(first, "hyperedge_id").withColumn("leads", F.col("vertex_id") == F.col("first.vertex_id"))
+        second = told.where(~F.col("leads")).groupBy("hyperedge_id").agg(F.max("core").alias("second"))
+        heard = told.join(second, "hyperedge_id").select("vertex_id", F.when(F.col("leads"), F.col("second")).otherwise(F.col("first.core")).alias("heard"))
+        upto = heard.groupBy("vertex_id", "heard").agg(F.count("*").alias("n")).withColumn("upto", F.sum("n").over(falling))
+        cores = written(upto.groupBy("vertex_id").agg(F.max(F.least("heard", "upto")).alias("core")), "cores")
+        before, total = total, cores.agg(F.sum("core")).first()[0]
+        if total == before:
+            break
+    return cores
+
+
+def lines_of_work(hyperedges: DataFrame, links: DataFrame) -> DataFrame:
+    """``(id, component)``: hyperedges joined by chains in which each shares two members with the next.
+
+    Hyperedges that hold the same two vertices are linked to the first of them,
+    so a pair that meets often makes as many links as it has hyperedges, not their square.
+    """
+    pairs = written(member_pairs(links), "member-pairs")
+    first = pairs.groupBy("src", "dst").agg(F.min("hyperedge_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    edges = pairs.join(first, ["src", "dst"]).select(F.col("first").alias("src"), F.col("hyperedge_id").alias("dst"))
+    return component_labels(hyperedges.select("id"), edges)

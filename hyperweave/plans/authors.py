@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hyperweave.operators import cleaning as cln
 from hyperweave.operators import spreading
 from hyperweave.operators.model import VERTEX_SIDE
+from hyperweave.operators.numbering import number_graph
 from hyperweave.operators.projection import member_pairs
 from hyperweave.plans import components as comp
 from hyperweave.plans.graph import H_CTES, top_vertices_of
@@ -74,6 +75,28 @@ def author_year_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def author_cores(spark: SparkSession, root: str) -> DataFrame:
+    """``(id, core)``: how deep each author sits in groups whose members all publish much with each other."""
+    graph = number_graph(load_hypergraph(spark, root))
+    cores = spreading.core_numbers(graph.incidence).withColumnRenamed("vertex_id", "id")
+    every = graph.vertices().select("id").join(cores, "id", "left")
+    return graph.named(every.select("id", F.coalesce("core", F.lit(0)).cast("long").alias("core")), "id")
+
+
+def paper_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``(id, line, papers, authors)``: papers in chains where each shares two authors or more with the next.
+
+    ``line`` is the smallest paper id of the chain; papers and distinct authors are counted over all of it.
+    """
+    graph = number_graph(load_hypergraph(spark, root))
+    lines = written(spreading.lines_of_work(graph.hyperedges(), graph.incidence), "paper-lines")
+    named = graph.incidence.join(lines.withColumnRenamed("id", "hyperedge_id"), "hyperedge_id")
+    authors = named.groupBy("component").agg(F.count_distinct("vertex_id").alias("authors"))
+    sizes = lines.groupBy("component").agg(F.count("*").alias("papers")).join(authors, "component", "left")
+    found = lines.join(sizes, "component").select("id", F.col("component").alias("line"), "papers", F.coalesce("authors", F.lit(0)).alias("authors"))
+    return graph.named(found, "id", "line")
+
+
 def publications_to_author_directory(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Build the graph tables of the raw publications and describe every author from them.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hyperweave.operators import charts, spreading
 from hyperweave.operators.cleaning import normalize_members
+from hyperweave.plans import authors
 from hyperweave.plans.publications import graph_changes
 from tests.fixtures import publications, tiny
 
@@ -32,6 +33,56 @@ def test_visit_rates_follow_the_walker(links):
     assert np.allclose([got[v] for v in names], visits / member.sum(1), rtol=1e-8)
 
 
+def random_hypergraph(seed, vertices=14, hyperedges=18):
+    rng = np.random.default_rng(seed)
+    return {f"p{i:02}": {f"a{v:02}" for v in rng.choice(vertices, rng.integers(1, 6))} for i in range(hyperedges)}
+
+
+def plain_cores(papers):
+    """Take away everybody with fewer than k shared papers, again and again, for each k."""
+    core, k, left = {v: 0 for members in papers.values() for v in members}, 1, None
+    while left is None or left:
+        left = set(core)
+        while weak := {v for v in left if sum(v in m and len(m & left) > 1 for m in papers.values()) < k}:
+            left -= weak
+        core |= dict.fromkeys(left, k)
+        k += 1
+    return {v: c for v, c in core.items() if c}
+
+
+def plain_lines(papers):
+    line = {p: p for p in papers}
+    for _ in papers:
+        for p in papers:
+            line[p] = min(line[q] for q in papers if p == q or len(papers[p] & papers[q]) > 1)
+    return line
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_cores_and_lines_equal_plain_computations(spark, seed):
+    papers = random_hypergraph(seed)
+    links = spark.createDataFrame([(v, p) for p, members in papers.items() for v in members], "vertex_id string, hyperedge_id string")
+    assert {r.vertex_id: r.core for r in spreading.core_numbers(links).collect()} == plain_cores(papers)
+    ids = spark.createDataFrame([(p,) for p in papers], "id string")
+    assert {r.id: r.component for r in spreading.lines_of_work(ids, links).collect()} == plain_lines(papers)
+
+
+def test_lines_and_cores_of_a_graph(spark, tmp_path):
+    papers = {"p_1": "ab", "p_2": "abc", "p_3": "cd", "p_4": ""}
+    links = [(f"e{i}", f"a_{v}", p, "authored") for i, (p, members) in enumerate(papers.items()) for v in members]
+    tables = {
+        "author_nodes": ([("a_z", "author", "Z")], "node_id string, node_label string, name string"),
+        "paper_nodes": ([(p, "paper", p, None, None, p) for p in papers], "node_id string, node_label string, title string, year string, venue string, dblp_key string"),
+        "authored_edges": (links + links[:1], "edge_id string, from_id string, to_id string, edge_label string"),
+    }
+    for name, (rows, columns) in tables.items():
+        spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    lines = sorted(map(tuple, authors.paper_lines(spark, str(tmp_path)).collect()))
+    assert lines == [("p_1", "p_1", 2, 3), ("p_2", "p_1", 2, 3), ("p_3", "p_3", 1, 2), ("p_4", "p_4", 1, 0)]
+    cores = dict(map(tuple, authors.author_cores(spark, str(tmp_path)).collect()))
+    assert cores == {"a_a": 2, "a_b": 2, "a_c": 1, "a_d": 1, "a_z": 0}
+
+
 def test_steps_go_on_to_the_end_of_a_chain(spark, links):
     source = spark.createDataFrame([("a",)], "vertex_id string")
     got = {r.vertex_id: r.distance for r in spreading.steps_from(links, source).collect()}
