@@ -145,12 +145,16 @@ def clean_publications(
 
 
 def rejection_counts(
-    rows: DataFrame, years: tuple[int, int] | None = DEFAULT_YEARS, min_members: int = DEFAULT_MIN_MEMBERS
+    rows: DataFrame,
+    years: tuple[int, int] | None = DEFAULT_YEARS,
+    min_members: int = DEFAULT_MIN_MEMBERS,
+    records: int | None = None,
 ) -> DataFrame:
     """Rows removed by each cleaning rule, first failing rule counted, all four present.
 
     One pass over the input: the first three rules are conditional counts and
-    the duplicates are kept rows minus distinct kept keys.
+    the duplicates are kept rows minus distinct kept keys. Where the clean
+    ``records`` have been counted, their number spares counting keys.
     """
     prep = _prepared(rows)
     bad_year = F.col("_year").isNull()
@@ -162,13 +166,12 @@ def rejection_counts(
         .when(F.col("members").isNull() | (F.size("members") < min_members), "few_members")
     )
     tagged = prep.select(rule.alias("rule"), "key")
+    distinct = F.count_distinct(F.when(F.col("rule").isNull(), F.col("key"))) if records is None else F.lit(records)
     totals = tagged.agg(
         F.count_if(F.col("rule") == "no_key").alias("no_key"),
         F.count_if(F.col("rule") == "bad_year").alias("bad_year"),
         F.count_if(F.col("rule") == "few_members").alias("few_members"),
-        (F.count_if(F.col("rule").isNull()) - F.count_distinct(F.when(F.col("rule").isNull(), F.col("key")))).alias(
-            "duplicate_key"
-        ),
+        (F.count_if(F.col("rule").isNull()) - distinct).alias("duplicate_key"),
     )
     pairs = ", ".join(f"'{r}', {r}" for r in RULES)
     return totals.selectExpr(f"stack({len(RULES)}, {pairs}) as (rule, rows)").select(

@@ -63,7 +63,7 @@ class NumberedGraph:
 
 def number_graph(h: Hypergraph) -> NumberedGraph:
     """Number the nodes of both sides together by id, so an id on both sides stands for two nodes."""
-    table = written(numbered(h.nodes(), "id", "side"), "numbered-nodes")
+    table = numbered(h.nodes(), "id", "side")
 
     def side(which: int, link: str) -> DataFrame:
         return table.where(F.col("side") == which).select(F.col("id").alias(link), F.col("number").alias(f"{link}_number"))

@@ -38,8 +38,9 @@ def clean_publications(spark: SparkSession, root: str, path: str | None = None)
     """
     path = path or output_dir(spark, "clean_publications")
     _records(spark, root).write.mode("overwrite").parquet(f"{path}/records")
-    cln.rejection_counts(publications(spark, root)).write.mode("overwrite").parquet(f"{path}/rejected")
-    return spark.read.parquet(f"{path}/records")
+    records = spark.read.parquet(f"{path}/records")
+    cln.rejection_counts(publications(spark, root), records=records.count()).write.mode("overwrite").parquet(f"{path}/rejected")
+    return records
 
 
 def rejected_publication_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +115,7 @@ def build_graph_tables(rows: DataFrame, path: str) -> DataFrame:
     model.build_vertices(records).write.mode("overwrite").parquet(f"{path}/vertices")
     model.build_hyperedges(records).write.mode("overwrite").parquet(f"{path}/hyperedges")
     model.build_incidence(records).write.mode("overwrite").parquet(f"{path}/incidence")
-    cln.rejection_counts(rows).write.mode("overwrite").parquet(f"{path}/rejected")
+    cln.rejection_counts(rows, records=records.count()).write.mode("overwrite").parquet(f"{path}/rejected")
     counts = [
         spark.read.parquet(f"{path}/{t}").agg(F.count("*").alias(t)) for t in ("vertices", "hyperedges", "incidence")
     ]
