@@ -1,12 +1,16 @@
 """Triangles and clustering coefficients of the projection.
 
 Triangles use degree ordering: each projection edge points from its lower to
-its higher ``(degree, id)`` end, wedges are pairs of out-edges of one vertex,
-and a wedge is a triangle when its two far ends are linked. Each triangle is
-found exactly once and a vertex's out-degree is at most sqrt(2m), which bounds
-the work of hubs (Suri and Vassilvitskii, WWW 2011). Triangles may span three
-different hyperedges, so they are counted on the projection, never derived
-from hyperedge sizes.
+its higher ``(degree, id)`` end, and a pair of out-edges of one vertex is a
+triangle when its two far ends are linked. Each triangle is found exactly once
+and a vertex's out-degree is at most sqrt(2m), which bounds the work of hubs
+(Suri and Vassilvitskii, WWW 2011).
+
+Every edge names a hyperedge in which its ends meet. Far ends that the vertex
+meets in the same one are linked by it, so only those from different ones have to
+be looked up among the edges. Large hyperedges make nearly all triangles and none
+of these lookups. Triangles may span three different hyperedges, so they are
+counted on the projection, never derived from hyperedge sizes.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from hyperweave.operators.projection import DEFAULT_HOT_SIZE, member_pairs
 
 
 def oriented_edges(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
-    """``(u, v, du, dv)``: each pair once, from lower to higher ``(degree, id)``."""
+    """``(u, v, du, dv, met)``: each pair of ``src, dst, met`` once, from lower to higher ``(degree, id)``."""
     ds = degrees.select(F.col("id").alias("src"), F.col("degree").alias("_ds"))
     dd = degrees.select(F.col("id").alias("dst"), F.col("degree").alias("_dd"))
     e = pairs.join(ds, "src").join(dd, "dst")
@@ -28,6 +32,7 @@ def oriented_edges(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
         F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"),
         F.when(src_first, F.col("_ds")).otherwise(F.col("_dd")).alias("du"),
         F.when(src_first, F.col("_dd")).otherwise(F.col("_ds")).alias("dv"),
+        "met",
     )
 
 
@@ -37,33 +42,54 @@ def triangles(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
 
 
 def triangles_of_oriented(e: DataFrame, hot_size: int = DEFAULT_HOT_SIZE) -> DataFrame:
-    """Triangles from degree-oriented edges ``(u, v, du, dv)``: wedges closed by an edge.
+    """Triangles ``(a, b, c)`` from degree-oriented edges ``(u, v, du, dv, met)``.
 
-    The wedges of ``u`` are the pairs of its out-neighbours ordered by
-    ``(degree, id)``. They come from the salted pair generator, so a vertex
-    with many out-edges spreads its wedges over several tasks.
+    They come from the salted pair generator, so a vertex with many out-edges
+    spreads its triangles over several tasks.
     """
-    out = e.select("u", F.struct(F.col("dv"), F.col("v")).alias("far"))
-    wedges = member_pairs(out, group="u", member="far", hot_size=hot_size).select(
-        "u", F.col("src.v").alias("b"), F.col("dst.v").alias("c")
+    out = e.select(F.struct("u", "met").alias("at"), F.struct("dv", "v").alias("far"))
+    together = member_pairs(out, group="at", member="far", hot_size=hot_size).select(
+        F.col("at.u").alias("a"), F.col("src.v").alias("b"), F.col("dst.v").alias("c")
     )
+    return together.unionByName(spread_triangles(e))
+
+
+def spread_triangles(e: DataFrame) -> DataFrame:
+    """``(a, b, c)``: the triangles whose ``a`` meets the other two in different hyperedges.
+
+    At least one of these two is outside the hyperedge in which ``a`` meets the
+    most far ends, so pairs from within that one are never formed.
+    """
+    met = e.groupBy("u", "met").agg(F.count("*").alias("n")).groupBy("u")
+    main = met.agg(F.max(F.struct("n", "met")).alias("_main"), F.count("*").alias("_met")).where("_met > 1").select("u", F.col("_main.met").alias("main"))
+    far = F.struct("dv", "v")
+    aside = e.join(main, "u").where("met != main").select("u", "main", F.col("met").alias("_met"), far.alias("x"))
+    wedges = aside.join(e.select("u", "met", far.alias("y")), "u").where("met != _met and (met = main or x < y)")
+    ends = wedges.select("u", F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).select(F.col("u").alias("a"), F.col("x.v").alias("b"), F.col("y.v").alias("c"))
     closing = e.select(F.col("u").alias("b"), F.col("v").alias("c"))
-    return wedges.join(closing, ["b", "c"], "left_semi").select(F.col("u").alias("a"), "b", "c")
+    return ends.join(closing, ["b", "c"], "left_semi").select("a", "b", "c")
+
 
+def triangle_counts(e: DataFrame) -> DataFrame:
+    """``(id, triangles)`` for vertices in at least one triangle of degree-oriented edges.
 
-def triangle_counts(tri: DataFrame) -> DataFrame:
-    """``(id, triangles)`` for vertices in at least one triangle."""
-    corners = tri.select(F.explode(F.array("a", "b", "c")).alias("id"))
-    return corners.groupBy("id").agg(F.count("*").alias("triangles"))
+    The n far ends that a vertex meets in one hyperedge make n(n - 1)/2 triangles
+    with it, each far end being in n - 1 of them; these are not listed one by one.
+    """
+    met = e.groupBy("u", "met").agg(F.count("*").alias("n")).where("n > 1")
+    near = met.select(F.col("u").alias("id"), F.expr("n * (n - 1) div 2").alias("n"))
+    far = e.join(met, ["u", "met"]).select(F.col("v").alias("id"), (F.col("n") - 1).alias("n"))
+    spread = spread_triangles(e).select(F.explode(F.array("a", "b", "c")).alias("id"), F.lit(1).cast("long").alias("n"))
+    return near.unionByName(far).unionByName(spread).groupBy("id").agg(F.sum("n").alias("triangles"))
 
 
-def local_clustering(vertices: DataFrame, proj_degrees: DataFrame, tri: DataFrame) -> DataFrame:
+def local_clustering(vertices: DataFrame, proj_degrees: DataFrame, counts: DataFrame) -> DataFrame:
     """``(id, degree, triangles, coefficient)`` for every vertex; 0 when degree < 2."""
     d = F.col("degree").cast("double")
     return (
         vertices.select("id")
         .join(proj_degrees, "id", "left")
-        .join(triangle_counts(tri), "id", "left")
+        .join(counts, "id", "left")
         .select(
             "id",
             F.coalesce("degree", F.lit(0)).cast("long").alias("degree"),

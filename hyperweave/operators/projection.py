@@ -63,6 +63,12 @@ def shared_counts(incidence: DataFrame, hot_size: int = DEFAULT_HOT_SIZE) -> Dat
     return member_pairs(incidence, hot_size=hot_size).groupBy("src", "dst").agg(F.count("*").alias("shared"))
 
 
+def meeting_pairs(incidence: DataFrame, hot_size: int = DEFAULT_HOT_SIZE) -> DataFrame:
+    """``(src, dst, shared, met)``: :func:`shared_counts` with one of the hyperedges that each pair shares."""
+    pairs = member_pairs(incidence, hot_size=hot_size).groupBy("src", "dst")
+    return pairs.agg(F.count("*").alias("shared"), F.min("hyperedge_id").alias("met"))
+
+
 def strongest_pairs(incidence: DataFrame, vertex_degrees: DataFrame, k: int, probe: int = 500) -> DataFrame:
     """``(src, dst, shared)`` of all pairs that share as many hyperedges as the ``k``-th strongest, or more.
 

@@ -115,7 +115,7 @@ def publications_to_author_directory(spark: SparkSession, root: str, path: str |
     # Both sides are written: the join on the largest network's label can then be split.
     labels = written(comp.labels_of(h).where(F.col("side") == VERTEX_SIDE).select("id", "component"), "networks")
     sizes = written(labels.groupBy("component").agg(F.count("*").alias("network_authors")), "network-sizes")
-    p = Projection(h, reuse=False)
+    p = Projection(h, reuse=False, meetings=False)
     return (
         p.vertices.select("id", "name", F.col("degree").alias("papers"))
         .join(p.degrees.select("id", F.col("degree").alias("coauthors")), "id")

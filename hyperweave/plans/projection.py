@@ -36,33 +36,39 @@ class Projection:
     prune different columns, so Spark could not share their shuffles by itself.
     With ``reuse`` each piece is therefore written once to a table of this run.
     Over a numbered graph pairs take two numbers instead of two long ids.
+    Only with ``meetings`` do pairs keep a hyperedge they share, which triangles need.
     """
 
-    def __init__(self, h: Hypergraph | NumberedGraph, hot_size: int = pr.DEFAULT_HOT_SIZE, reuse: bool = True):
+    def __init__(self, h: Hypergraph | NumberedGraph, hot_size: int = pr.DEFAULT_HOT_SIZE, reuse: bool = True, meetings: bool = True):
         self.h = h
         self.hot_size = hot_size
         self.keep = written if reuse else (lambda piece, name: piece)
         self.vertices = h.vertices() if isinstance(h, NumberedGraph) else self.keep(h.vertices(), "vertices")
-        self.shared = self.keep(pr.shared_counts(h.incidence, hot_size), "pairs")
+        self.shared = self.keep((pr.meeting_pairs if meetings else pr.shared_counts)(h.incidence, hot_size), "pairs")
         self.pairs = self.shared.select("src", "dst")
         self.degrees = self.keep(pr.projection_degrees(self.pairs, self.vertices), "projection-degrees")
 
     def overlap(self) -> DataFrame:
         return pr.with_jaccard(self.shared, self.vertices)
 
+    def oriented(self) -> DataFrame:
+        return self.keep(cl.oriented_edges(self.shared, self.degrees), "oriented-pairs")
+
     def triangles(self) -> DataFrame:
-        oriented = self.keep(cl.oriented_edges(self.pairs, self.degrees), "oriented-pairs")
-        return cl.triangles_of_oriented(oriented, self.hot_size)
+        return cl.triangles_of_oriented(self.oriented(), self.hot_size)
+
+    def triangle_counts(self) -> DataFrame:
+        return cl.triangle_counts(self.oriented())
 
     def local_clustering(self) -> DataFrame:
-        return cl.local_clustering(self.vertices, self.degrees, self.triangles())
+        return cl.local_clustering(self.vertices, self.degrees, self.triangle_counts())
 
     def bipartite_clustering(self) -> DataFrame:
         return cl.bipartite_clustering(self.vertices, self.overlap())
 
 
 def _p(spark: SparkSession, root: str, reuse: bool = False) -> Projection:
-    return Projection(load_hypergraph(spark, root), reuse=reuse)
+    return Projection(load_hypergraph(spark, root), reuse=reuse, meetings=False)
 
 
 def project_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from hyperweave.operators import clustering
 from hyperweave.operators import components as cc
 from hyperweave.operators import projection as pr
 from hyperweave.operators.model import Hypergraph
@@ -62,3 +63,13 @@ def test_salting_keeps_every_pair(spark):
     assert len(salted) == 40 * 39 // 2 + 1
     shared = {(r.src, r.dst): r.shared for r in pr.shared_counts(inc, hot_size=3).collect()}
     assert shared[("a_00", "a_41")] == 1 and sum(shared.values()) == 40 * 39 // 2 + 1
+
+
+def test_large_hyperedge_closes_its_triangles_itself(spark):
+    # 30 members meet in one hyperedge; a_00, a_01 and a_30 meet in three different ones
+    links = {(f"a_{i:02d}", "p_large") for i in range(30)} | {(a, f"p_{x}") for x, ends in (("x", (0, 30)), ("y", (1, 30))) for a in (f"a_{i:02d}" for i in ends)}
+    p = projection.Projection(graph_of(spark, links))
+    want = measures(links, {v for v, _ in links})["triangles"]
+    assert {r.id: r.triangles for r in p.triangle_counts().collect()} == want
+    assert p.triangles().distinct().count() == p.triangles().count() == sum(want.values()) // 3 == 30 * 29 * 28 // 6 + 1
+    assert [sorted(r) for r in clustering.spread_triangles(p.oriented()).collect()] == [["a_00", "a_01", "a_30"]]
