@@ -253,8 +253,9 @@ def average_clustering(spark: SparkSession, root: str) -> DataFrame:
 
 
 def projection_triangles(spark: SparkSession, root: str) -> DataFrame:
-    """One row: the number of triangles of P."""
-    return Projection(number_graph(load_hypergraph(spark, root))).triangles().agg(F.count("*").alias("triangles"))
+    """One row: the number of triangles of P, each being counted at its three corners."""
+    p = Projection(number_graph(load_hypergraph(spark, root)))
+    return p.triangle_counts().agg(F.expr("coalesce(sum(triangles), 0L) div 3").alias("triangles"))
 
 
 def bipartite_clustering(spark: SparkSession, root: str) -> DataFrame:
