@@ -102,6 +102,22 @@ def verified_pairs(incidence: DataFrame, pairs: DataFrame, least: int) -> DataFr
     return common.groupBy("src", "dst").agg(F.count("*").alias("shared")).where(F.col("shared") >= least)
 
 
+def linked_hyperedges(incidence: DataFrame) -> DataFrame:
+    """One row ``pairs``: how many pairs of hyperedges have a vertex in common, none of them listed.
+
+    A vertex of degree d joins d(d - 1)/2 pairs. That counts a pair once for every
+    vertex it has in common, so the pairs with two or more, which are few even where
+    some vertices are in very many hyperedges, are found and taken off again.
+    """
+    dual = incidence.select(F.col("hyperedge_id").alias("vertex_id"), F.col("vertex_id").alias("hyperedge_id"))
+    sizes = dual.groupBy(F.col("vertex_id").alias("id")).agg(F.count("*").alias("degree"))
+    closer = verified_pairs(dual, candidate_pairs(dual, sizes, 2), 2)
+    none = F.lit(0).cast("long")
+    joined = incidence.groupBy("vertex_id").agg(F.count("*").alias("d")).agg(F.coalesce(F.sum(F.expr("d * (d - 1) div 2")), none).alias("joined"))
+    again = closer.agg(F.coalesce(F.sum(F.col("shared") - 1), none).alias("again"))
+    return side_by_side(joined, again).select((F.col("joined") - F.col("again")).alias("pairs"))
+
+
 def pair_overlap(incidence: DataFrame, vertex_degrees: DataFrame, hot_size: int = DEFAULT_HOT_SIZE) -> DataFrame:
     """``(src, dst, shared, jaccard)`` with jaccard = shared / (deg src + deg dst - shared)."""
     return with_jaccard(shared_counts(incidence, hot_size), vertex_degrees)

@@ -186,14 +186,9 @@ def top_coauthor_pairs(spark: SparkSession, root: str, k: int = TOP_PAIRS_K) ->
 
 
 def dual_projection_size(spark: SparkSession, root: str) -> DataFrame:
-    """One row: hyperedge pairs sharing a vertex, incidences and their ratio.
-
-    The same salted pair generator runs with the roles swapped, so a very
-    frequent vertex is spread over many tasks.
-    """
-    h = load_hypergraph(spark, root)
-    pairs = pr.member_pairs(h.incidence, group="vertex_id", member="hyperedge_id").select("src", "dst").distinct()
-    m = pairs.agg(F.count("*").alias("pairs"))
+    """One row: hyperedge pairs sharing a vertex, incidences and their ratio."""
+    h = load_hypergraph(spark, root).stored()
+    m = pr.linked_hyperedges(h.incidence)
     i = h.incidence.agg(F.count("*").alias("incidences"))
     return side_by_side(m, i).select(
         "pairs", "incidences", F.try_divide(F.col("pairs").cast("double"), F.col("incidences")).alias("inflation")

@@ -1,5 +1,7 @@
 """Random small hypergraphs checked against a set-based brute force."""
 
+from itertools import combinations
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -73,3 +75,19 @@ def test_large_hyperedge_closes_its_triangles_itself(spark):
     assert {r.id: r.triangles for r in p.triangle_counts().collect()} == want
     assert p.triangles().distinct().count() == p.triangles().count() == sum(want.values()) // 3 == 30 * 29 * 28 // 6 + 1
     assert [sorted(r) for r in clustering.spread_triangles(p.oriented()).collect()] == [["a_00", "a_01", "a_30"]]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(links=links_strategy)
+def test_linked_hyperedges_match_brute_force(spark, links):
+    members = {h: {v for v, g in links if g == h} for _, h in links}
+    want = sum(1 for a, b in combinations(members.values(), 2) if a & b)
+    assert pr.linked_hyperedges(graph_of(spark, links).incidence).first().pairs == want
+
+
+def test_frequent_vertex_needs_no_list_of_pairs(spark):
+    links = [("a_hub", f"p_{i}") for i in range(300)] + [(f"a_{i // 2}", f"p_{i}") for i in range(0, 300, 3)]
+    inc = spark.createDataFrame(links, LINK_SCHEMA)
+    assert pr.linked_hyperedges(inc).first().pairs == 300 * 299 // 2
+    dual = inc.selectExpr("hyperedge_id as vertex_id", "vertex_id as hyperedge_id")
+    assert pr.candidate_pairs(dual, dual.groupBy("vertex_id").count().toDF("id", "degree"), 2).isEmpty()
