@@ -23,9 +23,10 @@ COMMUNITY_ROUNDS = 10
 
 def author_communities(spark: SparkSession, root: str) -> DataFrame:
     """``(id, community)``: authors who publish together, by ten rounds of label propagation."""
-    h = load_hypergraph(spark, root).stored()
-    labels = spreading.spread_labels(h.incidence, COMMUNITY_ROUNDS).select(F.col("vertex_id").alias("id"), "label")
-    return h.vertices().join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("community"))
+    graph = number_graph(load_hypergraph(spark, root))
+    labels = spreading.spread_labels(graph.incidence, COMMUNITY_ROUNDS).select(F.col("vertex_id").alias("id"), "label")
+    found = graph.vertices().join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("community"))
+    return graph.named(found, "id", "community")
 
 
 def author_importance(spark: SparkSession, root: str, jump: float = 0.15) -> DataFrame:
