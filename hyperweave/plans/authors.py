@@ -35,13 +35,13 @@ def author_importance(spark: SparkSession, root: str, jump: float = 0.15) -> Dat
     The walker moves on through a random paper of its author, or to any author
     with probability ``jump``; from an author without papers it always jumps.
     """
-    h = load_hypergraph(spark, root).stored()
-    rates = spreading.visit_rates(h.incidence, jump).select(F.col("vertex_id").alias("id"), "rate")
+    graph = number_graph(load_hypergraph(spark, root))
+    rates = spreading.visit_rates(graph.incidence, jump).select(F.col("vertex_id").alias("id"), "rate")
     visits = written(
-        h.vertices().join(rates, "id", "left").select("id", F.coalesce(F.col("rate") * F.col("degree"), F.lit(1.0)).alias("visits")),
+        graph.vertices().join(rates, "id", "left").select("id", F.coalesce(F.col("rate") * F.col("degree"), F.lit(1.0)).alias("visits")),
         "visits",
     )
-    return visits.select("id", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
+    return graph.named(visits.select("id", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score")), "id")
 
 
 def collaboration_distance(spark: SparkSession, root: str) -> DataFrame:
