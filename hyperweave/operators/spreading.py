@@ -48,9 +48,10 @@ def steps_from(links: DataFrame, source: DataFrame) -> DataFrame:
     no new vertex, so chains may be as long as they are.
     """
     spark, base, step = links.sparkSession, scratch_dir(links.sparkSession, "distances"), 0
+    kind = links.schema["vertex_id"].dataType.simpleString()
     source.select("vertex_id").write.parquet(f"{base}/distance=0")
     while True:
-        reached = spark.read.schema("vertex_id string, distance long").parquet(base)
+        reached = spark.read.schema(f"vertex_id {kind}, distance long").parquet(base)
         last = reached.where(F.col("distance") == step).select("vertex_id")
         if last.isEmpty():
             return reached

@@ -46,9 +46,9 @@ def author_importance(spark: SparkSession, root: str, jump: float = 0.15) -> Dat
 
 def collaboration_distance(spark: SparkSession, root: str) -> DataFrame:
     """``(id, distance)``: co-authorship steps from the author with the most papers; null if out of reach."""
-    h = load_hypergraph(spark, root).stored()
-    steps = spreading.steps_from(h.incidence, top_vertices_of(h, 1).select(F.col("id").alias("vertex_id")))
-    return h.vertices().join(steps.withColumnRenamed("vertex_id", "id"), "id", "left").select("id", "distance")
+    graph = number_graph(load_hypergraph(spark, root))
+    steps = spreading.steps_from(graph.incidence, top_vertices_of(graph, 1).select(F.col("id").alias("vertex_id")))
+    return graph.named(graph.vertices().join(steps.withColumnRenamed("vertex_id", "id"), "id", "left").select("id", "distance"), "id")
 
 
 def author_year_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from hyperweave.operators import charts
 from hyperweave.operators import degrees as deg
 from hyperweave.operators import subgraph as sub
 from hyperweave.operators.model import HYPEREDGE_SIDE, VERTEX_SIDE, Hypergraph
+from hyperweave.operators.numbering import NumberedGraph
 from hyperweave.operators.scalars import bounded_frame, side_by_side
 from hyperweave.session import output_dir
 from hyperweave.sources.property_graph import load_graph, load_hypergraph, property_tables, raw_links, save_graph
@@ -117,7 +118,7 @@ def degree_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFram
     return deg.degree_histogram(vertex_degrees(spark, root), bins)
 
 
-def top_vertices_of(h: Hypergraph, k: int = TOP_K) -> DataFrame:
+def top_vertices_of(h: Hypergraph | NumberedGraph, k: int = TOP_K) -> DataFrame:
     return deg.top_by_degree(h.vertices(), k)
 
 

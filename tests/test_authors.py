@@ -156,3 +156,10 @@ def test_projection_charts(spark):
     }
     assert got["bars"].image.count('class="bar"') == 2
     assert got["net"].image.count('class="node"') == 3
+
+
+def test_distances_between_numbered_vertices(spark):
+    links = spark.createDataFrame([(7, 1), (8, 1), (8, 2), (9, 2), (5, 3)], "vertex_id long, hyperedge_id long")
+    steps = spreading.steps_from(links, links.where("vertex_id = 7").select("vertex_id"))
+    assert sorted(map(tuple, steps.collect())) == [(7, 0), (8, 1), (9, 2)]
+    assert steps.schema["vertex_id"].dataType.simpleString() == "bigint"
