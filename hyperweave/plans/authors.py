@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hyperweave.operators import cleaning as cln
 from hyperweave.operators import spreading
-from hyperweave.operators.model import VERTEX_SIDE
+from hyperweave.operators.model import HYPEREDGE_SIDE, VERTEX_SIDE
 from hyperweave.operators.numbering import number_graph
 from hyperweave.operators.projection import member_pairs
 from hyperweave.plans import components as comp
@@ -106,23 +106,25 @@ def publications_to_author_directory(spark: SparkSession, root: str, path: str |
     """
     path = path or output_dir(spark, "publication_graph")
     build_graph_tables(publications(spark, root), path)
-    h = load_hypergraph(spark, path)
-    years = spark.read.parquet(f"{path}/hyperedges").select(F.col("id").alias("hyperedge_id"), F.col("year").cast("int").alias("year"))
+    graph = number_graph(load_hypergraph(spark, path))
+    papers = graph.table.where(F.col("side") == HYPEREDGE_SIDE).select("id", F.col("number").alias("hyperedge_id"))
+    years = spark.read.parquet(f"{path}/hyperedges").select("id", F.col("year").cast("int").alias("year")).join(papers, "id")
     active = (
-        h.incidence.join(years, "hyperedge_id")
+        graph.incidence.join(years.drop("id"), "hyperedge_id")
         .groupBy(F.col("vertex_id").alias("id"))
         .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
     )
     # Both sides are written: the join on the largest network's label can then be split.
-    labels = written(comp.labels_of(h).where(F.col("side") == VERTEX_SIDE).select("id", "component"), "networks")
+    labels = written(comp.numbered_labels(graph).where(F.col("side") == VERTEX_SIDE).select("id", "component"), "networks")
     sizes = written(labels.groupBy("component").agg(F.count("*").alias("network_authors")), "network-sizes")
-    p = Projection(h, reuse=False, meetings=False)
-    return (
+    p = Projection(graph, reuse=False, meetings=False)
+    found = (
         p.vertices.select("id", "name", F.col("degree").alias("papers"))
         .join(p.degrees.select("id", F.col("degree").alias("coauthors")), "id")
         .join(active, "id")
         .join(labels.join(sizes, "component").select("id", "network_authors"), "id")
     )
+    return graph.named(found, "id")
 
 
 # Reference SQL (DuckDB dialect) over the same tables.
