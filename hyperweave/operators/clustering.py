@@ -15,7 +15,7 @@ counted on the projection, never derived from hyperedge sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyperweave.operators.projection import DEFAULT_HOT_SIZE, member_pairs
@@ -76,11 +76,12 @@ def triangle_counts(e: DataFrame) -> DataFrame:
     The n far ends that a vertex meets in one hyperedge make n(n - 1)/2 triangles
     with it, each far end being in n - 1 of them; these are not listed one by one.
     """
-    met = e.groupBy("u", "met").agg(F.count("*").alias("n")).where("n > 1")
-    near = met.select(F.col("u").alias("id"), F.expr("n * (n - 1) div 2").alias("n"))
-    far = e.join(met, ["u", "met"]).select(F.col("v").alias("id"), (F.col("n") - 1).alias("n"))
-    spread = spread_triangles(e).select(F.explode(F.array("a", "b", "c")).alias("id"), F.lit(1).cast("long").alias("n"))
-    return near.unionByName(far).unionByName(spread).groupBy("id").agg(F.sum("n").alias("triangles"))
+    others = F.count("*").over(Window.partitionBy("u", "met")) - 1
+    met = e.select("u", "v", "met").repartition("u").select("u", "v", others.alias("n")).where("n > 0")
+    # Each triangle of u shows at two of its far ends, so all counts are doubled until the end.
+    near = met.select(F.explode(F.array(F.struct(F.col("u").alias("id"), "n"), F.struct(F.col("v").alias("id"), (2 * F.col("n")).alias("n")))).alias("_c")).select("_c.id", "_c.n")
+    spread = spread_triangles(e).select(F.explode(F.array("a", "b", "c")).alias("id"), F.lit(2).cast("long").alias("n"))
+    return near.unionByName(spread).groupBy("id").agg(F.expr("sum(n) div 2").alias("triangles"))
 
 
 def local_clustering(vertices: DataFrame, proj_degrees: DataFrame, counts: DataFrame) -> DataFrame:

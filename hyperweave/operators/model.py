@@ -75,14 +75,15 @@ def from_property_tables(author_nodes: DataFrame, paper_nodes: DataFrame, author
 
     Repeated node rows and repeated links collapse; edge ids and labels are
     ignored, so an ``authors`` label counts as ``author``; link endpoints missing
-    from the node tables become unlisted nodes.
+    from the node tables become unlisted nodes. Links are dealt out by vertex, so
+    that joining them with vertices afterwards doesn't move them again.
     """
     return Hypergraph(
         vertex_rows=author_nodes.select(F.col("node_id").alias("id"), "name"),
         hyperedge_rows=paper_nodes.select(F.col("node_id").alias("id"), "title"),
         incidence=authored_edges.select(
             F.col("from_id").alias("vertex_id"), F.col("to_id").alias("hyperedge_id")
-        ).distinct(),
+        ).repartition("vertex_id").distinct(),
     )
 
 

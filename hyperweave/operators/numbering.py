@@ -19,9 +19,9 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``number``: 0, 1, 2 and so on by ``order``, equal rows in any order.
 
     Rows are sorted in ranges; each range then starts after all rows before it.
-    Only the size of each range reaches the driver.
+    Only the size of each range reaches the driver. Without ``order`` rows are numbered where they are.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     at = written(ranges.withColumn("_at", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright("_at", 33).cast("int")
     first, starts = 0, []
@@ -61,9 +61,12 @@ class NumberedGraph:
         return rows
 
 
-def number_graph(h: Hypergraph) -> NumberedGraph:
-    """Number the nodes of both sides together by id, so an id on both sides stands for two nodes."""
-    table = numbered(h.nodes(), "id", "side")
+def number_graph(h: Hypergraph, ordered: bool = True) -> NumberedGraph:
+    """Number the nodes of both sides together by id, so an id on both sides stands for two nodes.
+
+    Figures on the whole graph don't depend on the order and can do without that sort.
+    """
+    table = numbered(h.nodes(), *(("id", "side") if ordered else ()))
 
     def side(which: int, link: str) -> DataFrame:
         return table.where(F.col("side") == which).select(F.col("id").alias(link), F.col("number").alias(f"{link}_number"))

@@ -15,6 +15,7 @@ from hyperweave.operators import charts
 from hyperweave.operators import clustering as cl
 from hyperweave.operators import degrees as deg
 from hyperweave.operators import projection as pr
+from hyperweave.operators.comembers import CoMembers
 from hyperweave.operators.model import Hypergraph
 from hyperweave.operators.numbering import NumberedGraph, number_graph
 from hyperweave.operators.scalars import bounded_frame, side_by_side
@@ -48,6 +49,9 @@ class Projection:
         self.pairs = self.shared.select("src", "dst")
         self.degrees = self.keep(pr.projection_degrees(self.pairs, self.vertices), "projection-degrees")
 
+    def pair_count(self) -> DataFrame:
+        return self.pairs.agg(F.count("*").alias("pairs"))
+
     def overlap(self) -> DataFrame:
         return pr.with_jaccard(self.shared, self.vertices)
 
@@ -106,10 +110,9 @@ def degree_summary(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def edge_inflation_of(p: Projection) -> DataFrame:
+def edge_inflation_of(p: Projection | CoMembers) -> DataFrame:
     i = p.h.incidence.agg(F.count("*").alias("incidences"))
-    m = p.pairs.agg(F.count("*").alias("pairs"))
-    return side_by_side(i, m).select(
+    return side_by_side(i, p.pair_count()).select(
         "incidences", "pairs", F.try_divide(F.col("pairs").cast("double"), F.col("incidences")).alias("inflation")
     )
 
@@ -119,9 +122,9 @@ def edge_inflation(spark: SparkSession, root: str) -> DataFrame:
     return edge_inflation_of(_p(spark, root))
 
 
-def density_of(p: Projection) -> DataFrame:
+def density_of(p: Projection | CoMembers) -> DataFrame:
     n = p.vertices.agg(F.count("*").alias("n"))
-    m = p.pairs.agg(F.count("*").alias("m"))
+    m = p.pair_count().withColumnRenamed("pairs", "m")
     return pr.density(n, m)
 
 
@@ -235,21 +238,21 @@ def approx_degree_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
 def local_clustering(spark: SparkSession, root: str) -> DataFrame:
     """``(id, degree, triangles, coefficient)`` for every vertex of H."""
     graph = number_graph(load_hypergraph(spark, root))
-    return graph.named(Projection(graph).local_clustering(), "id")
+    return graph.named(CoMembers(graph).local_clustering(), "id")
 
 
-def average_clustering_of(p: Projection) -> DataFrame:
+def average_clustering_of(p: Projection | CoMembers) -> DataFrame:
     return p.local_clustering().agg(F.avg("coefficient").alias("average_clustering"))
 
 
 def average_clustering(spark: SparkSession, root: str) -> DataFrame:
     """One row: mean local clustering over all vertices, zeros included."""
-    return average_clustering_of(Projection(number_graph(load_hypergraph(spark, root))))
+    return average_clustering_of(CoMembers(number_graph(load_hypergraph(spark, root), ordered=False)))
 
 
 def projection_triangles(spark: SparkSession, root: str) -> DataFrame:
     """One row: the number of triangles of P, each being counted at its three corners."""
-    p = Projection(number_graph(load_hypergraph(spark, root)))
+    p = CoMembers(number_graph(load_hypergraph(spark, root), ordered=False))
     return p.triangle_counts().agg(F.expr("coalesce(sum(triangles), 0L) div 3").alias("triangles"))
 
 
@@ -258,7 +261,7 @@ def bipartite_clustering(spark: SparkSession, root: str) -> DataFrame:
     return _p(spark, root).bipartite_clustering()
 
 
-def average_bipartite_clustering_of(p: Projection) -> DataFrame:
+def average_bipartite_clustering_of(p: Projection | CoMembers) -> DataFrame:
     return p.bipartite_clustering().agg(F.avg("coefficient").alias("average_bipartite_clustering"))
 
 
