@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hyperweave.operators import components as cc
 from hyperweave.operators import projection as pr
 from hyperweave.operators.diameters import diameters
-from hyperweave.operators.model import VERTEX_SIDE, Hypergraph
+from hyperweave.operators.model import HYPEREDGE_SIDE, VERTEX_SIDE, Hypergraph
 from hyperweave.operators.numbering import NumberedGraph, number_graph
 from hyperweave.operators.scalars import side_by_side
 from hyperweave.plans.graph import H_CTES
@@ -32,10 +32,20 @@ def labels_of(h: Hypergraph, max_rounds: int = cc.DEFAULT_MAX_ROUNDS) -> DataFra
 
 
 def numbered_labels(graph: NumberedGraph, max_rounds: int = cc.DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """``(id, side, component)`` by number: a component's label is its smallest node."""
-    edges = graph.incidence.select(F.col("vertex_id").alias("src"), F.col("hyperedge_id").alias("dst"))
+    """``(id, side, component)`` by number: a component's label is its smallest node.
+
+    Each vertex ties its hyperedges to the first of them and then takes that one's
+    label. So only hyperedges are searched, with fewer links than there are incidences.
+    """
     nodes = graph.nodes().select("id", F.col("side").cast("int").alias("side"))
-    return nodes.join(cc.component_labels(nodes.select("id"), edges, max_rounds), "id")
+    first = graph.incidence.groupBy("vertex_id").agg(F.min("hyperedge_id").alias("first"))
+    ties = graph.incidence.join(first, "vertex_id").where("hyperedge_id != first").select(F.col("first").alias("src"), F.col("hyperedge_id").alias("dst"))
+    found = written(cc.component_labels(nodes.where(F.col("side") == HYPEREDGE_SIDE), ties, max_rounds), "hyperedge-labels")
+    member = first.join(found.select(F.col("id").alias("first"), "component"), "first").select(F.col("vertex_id").alias("id"), "component")
+    # Both sides are written: the join on the largest component's label can then be split.
+    labels = written(nodes.join(found.unionByName(member), "id", "left").select("id", "side", F.coalesce("component", "id").alias("_found")), "labels")
+    least = written(labels.groupBy("_found").agg(F.min("id").alias("component")), "smallest-nodes")
+    return labels.join(least, "_found").select("id", "side", "component")
 
 
 def component_depths(spark: SparkSession, root: str) -> DataFrame:

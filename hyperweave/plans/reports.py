@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyperweave.operators import degrees as deg
+from hyperweave.operators.comembers import CoMembers
 from hyperweave.operators.numbering import number_graph
 from hyperweave.operators.scalars import side_by_side
 from hyperweave.plans import components as comp
@@ -58,8 +59,8 @@ def dump_to_graph_figures(spark: SparkSession, root: str, path: str | None = Non
 
 def compare_representations(spark: SparkSession, root: str) -> DataFrame:
     """Two rows, hypergraph and projection: edges, degrees, clustering, components, inflation, density."""
-    h = number_graph(load_hypergraph(spark, root))
-    p = proj.Projection(h)
+    h = number_graph(load_hypergraph(spark, root), ordered=False)
+    p = CoMembers(h)
     labels = comp.numbered_labels(h)
     vdeg = deg.degree_summary(p.vertices)
     pdeg = deg.degree_summary(p.degrees)
