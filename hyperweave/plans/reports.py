@@ -18,14 +18,14 @@ from hyperweave.sources.property_graph import load_hypergraph
 
 def graph_profile(spark: SparkSession, root: str) -> DataFrame:
     """One row: sizes, mean size and degree, components, largest share, pairs, clustering."""
-    h = number_graph(load_hypergraph(spark, root))
-    p = proj.Projection(h)
+    h = number_graph(load_hypergraph(spark, root), ordered=False)
+    p = CoMembers(h)
     return side_by_side(
         h.vertices().agg(F.count("*").alias("vertices"), F.avg("degree").alias("mean_degree")),
         h.hyperedges().agg(F.count("*").alias("hyperedges"), F.avg("degree").alias("mean_size")),
         h.incidence.agg(F.count("*").alias("incidences")),
         comp.summary_of(comp.numbered_labels(h)),
-        p.pairs.agg(F.count("*").alias("pairs")),
+        p.pair_count(),
         proj.average_clustering_of(p),
     ).select(
         "vertices", "hyperedges", "incidences",
