@@ -100,7 +100,7 @@ def compare_representations(spark: SparkSession, root: str) -> DataFrame:
 def vertex_report(spark: SparkSession, root: str) -> DataFrame:
     """Per vertex: degree, co-members, triangles, both clustering coefficients, component."""
     h = number_graph(load_hypergraph(spark, root))
-    p = proj.Projection(h)
+    p = CoMembers(h)
     local = p.local_clustering().select(
         "id", F.col("degree").alias("projection_degree"), "triangles", F.col("coefficient").alias("local_clustering")
     )
