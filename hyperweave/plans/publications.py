@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from hyperweave.functions.text import casefold, clean_members
 from hyperweave.operators import cleaning as cln
 from hyperweave.operators import model
+from hyperweave.operators.comembers import meetings_by_time
 from hyperweave.operators.growth import components_over_time
 from hyperweave.operators.numbering import numbered
-from hyperweave.operators.projection import member_pairs, pair_overlap
+from hyperweave.operators.projection import pair_overlap
 from hyperweave.operators.scalars import side_by_side
 from hyperweave.session import output_dir, written
 from hyperweave.sources.records_xml import read_records_xml, write_records_xml as write_xml
@@ -176,28 +177,29 @@ def write_records_xml(spark: SparkSession, root: str, path: str | None = None) -
     return read_records_xml(spark, path)
 
 
+def numbered_authorships(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """``(name, number)`` and ``(record, year, member)`` of the clean records of any parseable year.
+
+    Each member's number stands for its name, and a record's for its key.
+    """
+    clean = cln.clean_publications(publications(spark, root), years=None)
+    records = clean.select(F.monotonically_increasing_id().alias("record"), F.col("year").cast("int").alias("year"), F.array_distinct("members").alias("members"))
+    named = written(records, "records").select("record", "year", F.explode("members").alias("name"))
+    names = numbered(named.select("name").distinct(), "name")
+    return names, written(named.join(names, "name").select("record", "year", F.col("number").alias("member")), "authorships")
+
+
 def yearly_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per year of the clean records (any parseable year): records, members, links, mean size, pairs."""
-    records = cln.clean_publications(publications(spark, root), years=None)
-    links = records.select(
-        F.col("year").cast("int").alias("year"), "key", F.explode(F.array_distinct("members")).alias("name")
-    )
-    per_year = links.groupBy("year").agg(
-        F.count_distinct("key").alias("records"),
-        F.count_distinct("name").alias("members"),
-        F.count("*").alias("incidences"),
-    )
-    pairs = (
-        member_pairs(links, group="key", member="name", carry=("year",))
-        .select("year", "src", "dst")
-        .distinct()
-        .groupBy("year")
-        .agg(F.count("*").alias("pairs"))
-    )
-    return per_year.join(pairs, "year", "left").select(
+    links = numbered_authorships(spark, root)[1]
+    known, again = meetings_by_time(links, "year", within=("year",))
+    records = links.groupBy("record", "year").agg(F.count("*").alias("size")).groupBy("year").agg(F.count("*").alias("records"), F.sum("size").alias("incidences"))
+    # A pair counts at both ends.
+    ends = known.select("year", "met", F.lit(1).alias("members")).unionByName(again.select("year", F.lit(2).cast("long").alias("met"), F.lit(0).alias("members")))
+    return records.join(ends.groupBy("year").agg(F.sum("members").alias("members"), F.sum("met").alias("met")), "year").select(
         "year", "records", "members", "incidences",
         (F.col("incidences") / F.col("records")).alias("mean_size"),
-        F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),
+        F.expr("met div 2").alias("pairs"),
     )
 
 
