@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hyperweave.operators import cleaning as cln
 from hyperweave.operators import spreading
+from hyperweave.operators.comembers import meetings_by_time
 from hyperweave.operators.model import HYPEREDGE_SIDE, VERTEX_SIDE
 from hyperweave.operators.numbering import number_graph
-from hyperweave.operators.projection import member_pairs
 from hyperweave.plans import components as comp
 from hyperweave.plans.graph import H_CTES, top_vertices_of
 from hyperweave.plans.projection import Projection
-from hyperweave.plans.publications import ALL_YEARS_CTE, RECORDS_CTE, build_graph_tables
+from hyperweave.plans.publications import ALL_YEARS_CTE, RECORDS_CTE, build_graph_tables, numbered_authorships
 from hyperweave.session import output_dir, written
 from hyperweave.sources.property_graph import load_hypergraph
 from hyperweave.sources.tables import publications
@@ -53,27 +52,21 @@ def collaboration_distance(spark: SparkSession, root: str) -> DataFrame:
 
 def author_year_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per author and year: ``papers``, distinct ``coauthors`` and the ``new_coauthors`` of no earlier year."""
-    records = written(cln.clean_publications(publications(spark, root), years=None), "records")
-    links = records.select(
-        "key", F.col("year").cast("int").alias("year"), F.explode(F.array_distinct("members")).alias("author")
-    )
-    # A pair has one entry per year at most, however many papers it shares.
-    pairs = (
-        member_pairs(links, group="key", member="author", carry=("year",))
-        .groupBy("src", "dst")
-        .agg(F.collect_set("year").alias("years"))
-        .select("src", "dst", F.array_min("years").alias("first"), F.explode("years").alias("year"))
-    )
-    met = (
-        pairs.select(F.explode(F.array("src", "dst")).alias("author"), "year", "first")
-        .groupBy("author", "year")
-        .agg(F.count("*").alias("coauthors"), F.count_if(F.col("year") == F.col("first")).alias("new_coauthors"))
-    )
-    papers = links.groupBy("author", "year").agg(F.count("*").alias("papers"))
-    none = F.lit(0).cast("long")
-    return papers.join(met, ["author", "year"], "left").select(
-        "author", "year", "papers", F.coalesce("coauthors", none).alias("coauthors"), F.coalesce("new_coauthors", none).alias("new_coauthors")
+    names, links = numbered_authorships(spark, root)
+    known, again = meetings_by_time(links, "year")
+    dated = again.withColumn("first", F.min("year").over(Window.partitionBy("src", "dst")))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    met = dated.select(F.explode(F.array("src", "dst")).alias("member"), "year", none.alias("papers"), one.alias("coauthors"), (F.col("year") == F.col("first")).cast("long").alias("new_coauthors"))
+    # Whoever is on one paper only is met for the first time there.
+    counts = (
+        links.select("member", "year", one.alias("papers"), none.alias("coauthors"), none.alias("new_coauthors"))
+        .unionByName(known.select("member", "year", none.alias("papers"), F.col("met").alias("coauthors"), F.col("met").alias("new_coauthors")))
+        .unionByName(met)
+        .groupBy("member", "year")
+        .agg(*[F.sum(c).alias(c) for c in ("papers", "coauthors", "new_coauthors")])
     )
+    named = counts.join(names.withColumnRenamed("number", "member"), "member")
+    return named.select(F.col("name").alias("author"), "year", "papers", "coauthors", "new_coauthors")
 
 
 def author_cores(spark: SparkSession, root: str) -> DataFrame:
