@@ -111,7 +111,8 @@ def core_numbers(links: DataFrame) -> DataFrame:
     which k hyperedges say k or more. Bounds only fall, and where none falls any more
     they are the core numbers (as in Lü and others, "The H-index of a network node
     and its relation to degree and coreness", Nature Communications 2016). Vertices
-    that share no hyperedge are left out.
+    that share no hyperedge are left out. Joins shuffle both sides: a broadcast of
+    the bounds in every round would add up on the driver.
     """
     several = links.groupBy("hyperedge_id").agg(F.count("*").alias("n")).where("n > 1").select("hyperedge_id")
     links = written(links.join(several, "hyperedge_id").select("vertex_id", "hyperedge_id"), "shared-links")
@@ -119,12 +120,12 @@ def core_numbers(links: DataFrame) -> DataFrame:
     total = cores.agg(F.sum("core")).first()[0]
     falling = Window.partitionBy("vertex_id").orderBy(F.desc("heard"))
     while total:
-        own = links.join(cores, "vertex_id")
+        own = links.join(cores.hint("merge"), "vertex_id")
         # Of the two largest bounds of a hyperedge, each member hears the one that isn't its own.
         first = own.groupBy("hyperedge_id").agg(F.max(F.struct("core", "vertex_id")).alias("first"))
-        told = own.join(first, "hyperedge_id").withColumn("leads", F.col("vertex_id") == F.col("first.vertex_id"))
+        told = own.join(first.hint("merge"), "hyperedge_id").withColumn("leads", F.col("vertex_id") == F.col("first.vertex_id"))
         second = told.where(~F.col("leads")).groupBy("hyperedge_id").agg(F.max("core").alias("second"))
-        heard = told.join(second, "hyperedge_id").select("vertex_id", F.when(F.col("leads"), F.col("second")).otherwise(F.col("first.core")).alias("heard"))
+        heard = told.join(second.hint("merge"), "hyperedge_id").select("vertex_id", F.when(F.col("leads"), F.col("second")).otherwise(F.col("first.core")).alias("heard"))
         upto = heard.groupBy("vertex_id", "heard").agg(F.count("*").alias("n")).withColumn("upto", F.sum("n").over(falling))
         cores = written(upto.groupBy("vertex_id").agg(F.max(F.least("heard", "upto")).alias("core")), "cores")
         before, total = total, cores.agg(F.sum("core")).first()[0]
