@@ -41,8 +41,8 @@ def dump_to_graph_figures(spark: SparkSession, root: str, path: str | None = Non
     """
     path = path or output_dir(spark, "dump_graph_csv")
     write_dump_graph(spark, root, path)
-    h = number_graph(load_hypergraph(spark, path))
-    p = proj.Projection(h)
+    h = number_graph(load_hypergraph(spark, path), ordered=False)
+    p = CoMembers(h)
     return side_by_side(
         p.vertices.agg(F.count("*").alias("vertices")),
         h.hyperedges().agg(F.count("*").alias("hyperedges"), F.avg("degree").alias("mean_size")),
