@@ -1,97 +1,106 @@
 """Connected components of a growing graph, as they stood at every point in time.
 
 Searching the graph of each year by itself repeats the work of all years before.
-Here two component runs serve all times together. The first joins what earlier
-blocks of years had joined already; the second follows each block year by year.
-Both yield merges: a component, named by its smallest node, becomes part of another
-at some time. A component joins only later ones from then on, so the merges form a
-forest whose paths ascend in time, from which every size at every time follows.
+Here one search serves all times together. It rewires links towards smaller nodes, as
+a search for plain components does, but every link keeps its time and a node is only
+passed over by links that are no earlier than its own, so the graph up to any time
+stays connected as it was. What is left are merges: a component, named by its smallest
+node, becomes part of another at some time. The other one joins only later ones from
+then on, so the merges form a forest whose paths ascend in time, from which every size
+at every time follows.
 """
 
 from __future__ import annotations
 
-from math import ceil, isqrt
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hyperweave.operators.components import component_labels
-from hyperweave.session import written
+from hyperweave.session import remove_scratch, scratch_dir, written
 
 
-def labels_by_slot(links: DataFrame, slots: Column, nodes: int) -> DataFrame:
-    """``(slot, node, label)``: components of the links of each slot in ``slots``, an array per link.
+def linked_down(links: DataFrame) -> DataFrame:
+    """Leave every node ``b`` its earliest link to a smaller one, its ``parent``.
 
-    All slots are searched at once, each with its own copy of the nodes it touches.
+    Its further smaller neighbours are linked to the smallest of those before them.
+    A link is ``settled`` if it was a parent's already and hasn't moved.
     """
-    copies = links.select(F.explode(slots).alias("slot"), "a", "b")
-    edges = written(copies.select((F.col("slot") * nodes + F.col("a")).alias("src"), (F.col("slot") * nodes + F.col("b")).alias("dst")).distinct(), "slot-links")
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    labels = component_labels(ends, edges)
-    slot = F.expr(f"id div {nodes}L")
-    return labels.select(slot.alias("slot"), (F.col("id") % nodes).alias("node"), (F.col("component") % nodes).alias("label"))
+    before = F.min("a").over(Window.partitionBy("b").orderBy("at", "a").rowsBetween(Window.unboundedPreceding, -1))
+    seen = links.withColumn("m", before).where("m is null or m != a")
+    return seen.select(
+        F.least("a", "m").alias("a"),
+        F.when(F.col("m").isNull(), F.col("b")).otherwise(F.greatest("a", "m")).alias("b"),
+        "at",
+        F.col("m").isNull().alias("parent"),
+        (F.col("settled") & F.col("m").isNull()).alias("settled"),
+    )
+
 
+def lifted(links: DataFrame) -> DataFrame:
+    """Move each link's smaller end on to that node's parent, if they were linked by then."""
+    up = links.where("parent").select(F.col("b").alias("_node"), F.col("a").alias("_up"), F.col("at").alias("_since"))
+    found = links.join(up, (F.col("a") == F.col("_node")) & (F.col("_since") <= F.col("at")), "left")
+    return found.select(F.coalesce("_up", "a").alias("a"), "b", "at", (F.col("parent") & F.col("_up").isNull()).alias("settled"))
 
-def merges(links: DataFrame, times: int, nodes: int) -> DataFrame:
+
+def merges(links: DataFrame) -> DataFrame:
     """``(child, parent, at)``: components that became part of another, and when.
 
-    ``links`` has ``a, b, at`` with node numbers below ``nodes`` and times below ``times``.
+    ``links`` has ``a, b, at``. Each round moves links to smaller nodes only, so the rounds end.
+    """
+    spark = links.sparkSession
+    base = scratch_dir(spark, "merges")
+    ends = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "at", F.lit(False).alias("settled"))
+    following, rounds = linked_down(ends), 0
+    while True:
+        following.write.parquet(f"{base}/{rounds}")
+        now = spark.read.schema(following.schema).parquet(f"{base}/{rounds}")
+        if rounds:
+            remove_scratch(f"{base}/{rounds - 1}")
+        if now.where("not settled").isEmpty():
+            return now.select(F.col("b").alias("child"), F.col("a").alias("parent"), "at")
+        following, rounds = linked_down(lifted(now)), rounds + 1
+
+
+def largest_over_time(joins: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(at, largest)``: the largest component that appeared or grew at each time.
+
+    ``nodes`` has ``number, at, size``: when each node appears and what it counts for.
     """
-    block = max(isqrt(times - 1) + 1, 1)
-    blocks = ceil(times / block)
-    own = F.expr(f"at div {block}")
-    later = F.when(own < blocks - 1, F.sequence(own + 1, F.lit(blocks - 1).cast("long"))).otherwise(F.array().cast("array<bigint>"))
-    before = written(labels_by_slot(links, later, nodes), "labels")
-
-    def joined(link: str, rows: DataFrame) -> DataFrame:
-        known = before.select(F.col("slot").alias("_slot"), F.col("node").alias("_node"), F.col("label").alias("_label"))
-        found = rows.join(known, (F.col(link) == F.col("_node")) & (own == F.col("_slot")), "left")
-        return found.withColumn(link, F.coalesce("_label", link)).select("a", "b", "at")
-
-    left = written(joined("b", joined("a", links)).where("a != b").groupBy("a", "b").agg(F.min("at").alias("at")), "block-links")
-    # A slot now stands for one time and holds the links of its block up to then.
-    upto = F.sequence(F.col("at"), F.least((own + 1) * block, F.lit(times)) - 1)
-    stood = labels_by_slot(left, upto, nodes)
-    was = F.lag("label").over(Window.partitionBy("node", F.expr(f"slot div {block}")).orderBy("slot"))
-    moved = stood.withColumn("was", F.coalesce(was, "node")).where("was != label")
-    return moved.select(F.col("was").alias("child"), F.col("label").alias("parent"), F.col("slot").alias("at")).distinct()
-
-
-def largest_over_time(joins: DataFrame) -> DataFrame:
-    """``(at, largest)``: the largest component that a merge made at each time."""
-    weight = joins.select("child", F.lit(1).cast("long").alias("own"))
-    held, moving = weight, weight
-    # Every component passes its first node on to all that it later became part of.
+    own = written(joins.join(nodes.select(F.col("number").alias("child"), "size"), "child"), "sizes")
+    moving = written(own.groupBy(F.col("parent").alias("child")).agg(F.sum("size").alias("size")), "moving")
+    onward = written(joins.join(moving.select("child"), "child", "left_semi"), "onward")
+    grown = nodes.select("number", "at", "size").unionByName(own.select(F.col("parent").alias("number"), "at", "size"))
+    # Every component passes what it was joined by on to all that it later became part of.
     while True:
-        step = moving.join(joins, "child").groupBy("parent").agg(F.sum("own").alias("own"))
-        moving = written(step.select(F.col("parent").alias("child"), "own"), "moving")
-        if moving.isEmpty():
+        passed = written(moving.join(onward, "child").select("parent", "at", "size"), "passed")
+        if passed.isEmpty():
             break
-        held = held.unionByName(moving)
-    sizes = held.groupBy("child").agg(F.sum("own").alias("size"))
-    grown = joins.join(sizes, "child").groupBy("parent", "at").agg(F.sum("size").alias("size"))
-    upto = F.sum("size").over(Window.partitionBy("parent").orderBy("at")) + 1
-    return grown.select("at", upto.alias("size")).groupBy("at").agg(F.max("size").alias("largest"))
+        grown = grown.unionByName(passed.withColumnRenamed("parent", "number"))
+        moving = passed.groupBy(F.col("parent").alias("child")).agg(F.sum("size").alias("size"))
+    steps = grown.groupBy("number", "at").agg(F.sum("size").alias("size"))
+    upto = F.sum("size").over(Window.partitionBy("number").orderBy("at"))
+    return steps.select("at", upto.alias("size")).groupBy("at").agg(F.max("size").alias("largest"))
 
 
-def components_over_time(links: DataFrame, nodes: DataFrame, time: str) -> DataFrame:
+def components_over_time(links: DataFrame, nodes: DataFrame, time: str, size: str | None = None) -> DataFrame:
     """``(time, components, largest)`` for every value of ``time`` at which nodes appear.
 
-    ``links`` has ``a, b`` and ``time``; ``nodes`` has ``number``, from 0 without
-    gaps, and the ``time`` each first appears. A link never precedes its nodes.
+    ``links`` has ``a, b`` and ``time``; ``nodes`` has ``number``, the ``time`` each
+    first appears and, if named, the ``size`` it counts for in ``largest``, else 1.
+    A link never precedes its nodes. The search is quickest if early nodes have small numbers.
     The values of ``time`` themselves are gathered on the driver: years or days, not moments.
     """
     new = {r[time]: r.n for r in nodes.groupBy(time).agg(F.count("*").alias("n")).collect()}
     if not new:
         return nodes.select(time, F.lit(0).cast("long").alias("components"), F.lit(0).cast("long").alias("largest"))
     spark, kind = nodes.sparkSession, nodes.schema[time].dataType.simpleString()
-    places = spark.createDataFrame([(t, i, new[t]) for i, t in enumerate(sorted(new))], f"{time} {kind}, at long, new long")
-    placed = links.join(F.broadcast(places), time).select("a", "b", "at")
-    joins = written(merges(placed, len(new), sum(new.values())), "merges")
-    found = joins.groupBy("at").agg(F.count("*").alias("fewer")).join(largest_over_time(joins), "at")
+    places = spark.createDataFrame([(t, i, new[t]) for i, t in enumerate(sorted(new))], f"{time} {kind}, at int, new long")
+    joins = merges(links.join(F.broadcast(places), time).select("a", "b", "at"))
+    placed = nodes.join(F.broadcast(places), time).select("number", "at", (F.col(size) if size else F.lit(1)).cast("long").alias("size"))
+    fewer = joins.groupBy("at").agg(F.count("*").alias("fewer"))
     upto = Window.orderBy("at")
-    return places.join(found, "at", "left").select(
+    return places.join(fewer, "at", "left").join(largest_over_time(joins, placed), "at").select(
         time,
         F.sum(F.col("new") - F.coalesce("fewer", F.lit(0))).over(upto).alias("components"),
-        F.max(F.coalesce("largest", F.lit(1))).over(upto).cast("long").alias("largest"),
+        F.max("largest").over(upto).alias("largest"),
     )

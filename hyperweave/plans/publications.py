@@ -209,18 +209,19 @@ def component_growth(spark: SparkSession, root: str) -> DataFrame:
     ``year, records, members, components, largest, largest_share``: records and
     members are the graph's nodes, linked where a member is on a record.
     """
-    records = written(cln.clean_publications(publications(spark, root), years=None).select("key", F.col("year").cast("int").alias("year"), "members"), "records")
-    named = records.select("key", "year", F.explode(F.array_distinct("members")).alias("name"))
-    ids = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("key").alias("id")), F.struct(F.lit(1).alias("side"), F.col("name").alias("id"))))
-    nodes = written(numbered(named.select("year", ids.alias("n")).groupBy("n.side", "n.id").agg(F.min("year").alias("year")), "side", "id"), "nodes")
-
-    def side(which: int, link: str, number: str) -> DataFrame:
-        return nodes.where(F.col("side") == which).select(F.col("id").alias(link), F.col("number").alias(number))
-
-    links = named.join(side(0, "key", "a"), "key").join(side(1, "name", "b"), "name").select("a", "b", "year")
-    growth = components_over_time(written(links, "links"), nodes.select("number", "year"), "year")
-    new = nodes.groupBy("year").agg(F.count_if(F.col("side") == 0).alias("records"), F.count_if(F.col("side") == 1).alias("members"))
+    clean = cln.clean_publications(publications(spark, root), years=None)
+    numbers = numbered(clean.select(F.col("year").cast("int").alias("year"), F.array_distinct("members").alias("members")))
+    # Numbers ascend with the years, so a member's smallest one is that of a first record.
+    records = numbers.withColumn("number", F.col("year").cast("long") * numbers.count() + F.col("number"))
+    named = records.select("number", "year", F.explode("members").alias("name"))
+    names = written(named.groupBy("name").agg(F.min("number").alias("first"), F.count("*").alias("n")), "names")
+    # A member links its first record to its others and counts as part of the first.
+    links = named.join(names.where("n > 1").select("name", "first"), "name").where("number != first")
+    first = names.groupBy(F.col("first").alias("number")).agg(F.count("*").alias("new"))
+    nodes = written(records.select("number", "year").join(first, "number", "left").select("number", "year", F.coalesce("new", F.lit(0)).alias("new")), "nodes")
+    growth = components_over_time(links.select(F.col("first").alias("a"), F.col("number").alias("b"), "year"), nodes.withColumn("size", F.col("new") + 1), "year", "size")
     by_year = Window.orderBy("year")
+    new = nodes.groupBy("year").agg(F.count("*").alias("records"), F.sum("new").alias("members"))
     sums = new.select("year", F.sum("records").over(by_year).alias("records"), F.sum("members").over(by_year).alias("members"))
     return sums.join(growth, "year").select(
         "year", "records", "members", "components", "largest", (F.col("largest") / (F.col("records") + F.col("members"))).alias("largest_share")

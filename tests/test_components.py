@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hyperweave.operators.diameters import diameters, local_diameters
-from hyperweave.operators.growth import components_over_time
+from hyperweave.operators.growth import components_over_time, lifted, linked_down
 from hyperweave.operators.model import Hypergraph
 from hyperweave.plans.components import component_depths, labels_of
 from hyperweave.plans.publications import component_growth
@@ -113,7 +113,31 @@ def test_growth_equals_searching_each_time(spark, times):
     assert sorted(map(tuple, components_over_time(rows, nodes, "year").collect())) == expected
 
 
+def test_growth_search_holds_each_link_once(spark):
+    rng = random.Random(5)
+    links = [(a, b, rng.randrange(30)) for a, b in random_links(5, 40, 80)]
+    now = spark.createDataFrame([(min(a, b), max(a, b), at, False) for a, b, at in links], "a long, b long, at int, settled boolean")
+    before = len(links)
+    for _ in range(3):
+        now = spark.createDataFrame(linked_down(now).collect(), "a long, b long, at int, parent boolean, settled boolean")
+        now = spark.createDataFrame(lifted(now).collect(), "a long, b long, at int, settled boolean")
+        assert now.count() <= before
+        before = now.count()
+
+
+def test_growth_counts_nodes_by_size(spark):
+    nodes = spark.createDataFrame([(5, 2001, 4), (7, 2001, 1), (2, 2003, 1), (9, 2003, 4)], "number long, year int, size int")
+    links = spark.createDataFrame([(7, 2, 2003), (9, 2, 2003), (2, 9, 2003), (5, 5, 2003)], "a long, b long, year int")
+    assert sorted(map(tuple, components_over_time(links, nodes, "year", "size").collect())) == [(2001, 2, 4), (2003, 2, 6)]
+
+
 def test_growth_of_publications(spark, workdir):
     table = [("k1", "t", "2001", "v", ["A", "B"]), ("k2", "t", "2001", "v", ["C", "D"]), ("k3", "t", "2004", "v", ["B", "C"]), ("k4", "t", "2004", "v", ["E", "E"])]
     publications(spark, table).write.parquet(f"{workdir}/publications.parquet")
     assert sorted(map(tuple, component_growth(spark, workdir).collect())) == [(2001, 2, 4, 2, 3, 0.5), (2004, 4, 5, 2, 7, 7 / 9)]
+
+
+def test_growth_numbers_outgrow_an_int(spark, workdir):
+    table = [("k1", "t", "2000000000", "v", ["A", "B"]), ("k2", "t", "2000000000", "v", ["B", "C"])]
+    publications(spark, table).write.parquet(f"{workdir}/publications.parquet")
+    assert list(map(tuple, component_growth(spark, workdir).collect())) == [(2_000_000_000, 2, 3, 1, 5, 1.0)]
