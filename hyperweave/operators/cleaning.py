@@ -65,15 +65,16 @@ def filter_min_members(rows: DataFrame, n: int = DEFAULT_MIN_MEMBERS, col: str =
     return rows.filter(F.col(col).isNotNull() & (F.size(col) >= n))
 
 
-def latest_per_key(rows: DataFrame, key: str, loaded_at: str, payload: list[str]) -> DataFrame:
-    """One row per key: latest ``loaded_at``, ties to the smallest payload.
+def latest_per_key(rows: DataFrame, key: str | tuple[str, ...], loaded_at: str, payload: list[str]) -> DataFrame:
+    """One row per key, of one column or several: latest ``loaded_at``, ties to the smallest payload.
 
     The payload tuple is compared field by field with nulls first and lists
     element-wise, which is how Spark orders structs. ``min`` over a struct led
     by the negated load time is decomposable, so Spark combines map-side and a
     hot key never gathers its rows in one task.
     """
-    others = [c for c in rows.columns if c not in (key, loaded_at, *payload)]
+    keys = (key,) if isinstance(key, str) else key
+    others = [c for c in rows.columns if c not in (*keys, loaded_at, *payload)]
     best = F.min(
         F.struct(
             (-F.unix_micros(loaded_at)).alias("_neg_loaded"),
@@ -82,9 +83,9 @@ def latest_per_key(rows: DataFrame, key: str, loaded_at: str, payload: list[str]
             *[F.col(c) for c in others],
         )
     ).alias("_best")
-    picked = rows.groupBy(key).agg(best)
+    picked = rows.groupBy(*keys).agg(best)
     return picked.select(
-        *[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in rows.columns]
+        *[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in rows.columns]
     )
 
 
@@ -126,12 +127,12 @@ def kept_rows(
     )
 
 
-def latest_records(kept: DataFrame) -> DataFrame:
-    """One record per key of :func:`kept_rows`, ``loaded_at`` included.
+def latest_records(kept: DataFrame, *per: str) -> DataFrame:
+    """One record per key of :func:`kept_rows`, ``loaded_at`` included; with columns ``per``, one for each of their values.
 
     Its result can be merged with later rows by taking the latest records of both.
     """
-    return latest_per_key(kept, "key", "loaded_at", ["title", "year", "venue", "members"])
+    return latest_per_key(kept, ("key", *per), "loaded_at", ["title", "year", "venue", "members"])
 
 
 def clean_publications(

@@ -96,20 +96,23 @@ def explode_members(records: DataFrame) -> DataFrame:
     ).select("hyperedge_id", "key", content_id(VERTEX_PREFIX, "name").alias("vertex_id"), "name")
 
 
-def build_vertices(records: DataFrame) -> DataFrame:
-    """``(id, name)``: one row per distinct member name (exact, case-sensitive)."""
-    names = records.select(F.explode("members").alias("name")).distinct()
-    return names.select(content_id(VERTEX_PREFIX, "name").alias("id"), "name")
+def build_vertices(records: DataFrame, *also: str) -> DataFrame:
+    """``(id, name)``: one row per distinct member name (exact, case-sensitive).
+
+    Columns of the records named in ``also`` stay with the rows, here and in the other tables.
+    """
+    names = records.select(F.explode("members").alias("name"), *also).distinct()
+    return names.select(content_id(VERTEX_PREFIX, "name").alias("id"), "name", *also)
 
 
-def build_hyperedges(records: DataFrame) -> DataFrame:
+def build_hyperedges(records: DataFrame, *also: str) -> DataFrame:
     """``(id, key, title, year, venue)``: one row per record (keys are unique)."""
     return records.select(
-        content_id(HYPEREDGE_PREFIX, "key").alias("id"), "key", "title", "year", "venue"
+        content_id(HYPEREDGE_PREFIX, "key").alias("id"), "key", "title", "year", "venue", *also
     )
 
 
-def build_incidence(records: DataFrame) -> DataFrame:
+def build_incidence(records: DataFrame, *also: str) -> DataFrame:
     """``(id, vertex_id, hyperedge_id)``: one row per distinct member-record link.
 
     Keys are unique after cleaning, so de-duplicating names inside each record
@@ -118,8 +121,9 @@ def build_incidence(records: DataFrame) -> DataFrame:
     links = records.select(
         content_id(HYPEREDGE_PREFIX, "key").alias("hyperedge_id"),
         F.explode(F.array_distinct("members")).alias("name"),
-    ).select(content_id(VERTEX_PREFIX, "name").alias("vertex_id"), "hyperedge_id")
-    return links.select(incidence_id("vertex_id", "hyperedge_id").alias("id"), "vertex_id", "hyperedge_id")
+        *also,
+    ).select(content_id(VERTEX_PREFIX, "name").alias("vertex_id"), "hyperedge_id", *also)
+    return links.select(incidence_id("vertex_id", "hyperedge_id").alias("id"), "vertex_id", "hyperedge_id", *also)
 
 
 def from_records(records: DataFrame) -> Hypergraph:

@@ -1,17 +1,19 @@
 """What jobs write beside the rows they return, and tables that are published as versions."""
 
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyperweave.operators import model
 from hyperweave.operators import projection as pr
 from hyperweave.operators.cleaning import clean_publications
-from hyperweave.plans import graph, publications
+from hyperweave.plans import graph, publications, versions
 from hyperweave.plans.versions import graph_versions
 from hyperweave.sources.property_graph import load_hypergraph
-from hyperweave.sources.versions import manifests, publish, read_published
+from hyperweave.sources.versions import manifests, publish, put_manifest, read_published
 from tests.fixtures import TINY_ROWS
 from tests.fixtures import publications as table
 
@@ -81,3 +83,52 @@ def test_a_version_per_month_whatever_the_number_of_runs(spark, workdir):
     assert [tuple(r)[1:] for r in got.orderBy("version").collect()] == [(4, 2, 4, 4, 0), (4, 2, 4, 1, 1), (5, 3, 7, 3, 0)]
     last = manifests(spark, f"{workdir}/versions")[-1]
     assert rows(read_published(spark, last, "incidence")) == rows(model.build_incidence(clean_publications(everything)))
+
+
+def test_months_share_what_stays_the_same(spark, workdir):
+    loads = {  # made up for the test
+        1: [("k1", "t", "2023", "v", ["A", "B", "B"]), ("k2", "t", "2023", "v", ["C", "D"])],
+        2: [("k1", "t2", "2023", "v", ["B", "E"]), ("k1", "t3", "2023", "v", ["B", "E"])],  # A goes
+        3: [("k3", "t", "2024", "v", ["E", "F"])],
+        5: [("k2", "t", "2024", "v", ["A", "D"])],  # A comes back, C goes
+        6: [("k4", "t", "2024", "v", ["G", "H"])],
+    }
+    tables = {month: table(spark, new, loaded_at=datetime(2025, month, 3, tzinfo=timezone.utc)) for month, new in loads.items()}
+    everything = {month: reduce(DataFrame.unionByName, [t for m, t in tables.items() if m <= month]) for month in tables}
+    for upto in (5, 6):
+        everything[upto].write.mode("overwrite").parquet(f"{workdir}/publications.parquet")
+        graph_versions(spark, workdir, path=f"{workdir}/versions")
+    found = manifests(spark, f"{workdir}/versions")
+    assert [(m["month"], m["added"], m["removed"]) for m in found] == [
+        ("2025-01-01", 4, 0), ("2025-02-01", 1, 1), ("2025-03-01", 2, 0), ("2025-05-01", 1, 1), ("2025-06-01", 2, 0)
+    ]
+    for m, rows_then in zip(found, everything.values(), strict=True):
+        records = clean_publications(rows_then)
+        for name, build in (("vertices", model.build_vertices), ("hyperedges", model.build_hyperedges), ("incidence", model.build_incidence)):
+            expected = rows(build(records))
+            assert rows(read_published(spark, m, name)) == expected
+            assert m["incidences" if name == "incidence" else name] == len(expected)
+    first_run = spark.read.parquet(f"{found[0]['folder']}/hyperedges")
+    assert {m["folder"] for m in found[:4]} == {found[0]["folder"]} and first_run.count() == 5  # one row per record, not per month
+
+
+def test_late_rows_reach_all_later_months_after_a_stop(spark, workdir, monkeypatch):
+    first, second, late = (
+        table(spark, [(key, "t", "2023", "v", [key, "A"])], loaded_at=datetime(2025, month, 3, tzinfo=timezone.utc))
+        for key, month in (("k1", 1), ("k2", 2), ("k3", 1))
+    )
+    versions.publish_months(first.unionByName(second), f"{workdir}/versions")
+    everything = first.unionByName(second).unionByName(late)
+
+    def stops_after_january(spark, path, manifest):
+        if manifest["month"] > "2025-01-01":
+            raise InterruptedError
+        return put_manifest(spark, path, manifest)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(versions, "put_manifest", stops_after_january)
+        versions.publish_months(everything, f"{workdir}/versions")
+    versions.publish_months(everything, f"{workdir}/versions")
+    assert [(m["month"], m["hyperedges"]) for m in manifests(spark, f"{workdir}/versions")] == [
+        ("2025-01-01", 1), ("2025-02-01", 2), ("2025-01-01", 2), ("2025-02-01", 3)
+    ]
