@@ -83,19 +83,21 @@ class CoMembers:
         return self.degrees.join(sums, "id", "left").select("id", F.coalesce(F.try_divide("overlap", "degree"), F.lit(0.0)).alias("coefficient"))
 
 
-def meetings_by_time(links: DataFrame, time: str, within: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def meetings_by_time(links: DataFrame, time: str, within: tuple[str, ...] = (), records: str | None = None) -> tuple[DataFrame, DataFrame]:
     """What members meet at each ``time``: ``(member, time, met)`` by formula, and ``(src, dst, time)`` as pairs.
 
     ``links`` has ``member, record`` and the record's ``time``, each link once. A
     member of one record only, or of one for each value of ``within``, meets everybody
-    there once. The first table counts the meetings that have such a member on
-    either side. The second has the other pairs, once for each time, dealt out by pair.
+    there once. The first table has every member at each of its times and counts the
+    meetings that have such a member on either side, and the member's records if they
+    are given a column name. The second has the other pairs, once for each time, dealt
+    out by pair.
     """
-    records = links.groupBy("member", *within).agg(F.count("*").alias("_records"))
-    placed = links.join(records, ["member", *within])
-    once = F.col("_records") == 1
-    sizes = placed.groupBy("record").agg((F.count("*") - 1).alias("_others"), F.count_if(once).alias("_single"))
-    met = F.sum(F.when(once, F.col("_others")).otherwise(F.col("_single"))).alias("met")
-    known = placed.join(sizes, "record").groupBy("member", time).agg(met)
-    pairs = member_pairs(placed.where(~once), group="record", member="member", carry=(time,)).select("src", "dst", time)
+    lone = links.groupBy("member", *within).agg((F.count("*") == 1).alias("_once"))
+    placed = written(links.join(lone, ["member", *within]).select("member", "record", time, "_once"), "placed-members")
+    sizes = placed.groupBy("record").agg((F.count("*") - 1).alias("_others"), F.count_if("_once").alias("_single"))
+    met = F.sum(F.when(F.col("_once"), F.col("_others")).otherwise(F.col("_single"))).alias("met")
+    counts = [F.count("*").alias(records)] if records else []
+    known = placed.join(sizes, "record").groupBy("member", time).agg(*counts, met)
+    pairs = member_pairs(placed.where(~F.col("_once")), group="record", member="member", carry=(time,)).select("src", "dst", time)
     return known, pairs.repartition("src", "dst").distinct()

@@ -53,17 +53,17 @@ def collaboration_distance(spark: SparkSession, root: str) -> DataFrame:
 def author_year_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per author and year: ``papers``, distinct ``coauthors`` and the ``new_coauthors`` of no earlier year."""
     names, links = numbered_authorships(spark, root)
-    known, again = meetings_by_time(links, "year")
+    known, again = meetings_by_time(links, "year", records="papers")
     dated = again.withColumn("first", F.min("year").over(Window.partitionBy("src", "dst")))
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    met = dated.select(F.explode(F.array("src", "dst")).alias("member"), "year", none.alias("papers"), one.alias("coauthors"), (F.col("year") == F.col("first")).cast("long").alias("new_coauthors"))
+    ends = dated.select(F.explode(F.array("src", "dst")).alias("member"), "year", (F.col("year") == F.col("first")).alias("new"))
+    met = ends.groupBy("member", "year").agg(F.count("*").alias("more"), F.count_if("new").alias("more_new"))
     # Whoever is on one paper only is met for the first time there.
-    counts = (
-        links.select("member", "year", one.alias("papers"), none.alias("coauthors"), none.alias("new_coauthors"))
-        .unionByName(known.select("member", "year", none.alias("papers"), F.col("met").alias("coauthors"), F.col("met").alias("new_coauthors")))
-        .unionByName(met)
-        .groupBy("member", "year")
-        .agg(*[F.sum(c).alias(c) for c in ("papers", "coauthors", "new_coauthors")])
+    counts = known.join(met, ["member", "year"], "left").select(
+        "member",
+        "year",
+        "papers",
+        (F.col("met") + F.coalesce("more", F.lit(0))).alias("coauthors"),
+        (F.col("met") + F.coalesce("more_new", F.lit(0))).alias("new_coauthors"),
     )
     named = counts.join(names.withColumnRenamed("number", "member"), "member")
     return named.select(F.col("name").alias("author"), "year", "papers", "coauthors", "new_coauthors")

@@ -11,7 +11,7 @@ from hyperweave.operators import charts, spreading
 from hyperweave.operators.cleaning import normalize_members
 from hyperweave.plans import authors
 from hyperweave.plans.publications import graph_changes
-from tests.fixtures import publications, tiny
+from tests.fixtures import TINY_ROWS, publications, tiny
 
 # A path of papers joined by single authors, a pair apart from it, and a paper of one author.
 LINKS = [("a", "p"), ("b", "p"), ("b", "q"), ("c", "q"), ("c", "r"), ("d", "r"), ("x", "s"), ("y", "s"), ("z", "t")]
@@ -100,6 +100,26 @@ def test_no_links(links):
     assert spreading.spread_labels(none, 2).collect() == []
 
 
+def test_activity_by_year(spark, tmp_path):
+    # Made-up rows: teams that meet again in the same or a later year, repeated names and keys, missing values.
+    more = [
+        ("m1", "Eta", "2022", None, ["Ann Lee", "Bo Chen", None]),
+        ("m2", None, "2021", "V2", ["Bo Chen", "Ann Lee", "Ann Lee"]),
+        ("m3", "Iota", None, "V2", ["Ann Lee", "Gus"]),
+        ("m4", "", "2026", "V2", []),
+    ]
+    publications(spark, [*TINY_ROWS, *more, more[0]]).write.parquet(f"{tmp_path}/publications.parquet")
+    names = {"A": "Ann Lee", "B": "Bo Chen", "C": "Cy Diaz", "D": "Di Eze", "E": "Ed Fox", "F": "Flo Gill", "G": "Gus", "H": "Hal Ito", "Z": "Zed"}
+    teams = [(2021, "AZ"), (2021, "AB"), (2022, "ABC"), (2022, "AB"), (2023, "AB"), (2023, "FG"), (2023, "H"), (2024, "CD"), (2025, "DEA"), (2026, "AZ")]
+    want, met = set(), {n: set() for n in names}
+    for year in range(2021, 2027):
+        now = {n: [set(team) - {n} for y, team in teams if y == year and n in team] for n in names}
+        for n, others in ((n, set().union(*papers)) for n, papers in now.items() if papers):
+            want.add((names[n], year, len(now[n]), len(others), len(others - met[n])))
+            met[n] |= others
+    assert sorted(map(tuple, authors.author_year_activity(spark, str(tmp_path)).collect())) == sorted(want)
+
+
 def test_graph_changes(spark):
     # Made-up revisions: one paper changes its title and an author, another an author only.
     later = publications(

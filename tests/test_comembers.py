@@ -58,6 +58,14 @@ def test_meetings_by_year_list_only_pairs_that_may_recur(spark):
     assert got == {k: len(v) for k, v in want.items()}
 
 
+def test_members_are_placed_once_for_both_tables_of_meetings(spark):
+    papers = {0: (2001, [0, 1, 2]), 1: (2001, [0, 1]), 2: (2002, [0, 3]), 3: (2003, [4])}
+    links = spark.createDataFrame([(r, y, m) for r, (y, ms) in papers.items() for m in ms], "record long, year int, member long")
+    known, again = meetings_by_time(links, "year", records="papers")
+    assert {(r.member, r.year): r.papers for r in known.collect()} == {(0, 2001): 2, (0, 2002): 1, (1, 2001): 2, (2, 2001): 1, (3, 2002): 1, (4, 2003): 1}
+    assert known.inputFiles() and set(known.inputFiles()) == set(again.inputFiles())
+
+
 def test_cores_broadcast_nothing(spark, monkeypatch):
     plans = []
 
