bipartite_clustering: pair authors by number instead of text id

Symptom: The job shuffled about 15 times what it reads, nearly all of it pairs of co-authors.
Evidence: On 370,000 links, 2 million pairs with two 34-character ids each were shuffled three times, 80 to 85 MB a time, out of 476 MB written and 525 MB read.
Fix: Nodes are numbered first, as other jobs on pairs do. Pairs and degrees carry numbers, and the ids come back in one join of the result. All pairs are still formed and averaged as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 648 -> 503 s, shuffle 5.80 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.66 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 621 -> 386 MB; at 6 GB of input CPU 2704 -> 1854 s, shuffle 38.92 -> 13.61 GB, spill 1.57 -> 1.48 GB, read 3.43 -> 3.87 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 1208 -> 1040 MB.

@@ -258,7 +258,8 @@ def projection_triangles(spark: SparkSession, root: str) -> DataFrame:
 
 def bipartite_clustering(spark: SparkSession, root: str) -> DataFrame:
     """``(id, coefficient)``: mean Jaccard overlap with co-members, per vertex."""
-    return _p(spark, root).bipartite_clustering()
+    graph = number_graph(load_hypergraph(spark, root), ordered=False)
+    return graph.named(Projection(graph, reuse=False, meetings=False).bipartite_clustering(), "id")
 
 
 def average_bipartite_clustering_of(p: Projection | CoMembers) -> DataFrame:

@@ -10,7 +10,7 @@ from hyperweave.operators import spreading
 from hyperweave.operators.comembers import CoMembers, meetings_by_time
 from hyperweave.operators.model import Hypergraph
 from hyperweave.operators.numbering import number_graph
-from hyperweave.plans import components
+from hyperweave.plans import components, projection
 from tests.brute import measures
 
 
@@ -37,6 +37,39 @@ def test_measures_equal_those_of_all_pairs(spark, ordered):
         assert {r.id: r.component for r in labels} == want["label"]
 
 
+@pytest.fixture()
+def odd_graph(spark, tmp_path, monkeypatch):
+    """A made-up export with repeated rows, missing names and ends, ends that no node table lists and unlinked nodes.
+
+    Gives its folder, the coefficients of its vertices, and the types of the pairs that overlaps are taken of.
+    """
+    links = [(v, p) for p, members in {"p_1": "abc", "p_2": "ab", "p_3": "cd", "p_4": "e"}.items() for v in members]
+    tables = {
+        "author_nodes": ([("a", "Ann"), ("a", None), ("b", None), ("c", ""), ("z", "Zed")], "node_id string, name string"),
+        "paper_nodes": ([("p_1", None), ("p_1", None), ("p_9", "Unlinked")], "node_id string, title string"),
+        "authored_edges": ([*links, links[0], (None, "p_1"), ("a", None), ("d", None)], "from_id string, to_id string"),
+    }
+    for name, (rows, columns) in tables.items():
+        spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    types = set()
+
+    def clustering(vertices, overlap, keep=projection.cl.bipartite_clustering):
+        types.update(kind for end, kind in overlap.dtypes if end in ("src", "dst"))
+        return keep(vertices, overlap)
+
+    monkeypatch.setattr(projection.cl, "bipartite_clustering", clustering)
+    # A missing paper counts among those of an author, but nobody meets there.
+    means = {"a": (2 / 3 + 1 / 4) / 2, "b": (2 / 3 + 1 / 3) / 2, "c": (1 / 4 + 1 / 3 + 1 / 3) / 3, "d": 1 / 3, "e": 0, "z": 0, None: 0}
+    return str(tmp_path), means, types
+
+
+def test_bipartite_clustering_pairs_numbers(spark, odd_graph):
+    folder, means, types = odd_graph
+    found = projection.bipartite_clustering(spark, folder).collect()
+    assert len(found) == len(means) and {r.id: r.coefficient for r in found} == pytest.approx(means)
+    assert types == {"bigint"}
+
+
 def test_members_of_one_hyperedge_are_not_paired(spark):
     links = {(f"a_{i:03d}", "p_1") for i in range(200)} | {("a_000", "p_2"), ("a_001", "p_2")}
     p = CoMembers(numbered_graph(spark, links))
