average_bipartite_clustering: pair authors by number instead of text id

Symptom: The job shuffled about 15 times what it reads to return a single mean.
Evidence: On 370,000 links it wrote 476 MB of shuffles and read 525 MB, mostly 2 million pairs of co-authors with two 34-character ids each, which are shuffled three times.
Fix: Nodes are numbered first, so pairs and degrees carry numbers. All pairs are still formed, and every author counts in the mean as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 674 -> 527 s, shuffle 5.81 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.54 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 621 -> 386 MB; at 6 GB of input CPU 2758 -> 1908 s, shuffle 38.98 -> 12.89 GB, spill 1.95 -> 1.48 GB, read 3.43 -> 3.20 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 1141 -> 1040 MB.

@@ -268,7 +268,8 @@ def average_bipartite_clustering_of(p: Projection | CoMembers) -> DataFrame:
 
 def average_bipartite_clustering(spark: SparkSession, root: str) -> DataFrame:
     """One row: mean bipartite clustering over the vertex side, zeros included."""
-    return average_bipartite_clustering_of(_p(spark, root))
+    graph = number_graph(load_hypergraph(spark, root), ordered=False)
+    return average_bipartite_clustering_of(Projection(graph, reuse=False, meetings=False))
 
 
 # Reference SQL (DuckDB dialect) for the projection jobs, brute force over

@@ -70,6 +70,12 @@ def test_bipartite_clustering_pairs_numbers(spark, odd_graph):
     assert types == {"bigint"}
 
 
+def test_average_bipartite_clustering_pairs_numbers(spark, odd_graph):
+    folder, means, types = odd_graph
+    assert projection.average_bipartite_clustering(spark, folder).first()[0] == pytest.approx(sum(means.values()) / len(means))
+    assert types == {"bigint"}
+
+
 def test_members_of_one_hyperedge_are_not_paired(spark):
     links = {(f"a_{i:03d}", "p_1") for i in range(200)} | {("a_000", "p_2"), ("a_001", "p_2")}
     p = CoMembers(numbered_graph(spark, links))
