@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyperweave.operators import clustering as cl
@@ -84,14 +84,14 @@ class CoMembers:
 
 
 def meetings_by_time(links: DataFrame, time: str, within: tuple[str, ...] = (), records: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """What members meet at each ``time``: ``(member, time, met)`` by formula, and ``(src, dst, time)`` as pairs.
+    """What members meet at each ``time``: ``(member, time, met)`` by formula, and ``(src, dst, time, before)`` as pairs.
 
-    ``links`` has ``member, record`` and the record's ``time``, each link once. A
+    ``links`` has ``member, record`` and the record's ``time``, never null, each link once. A
     member of one record only, or of one for each value of ``within``, meets everybody
     there once. The first table has every member at each of its times and counts the
     meetings that have such a member on either side, and the member's records if they
-    are given a column name. The second has the other pairs, once for each time, dealt
-    out by pair.
+    are given a column name. The second has the other pairs, once for each time, with
+    the last time ``before`` that, null where the two first meet.
     """
     lone = links.groupBy("member", *within).agg((F.count("*") == 1).alias("_once"))
     placed = written(links.join(lone, ["member", *within]).select("member", "record", time, "_once"), "placed-members")
@@ -100,4 +100,6 @@ def meetings_by_time(links: DataFrame, time: str, within: tuple[str, ...] = (),
     counts = [F.count("*").alias(records)] if records else []
     known = placed.join(sizes, "record").groupBy("member", time).agg(*counts, met)
     pairs = member_pairs(placed.where(~F.col("_once")), group="record", member="member", carry=(time,)).select("src", "dst", time)
-    return known, pairs.repartition("src", "dst").distinct()
+    # Repeated meetings of a pair are neighbours in this order, so no table of all pairs is held to find them.
+    before = F.lag(time).over(Window.partitionBy("src", "dst").orderBy(time))
+    return known, pairs.withColumn("before", before).where(F.col("before").isNull() | (F.col("before") != F.col(time)))

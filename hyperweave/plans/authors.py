@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyperweave.operators import spreading
@@ -54,8 +54,7 @@ def author_year_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per author and year: ``papers``, distinct ``coauthors`` and the ``new_coauthors`` of no earlier year."""
     names, links = numbered_authorships(spark, root)
     known, again = meetings_by_time(links, "year", records="papers")
-    dated = again.withColumn("first", F.min("year").over(Window.partitionBy("src", "dst")))
-    ends = dated.select(F.explode(F.array("src", "dst")).alias("member"), "year", (F.col("year") == F.col("first")).alias("new"))
+    ends = again.select(F.explode(F.array("src", "dst")).alias("member"), "year", F.col("before").isNull().alias("new"))
     met = ends.groupBy("member", "year").agg(F.count("*").alias("more"), F.count_if("new").alias("more_new"))
     # Whoever is on one paper only is met for the first time there.
     counts = known.join(met, ["member", "year"], "left").select(

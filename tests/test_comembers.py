@@ -105,6 +105,16 @@ def test_members_are_placed_once_for_both_tables_of_meetings(spark):
     assert known.inputFiles() and set(known.inputFiles()) == set(again.inputFiles())
 
 
+def test_pairs_say_when_they_met_before(spark):
+    papers = {0: (2004, [0, 1]), 1: (2001, [0, 1]), 2: (2001, [0, 1, 2]), 3: (2002, [0, 3]), 4: (2002, [1, 3])}
+    links = spark.createDataFrame([(r, y, m) for r, (y, ms) in papers.items() for m in ms], "record long, year int, member long")
+    again = meetings_by_time(links, "year")[1]
+    assert sorted(tuple(r) for r in again.collect() if r.src == 0 and r.dst == 1) == [(0, 1, 2001, None), (0, 1, 2004, 2001)]
+    assert {tuple(r) for r in again.collect() if r.dst == 3} == {(0, 3, 2002, None), (1, 3, 2002, None)}
+    # Repeats are told apart in sorted order, not by a table of all pairs in memory.
+    assert "Aggregate [src" not in again._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_cores_broadcast_nothing(spark, monkeypatch):
     plans = []
 
